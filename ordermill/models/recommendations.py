@@ -106,7 +106,7 @@ class Recommender:
             .agg(F.sum("affinity").alias("affinity"), F.bool_or("is_owned").alias("is_owned"))
             .where("NOT is_owned")
         )
-        placed = salted_join(materialize(candidates).rows, popular, ["variant_id"], "basket_id")
+        placed = salted_join(materialize(candidates), popular, ["variant_id"], "basket_id")
         best_first = Window.partitionBy("basket_id").orderBy(F.desc("affinity"), "place")
         ranked = placed.withColumn("pick_rank", F.row_number().over(best_first))
         return ranked.where(F.col("pick_rank") <= picks)

@@ -25,7 +25,10 @@ def fit_segments(users: DataFrame, segments: int = 5) -> PipelineModel:
     Users are first summed up into the cells of a fine grid. K-means then iterates over the weighted
     cells, whose number hardly grows with the users, and the best of a few starts is kept.
     """
+    spark = users.sparkSession
     points = _with_features(users)
+    if points.isEmpty():
+        points = spark.sql("SELECT 0D, 0D").toDF(*_FEATURES)
     scaling = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(_FEATURES), outputCol="unscaled"),
@@ -40,10 +43,13 @@ def fit_segments(users: DataFrame, segments: int = 5) -> PipelineModel:
         .agg(F.array(*map(F.avg, axes)).alias("centre"), F.count("*").alias("users"))
         .select(array_to_vector(F.col("centre")).alias("features"), "users")
     )
+    if cells.count() < 2:
+        # MLlib's k-means fails on a single point, so a second one without weight is added.
+        cells = cells.union(cells.select(array_to_vector(F.lit([1.0, 1.0])), F.lit(0)))
 
     k_means = partial(KMeans, k=segments, weightCol="users", predictionCol="segment", tol=2e-3)
     starts = [partial(k_means(seed=seed, maxIter=60).fit, cells) for seed in _SEEDS]
-    best = min(run_together(users.sparkSession, *starts), key=lambda fit: fit.summary.trainingCost)
+    best = min(run_together(spark, *starts), key=lambda fit: fit.summary.trainingCost)
     return PipelineModel([*scaling.stages, best])
 
 

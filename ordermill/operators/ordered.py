@@ -162,7 +162,9 @@ def _with_slice(rows: DataFrame, cuts: DataFrame, slices: int) -> DataFrame:
         further = f"_slice + {2**bit}"
         step = f"IF(try_element_at(_cuts, {further}) <= _place, {further}, _slice)"
         rows = rows.withColumn("_slice", F.expr(step))
-    return rows.drop("_cuts")
+    # The explode keeps filters on the slice from being pushed through the steps above, each of
+    # which would triple their size.
+    return rows.drop("_cuts").withColumn("_slice", F.explode(F.array("_slice")))
 
 
 def _neighbour(value: Column | str, edge_row: Callable, shift: Callable) -> Measure:

@@ -85,6 +85,8 @@ def _rules() -> list[_Rule]:
     lacks_line_id = F.array_size(F.array_except(null_id, "line_items.id")).eqNullSafe(0)
     return [
         *(_Rule(name, "missing", F.isnull(name)) for name in REQUIRED_FIELDS),
+        # Asking the ids rather than the lines lets a scan skip the lines' other fields.
+        _Rule("line_items", "missing", F.array_size("line_items.id").isNull()),
         _Rule("line_items.id", "missing", lacks_line_id),
         malformed("source_file", is_daily_file),
         *(malformed(name, is_amount) for name in MONEY_FIELDS),

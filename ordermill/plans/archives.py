@@ -11,6 +11,7 @@ from ordermill.loading.archives import (
     ARCHIVE_OUTCOMES,
     TRIAL_ORDERS,
     bulk_append_archives,
+    check_archives,
     load_archives,
     load_whole_archives,
     trial_load,
@@ -41,7 +42,7 @@ def load_archives_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_archives_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each archive wholly or not at all; return its outcome and what it added."""
     store = empty_store(spark)
-    load_whole_archives(store, _downloaded(Dataset(spark, data_dir)))
+    load_whole_archives(store, check_archives(_downloaded(Dataset(spark, data_dir))))
     loaded = store.snapshot()
     orders = loaded.read(ORDERS).selectExpr("file_id AS archive_id", "total_price")
     lines = loaded.read(LINE_ITEMS).selectExpr("file_id AS archive_id", "line_item_id")
@@ -62,7 +63,7 @@ def load_archives_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_archives_append_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bulk-load all archives without key checks; return the written tables' control totals."""
     loaded = bulk_append_archives(empty_store(spark), landed_archives(Dataset(spark, data_dir)))
-    return audits.control_totals(loaded).where("row_count > 0")
+    return audits.control_totals(loaded.read).where("row_count > 0")
 
 
 def load_leading_files(spark: SparkSession, data_dir: str) -> DataFrame:

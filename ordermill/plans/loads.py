@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ordermill.analytics import audits, deliveries
 from ordermill.loading import steps
 from ordermill.loading.incremental import OrderLoad, load_history, load_orders
+from ordermill.operators.extra_columns import discover_extra_fields, with_extra_columns
 from ordermill.plans.workspace import empty_store, store_copy, work_folder
 from ordermill.schema import TIME_FIELDS
 from ordermill.sources.dataset import Dataset
@@ -35,7 +36,7 @@ def load_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def run(run_no: int) -> DataFrame:
         load_orders(store, check_feed(feed), delivery=run_no)
-        totals = audits.control_totals(store.snapshot())
+        totals = audits.control_totals(store.snapshot().read)
         return totals.selectExpr(f"{run_no} AS run_no", "table_name", "row_count", "control_total")
 
     return run(1).union(run(2))
@@ -72,6 +73,12 @@ def orders_monthly_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded.read(ORDERS).drop("file_id")
 
 
+def orders_with_discovered_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's order table with a typed column for each common field that was not declared."""
+    orders = orders_monthly_table(spark, data_dir)
+    return with_extra_columns(orders, discover_extra_fields(orders))
+
+
 def append_new_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the feed's unseen orders to the stored ones; return the table afterwards."""
     data = Dataset(spark, data_dir)

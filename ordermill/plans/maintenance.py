@@ -18,8 +18,8 @@ from ordermill.storage.tables import LINE_ITEMS, ORDERS, USER_STAGING, USERS
 def compact_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite orders and lines without repeats; return each table's figures before and after."""
     store = store_copy(Dataset(spark, data_dir))
-    before = audits.control_totals(store.snapshot(), [ORDERS, LINE_ITEMS])
-    after = audits.control_totals(maintenance.compact(store), [ORDERS, LINE_ITEMS])
+    before = audits.control_totals(store.snapshot().read, [ORDERS, LINE_ITEMS])
+    after = audits.control_totals(maintenance.compact(store).read, [ORDERS, LINE_ITEMS])
     return (
         before.where("row_count > 0")
         .alias("old")

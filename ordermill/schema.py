@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 AMOUNT = "decimal(18,2)"
 TOTAL = "decimal(28,2)"
@@ -43,7 +43,7 @@ RAW_ORDER_FIELDS = {
     **PROFILE_FIELDS,
     "note": "string",
 }
-REQUIRED_FIELDS = ("id", "processed_at", "total_price", "line_items")
+REQUIRED_FIELDS = ("id", "processed_at", "total_price")
 
 
 def quote_name(name: str) -> str:
@@ -51,6 +51,18 @@ def quote_name(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def distinct_names(names: Iterable[str]) -> list[str]:
+    """Number the repeats among column names. As in Spark, case makes no difference."""
+    chosen: dict[str, str] = {}
+    for wanted in names:
+        name, copy = wanted, 1
+        while name.lower() in chosen:
+            copy += 1
+            name = f"{wanted}_{copy}"
+        chosen[name.lower()] = name
+    return list(chosen.values())
+
+
 def ddl(columns: Mapping[str, str]) -> str:
     """Write column names and types as a schema that Spark's readers accept."""
     return ", ".join(f"{quote_name(name)} {sql_type}" for name, sql_type in columns.items())

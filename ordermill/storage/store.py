@@ -65,7 +65,7 @@ class Store:
     def history(self, report_columns: Mapping[str, str]) -> DataFrame:
         """One row per commit that carries a report: its version and the report's fields."""
         schema = f"version bigint, report struct<{ddl(report_columns)}>"
-        commits = self.spark.read.schema(schema).json(str(self._commits))
+        commits = self.spark.read.schema(schema).json(str(self._commits.ensure_folder()))
         return commits.where("report IS NOT NULL").select("version", "report.*")
 
     def _record(self, commit: dict[str, Any]) -> None:

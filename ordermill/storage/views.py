@@ -9,8 +9,9 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from ordermill.functions.file_names import MONTHLY_TABLE_PREFIX
+from ordermill.schema import distinct_names
 from ordermill.storage.store import Snapshot
-from ordermill.storage.tables import ANALYST_KEY, ANALYST_TABLES, ORDERS
+from ordermill.storage.tables import ANALYST_KEY, ANALYST_TABLES, ORDERS, QUARANTINE
 
 _MONTH_PATTERN = r"[0-9]{4}_[0-9]{2}"
 
@@ -18,11 +19,13 @@ _MONTH_PATTERN = r"[0-9]{4}_[0-9]{2}"
 def register_tables(snapshot: Snapshot) -> None:
     """Create the views ``orders``, ``order_line_item_mapping``, ``user_stats``, ``user_staging``.
 
-    Each has its key column under the name ``index``. All show the same version of the store.
+    Each has its key column under the name ``index``. What the loads refused is in ``quarantine``.
+    All views show the same version of the store.
     """
     for table in ANALYST_TABLES:
         rows = snapshot.read(table).withColumnRenamed(table.key, ANALYST_KEY)
         rows.createOrReplaceTempView(table.name)
+    snapshot.read(QUARANTINE).createOrReplaceTempView(QUARANTINE.name)
 
 
 def register_months(snapshot: Snapshot) -> dict[str, str]:
@@ -50,13 +53,6 @@ def save_answer(answer: DataFrame, path: str) -> DataFrame:
 
     Joins often return a column name twice, which a file cannot hold. Repeats get a number.
     """
-    names: list[str] = []
-    for column in answer.columns:
-        name, copy = column, 1
-        while name.lower() in map(str.lower, names):
-            copy += 1
-            name = f"{column}_{copy}"
-        names.append(name)
-    answer = answer.toDF(*names)
+    answer = answer.toDF(*distinct_names(answer.columns))
     answer.write.parquet(path)
     return answer.sparkSession.read.schema(answer.schema).parquet(path)
