@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.functions.file_names import monthly_table_name
+from ordermill.functions.file_names import file_date, monthly_table_name
 from ordermill.functions.money import sum_amounts
 from ordermill.functions.times import month_label, to_local_time, utc_date
 from ordermill.operators.calendar import every_day
@@ -98,13 +98,14 @@ def coverage_by_day(documents: DataFrame, downloads: DataFrame) -> DataFrame:
 
 def lateness(feed: DataFrame) -> DataFrame:
     """Per batch, how many days after the buyer's local order date first and repeat copies came."""
-    dated = feed.withColumn("local_date", to_local_time(F.col("processed_at")).cast("date"))
+    local_date = to_local_time(F.col("processed_at")).cast("date")
+    dated = feed.withColumn("days_late", F.datediff(file_date("source_file"), local_date))
     is_misfiled = month_label(utc_date("processed_at")) != F.col("order_month")
     copy = F.struct("file_key", "order_pos", "total_price", is_misfiled.alias("is_misfiled"))
     # However many copies an id has, it keeps one row per batch and delay for the window below.
     per_order = (
         valid_orders(check_feed(dated))
-        .groupBy("order_id", "batch_no", F.datediff("file_date", "local_date").alias("days_late"))
+        .groupBy("order_id", "batch_no", "days_late")
         .agg(F.count("*").alias("copies"), F.min(copy).alias("earliest"))
     )
     is_first = F.col("earliest") == F.min("earliest").over(Window.partitionBy("order_id"))

@@ -7,14 +7,12 @@ and lets fields outside the declared schema be kept.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ordermill.schema import LINE_FIELDS, MONEY_FIELDS, RAW_ORDER_FIELDS
-
-DECLARED_ORDER_KEYS = (*RAW_ORDER_FIELDS, "line_items")
+from ordermill.schema import LINE_FIELDS, MONEY_FIELDS, RAW_ORDER_FIELDS, TIME_FIELDS
 
 _ENVELOPE_SCHEMA = "documents array<struct<orders: array<variant>>>, broken string"
 _STRICT_JSON = {
@@ -37,7 +35,7 @@ def parse_orders(content: Column) -> Column:
         whole = parsed["broken"].isNull() & (F.size(parsed["documents"]) == 2)
         return F.when(whole, parsed["documents"][0]["orders"])
 
-    return F.transform(F.array(F.from_json(envelope, _ENVELOPE_SCHEMA, _STRICT_JSON)), orders_of)[0]
+    return _using(F.from_json(envelope, _ENVELOPE_SCHEMA, _STRICT_JSON), orders_of)
 
 
 def json_type(value: Column) -> Column:
@@ -55,52 +53,57 @@ def own_fields(value: Column) -> Column:
     return F.try_variant_get(value, "$", "map<string,variant>")
 
 
-def fields_outside(value: Column, declared: Iterable[str]) -> Column:
-    """Those of a JSON object's own fields that are not declared. Case matters."""
-    return F.map_filter(own_fields(value), lambda key, _: ~key.isin(*declared))
-
-
 def json_lines(order: Column) -> Column:
     """An order's lines as VARIANTs; null unless ``line_items`` is an array."""
     return F.try_variant_get(order, "$.line_items", "array<variant>")
 
 
-def declared_fields(order: Column) -> list[Column]:
-    """An order's declared fields as raw columns, with the rest as JSON text in ``extra``."""
+def line_fields(order_fields: Column) -> Column:
+    """:func:`own_fields` for each of an order's lines; null unless ``line_items`` is an array."""
+    return F.try_variant_get(order_fields["line_items"], "$", "array<map<string,variant>>")
 
-    def fields(value: Column, types: dict[str, str], declared: Iterable[str]) -> list[Column]:
-        typed = [F.try_variant_get(value, f"$.{name}", types[name]).alias(name) for name in types]
-        return [*typed, _json_unless_empty(fields_outside(value, declared)).alias("extra")]
 
-    lines = F.transform(
-        json_lines(order), lambda line: F.struct(*fields(line, LINE_FIELDS, LINE_FIELDS))
-    )
-    return [*fields(order, RAW_ORDER_FIELDS, DECLARED_ORDER_KEYS), lines.alias("line_items")]
+def raw_columns(order_fields: Column, lines: Column) -> list[Column]:
+    """The declared fields of an order and its lines, with the rest as JSON text in ``extra``."""
+
+    def columns(fields: Column, types: dict[str, str], declared: Iterable[str]) -> list[Column]:
+        typed = [F.try_variant_get(fields[name], "$", types[name]).alias(name) for name in types]
+        others = F.map_filter(fields, lambda key, _: ~key.isin(*declared))
+        extra = _using(others, lambda found: F.when(F.size(found) > 0, F.to_json(found)))
+        return [*typed, extra.alias("extra")]
 
+    line_items = F.transform(lines, lambda line: F.struct(*columns(line, LINE_FIELDS, LINE_FIELDS)))
+    return [
+        *columns(order_fields, RAW_ORDER_FIELDS, [*RAW_ORDER_FIELDS, "line_items"]),
+        line_items.alias("line_items"),
+    ]
 
-def mistyped_fields(order: Column) -> Column:
-    """The names of the declared fields whose JSON type is not the declared one."""
+
+def mistyped_fields(order_fields: Column, lines: Column) -> Column:
+    """The names of the declared fields whose JSON type is not the declared one.
+
+    Money and times are left out. They are judged by their text, which no wrong type can pass.
+    """
 
     def has_mistyped_field(line: Column) -> Column:
-        return F.greatest(*(_is_other_type(line, name, ["BIGINT"]) for name in LINE_FIELDS))
+        return F.greatest(*(_is_other_type(line[name], "BIGINT") for name in LINE_FIELDS))
 
     wrong = {
-        name: _is_other_type(order, name, [sql_type.upper()])
+        name: _is_other_type(order_fields[name], sql_type.upper())
         for name, sql_type in RAW_ORDER_FIELDS.items()
+        if name not in MONEY_FIELDS + TIME_FIELDS
     }
-    for name in MONEY_FIELDS:
-        wrong[name] = _is_other_type(order, name, ["STRING", "BIGINT", "DECIMAL", "DOUBLE"])
-    lines = json_lines(order)
-    wrong["line_items"] = F.when(
-        lines.isNull(), _is_other_type(order, "line_items", [])
-    ).otherwise(F.exists(lines, has_mistyped_field))
-    return F.array_compact(F.array(*(F.when(found, name) for name, found in wrong.items())))
+    wrong["line_items"] = F.nvl2(
+        lines, F.exists(lines, has_mistyped_field), _is_other_type(order_fields["line_items"])
+    )
+    names = F.array(*(F.when(found, name).otherwise("") for name, found in wrong.items()))
+    return F.array_remove(names, "")
 
 
-def _is_other_type(value: Column, key: str, allowed: list[str]) -> Column:
-    variant_type = F.schema_of_variant(F.try_variant_get(value, f"$.{key}", "variant"))
-    return ~F.substring_index(variant_type, "(", 1).isin("VOID", *allowed)
+def _is_other_type(value: Column, *allowed: str) -> Column:
+    return ~F.schema_of_variant(value).isin(*allowed, "VOID")
 
 
-def _json_unless_empty(fields: Column) -> Column:
-    return F.transform(F.array(fields), lambda found: F.when(F.size(found) > 0, F.to_json(found)))[0]
+def _using(costly: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate an expression once, however often ``body`` refers to it."""
+    return F.transform(F.array(costly), body)[0]

@@ -9,21 +9,29 @@ from ordermill.schema import AMOUNT, TOTAL
 
 # A decimal number with an optional sign, exponent and outer spaces.
 _NUMBER_PATTERN = r"^ *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d+)?+ *+\z"
+# The usual form, which is sure to fit and so needs no parsing to be accepted.
+_SHORT_NUMBER_PATTERN = r"^\d{1,15}+\.\d*+\z"
 
 
 def is_amount(text: Column) -> Column:
     """Whether the text is a decimal number that fits an amount."""
-    return text.rlike(_NUMBER_PATTERN) & F.isnotnull(to_amount(text))
+    is_fitting_number = text.rlike(_NUMBER_PATTERN) & F.isnotnull(to_amount(text))
+    return text.rlike(_SHORT_NUMBER_PATTERN) | is_fitting_number
 
 
 def to_amount(text: Column) -> Column:
     """A text that passes :func:`is_amount` to the nearest cent, halves away from zero.
 
-    The number is sized up as a double first, because the decimal cast takes seconds or fails
-    outright on text such as ``1e-9999999``.
+    A number with an exponent is sized up as a double first, because the decimal cast takes seconds
+    or fails outright on text such as ``1e-9999999``.
     """
     magnitude = F.abs(text.try_cast("double"))
-    return F.when(magnitude < 1e-3, "0").when(magnitude < 1e17, text).try_cast(AMOUNT)
+    return (
+        F.when(~(text.contains("e") | text.contains("E")), text)
+        .when(magnitude < 1e-3, "0")
+        .when(magnitude < 1e17, text)
+        .try_cast(AMOUNT)
+    )
 
 
 def sum_amounts(amount: Column | str) -> Column:

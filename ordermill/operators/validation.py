@@ -9,7 +9,7 @@ is what loads and reports start from. Besides the order's typed fields a checked
     identifies the file, and sorts files by arrival.
 ``file_status``
     see :class:`FileStatus`.
-``file_date``, ``order_month``
+``order_month``
     taken from the file's name, whatever the order's times say.
 ``is_valid``, ``faults``, ``record``
     the verdict. For an invalid order, whose typed fields mean nothing, everything that is wrong
@@ -26,9 +26,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.file_names import file_date, file_month, is_daily_file
+from ordermill.functions.file_names import base_name, is_daily_file
 from ordermill.functions.money import is_amount, to_amount
-from ordermill.functions.times import is_time, to_instant
+from ordermill.functions.times import is_time, month_label, to_instant
 from ordermill.schema import MONEY_FIELDS, REQUIRED_FIELDS, TIME_FIELDS, quote_name
 from ordermill.storage.tables import QUARANTINE
 
@@ -110,8 +110,7 @@ def _derived_columns() -> list[Column]:
     invalid = ~F.col("is_valid")
     return [
         F.col("id").alias("order_id"),
-        file_date("source_file").alias("file_date"),
-        file_month("source_file").alias("order_month"),
+        month_label(base_name("source_file")).alias("order_month"),
         *(to_amount(F.col(name)).alias(name) for name in MONEY_FIELDS),
         *(to_instant(F.col(name)).alias(name) for name in TIME_FIELDS),
         F.array_size("line_items").cast("bigint").alias("line_item_total"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.analytics import profiling
+from ordermill.functions.file_names import file_date
 from ordermill.loading.folder import USER_ITEMS, ingest_folder
 from ordermill.operators.validation import valid_orders
 from ordermill.plans.workspace import empty_store, landed_files
@@ -21,7 +22,7 @@ def files_to_order_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     files = in_folder(spark, landed_files(Dataset(spark, data_dir)))
     orders = check_documents(json_documents(files)).where("order_pos IS NOT NULL")
     values = ("order_id", "user_id", "checkout_id", "processed_at", "total_price", "note")
-    return orders.selectExpr(
+    return orders.withColumn("file_date", file_date("source_file")).selectExpr(
         *("file_id", "order_pos", "file_date", "is_valid"),
         *(f"IF(is_valid, {name}, NULL) AS {name}" for name in (*values, "line_item_total")),
     )

@@ -21,7 +21,7 @@ def stream_new_files(spark: SparkSession, data_dir: str, deliveries: int = 2) ->
     """Take in each loose file exactly once; return the intake log."""
     store, inbox = empty_store(spark), work_folder(spark, "inbox")
     for _ in replay(loose_file_rows(Dataset(spark, data_dir).files()), inbox, deliveries, land):
-        loads.stream_file_intake(store, inbox).awaitTermination()
+        loads.stream_file_intake(store, inbox)
     return store.read(loads.INTAKE_LOG).drop("origin")
 
 
@@ -29,7 +29,7 @@ def stream_archive_load(spark: SparkSession, data_dir: str, deliveries: int = 2)
     """Load arriving archives into an empty store; return the order table."""
     store, inbox = empty_store(spark), work_folder(spark, "inbox")
     for _ in replay(download_rows(Dataset(spark, data_dir).archives()), inbox, deliveries, land):
-        loads.stream_archives(store, inbox).awaitTermination()
+        loads.stream_archives(store, inbox)
     return store.read(ORDERS).selectExpr(
         *("order_id", "file_id AS archive_id", "order_month", "user_id"),
         *("processed_at", "total_price", "line_item_total"),
@@ -41,7 +41,7 @@ def stream_daily_load(spark: SparkSession, data_dir: str, deliveries: int = 3) -
     data = Dataset(spark, data_dir)
     store, inbox = store_copy(data), work_folder(spark, "inbox")
     for _ in replay_feed(data.feed(), inbox, deliveries):
-        loads.stream_feed_load(store, watch_feed(spark, inbox)).awaitTermination()
+        loads.stream_feed_load(store, watch_feed(spark, inbox))
     return store.read(USERS).select(*USERS.columns)
 
 
@@ -49,8 +49,8 @@ def stream_user_stats(spark: SparkSession, data_dir: str, deliveries: int = 3) -
     """Carry per-user statistics as live state over the feed; return each user's latest row."""
     store, inbox = empty_store(spark), work_folder(spark, "inbox")
     for _ in replay_feed(Dataset(spark, data_dir).feed(), inbox, deliveries):
-        user_stats.stream_distinct_orders(store, watch_feed(spark, inbox)).awaitTermination()
-        user_stats.stream_user_changes(store).awaitTermination()
+        user_stats.stream_distinct_orders(store, watch_feed(spark, inbox))
+        user_stats.stream_user_changes(store)
     return user_stats.current_users(store)
 
 
@@ -58,7 +58,7 @@ def stream_daily_sales(spark: SparkSession, data_dir: str, deliveries: int = 3)
     """Keep daily sales live from the feed, late orders included; return the daily table."""
     store, inbox = empty_store(spark), work_folder(spark, "inbox")
     for _ in replay_feed(Dataset(spark, data_dir).feed(), inbox, deliveries):
-        daily_sales.stream_sales_by_day(store, watch_feed(spark, inbox)).awaitTermination()
+        daily_sales.stream_sales_by_day(store, watch_feed(spark, inbox))
     return store.read(daily_sales.DAILY_SALES)
 
 
@@ -68,5 +68,5 @@ def stream_repeated_orders(spark: SparkSession, data_dir: str, deliveries: int =
     store, inbox = empty_store(spark), work_folder(spark, "inbox")
     for _ in replay_feed(data.feed(), inbox, deliveries):
         feed = watch_feed(spark, inbox)
-        alerts.stream_repeat_alerts(store, feed, data.stored(ORDERS)).awaitTermination()
+        alerts.stream_repeat_alerts(store, feed, data.stored(ORDERS))
     return store.read(alerts.REPEAT_ALERTS)

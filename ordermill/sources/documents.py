@@ -14,7 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.file_names import file_date, file_month, is_daily_file, month_of_name
-from ordermill.functions.json_orders import declared_fields, mistyped_fields, parse_orders
+from ordermill.functions.json_orders import (
+    line_fields,
+    mistyped_fields,
+    own_fields,
+    parse_orders,
+    raw_columns,
+)
 from ordermill.operators.dedup import keep_first
 from ordermill.operators.validation import FileStatus, check_orders
 from ordermill.sources.files import DeliveredFiles
@@ -118,16 +124,22 @@ def order_elements(documents: DataFrame) -> DataFrame:
 
 def check_documents(documents: DataFrame) -> DataFrame:
     """Checked rows for all orders of the documents, and for the files that have none."""
-    return check_orders(order_elements(documents).select(*_OF_FILE, "order_pos", *_raw_fields()))
+    raw = (
+        order_elements(documents)
+        .withColumn("fields", own_fields(F.col("element")))
+        .withColumn("lines", line_fields(F.col("fields")))
+        .select(*_OF_FILE, "order_pos", *_raw_columns())
+    )
+    return check_orders(raw)
 
 
 @cache
-def _raw_fields() -> list[Column]:
-    element = F.col("element")
+def _raw_columns() -> list[Column]:
+    fields, lines = F.col("fields"), F.col("lines")
     return [
-        *declared_fields(element),
-        mistyped_fields(element).alias("mistyped"),
-        element.alias("record"),
+        *raw_columns(fields, lines),
+        mistyped_fields(fields, lines).alias("mistyped"),
+        F.col("element").alias("record"),
     ]
 
 

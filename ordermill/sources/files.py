@@ -24,6 +24,8 @@ LARGE_FILE_BYTES = 8 << 20
 # By default a stream overlooks files that were last modified a week before the newest one.
 WATCH_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
+_FILES_PER_TASK = 500
+_BYTES_PER_TASK = 16 << 20
 _SCAN_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _NUMBER_PREFIX = r"^(-?\d+)~"
 
@@ -57,14 +59,19 @@ def sort_by_size(scanned: DataFrame, location: str) -> tuple[DeliveredFiles, Dat
     has to be reported. A listing of the folder finds them.
     """
     listing = _list_files(scanned.sparkSession, location)
-    smallest, largest = listing.agg(F.min("length"), F.max("length")).first()
+    figures = (F.count, F.sum, F.min, F.max)
+    count, total, smallest, largest = listing.agg(*(figure("length") for figure in figures)).first()
+    # By itself Spark gives a task 32 files at most, however tiny they are.
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, count // _FILES_PER_TASK, (total or 0) // _BYTES_PER_TASK)
+
     is_large = F.col("size_bytes") > LARGE_FILE_BYTES
     large = empty = None
     if largest is not None and largest > LARGE_FILE_BYTES:
         large = scanned.where(is_large).drop("content").withColumn("path", F.col("origin"))
     if smallest == 0:
         empty = _named(listing.where("length = 0").withColumn("content", F.lit(b"")))
-    return DeliveredFiles(scanned.where(~is_large), large), empty
+    return DeliveredFiles(scanned.where(~is_large).coalesce(tasks), large), empty
 
 
 def with_more(files: DeliveredFiles, small: DataFrame | None) -> DeliveredFiles:

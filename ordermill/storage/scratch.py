@@ -9,8 +9,16 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermill.session import default_settings
 from ordermill.storage.files import SharedPath
 
+# Cached rows are read only a few times, which doesn't repay compressing them. Their partitions are
+# sized to the data, so that a small delivery is not written as hundreds of tiny files.
+_CACHE_SETTINGS = {
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder below ``spark.checkpoint.dir`` that lasts until the application ends."""
@@ -33,7 +41,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block. Lost parts are computed again."""
-    rows.persist()
+    with default_settings(rows.sparkSession, _CACHE_SETTINGS):
+        rows.persist()
     try:
         yield rows
     finally:

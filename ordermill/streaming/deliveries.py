@@ -13,12 +13,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from ordermill.schema import ddl
-from ordermill.session import run_together
+from ordermill.session import default_settings, run_together
 from ordermill.sources.feed import FEED_COLUMNS
 from ordermill.sources.files import WATCH_OPTIONS
 from ordermill.storage.files import SharedPath
 from ordermill.storage.store import Store, Transaction
 
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 # Does one delivery's writes, and may return a report for the store's history.
 DeliveryHandler = Callable[[Transaction, DataFrame], Mapping[str, Any] | None]
 
@@ -39,7 +41,7 @@ def stream_into(
     """Start a stream that handles each delivery in a transaction of its own.
 
     With ``every``, such as ``"10 minutes"``, it keeps running. Without, it takes what is there and
-    stops. Starting it again under the same name resumes from the progress saved in the store.
+    returns when done. Under the same name it resumes from the progress saved in the store.
     """
     take = partial(take_delivery, store, name, handle)
     return start(stream.writeStream.outputMode("update").foreachBatch(take), store, name, every)
@@ -49,7 +51,13 @@ def start(writer: DataStreamWriter, store: Store, name: str, every: str | None)
     """Start a stream whose checkpoint lies in the store, so that the two cannot be mismatched."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     checkpoint = f"{store.root}/streams/{name}"
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    # Spark would otherwise start a task for every single new file, just to look up its size.
+    listing_tasks = str(store.spark.sparkContext.defaultParallelism)
+    with default_settings(store.spark, {_LISTING_TASKS_SETTING: listing_tasks}):
+        query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        if not every:
+            query.awaitTermination()
+    return query
 
 
 def take_delivery(

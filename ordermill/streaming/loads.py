@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ordermill.functions.file_names import file_month
 from ordermill.functions.money import sum_amounts
 from ordermill.loading.archives import check_archives
 from ordermill.loading.incremental import write_load
@@ -102,7 +103,8 @@ def stream_file_intake(store: Store, folder: str, every: str | None = None) -> S
 def intake_log(checked: DataFrame) -> DataFrame:
     """Per file: its status, how many orders it holds, and how many are valid with what spend."""
     status = F.col("file_status").alias("status")
-    return checked.groupBy("file_id", "origin", status, "order_month").agg(
+    month = file_month("source_file").alias("order_month")
+    return checked.groupBy("file_id", "origin", status, month).agg(
         F.count("order_pos").alias("order_count"),
         F.count_if("is_valid").alias("valid_count"),
         sum_amounts(F.when(F.col("is_valid"), F.col("total_price"))).alias("valid_spend"),

@@ -44,7 +44,7 @@ def with_a_crash(request, spark, tmp_path):
 
 
 def test_feed_load(store, with_a_crash):
-    with_a_crash(lambda feed: loads.stream_feed_load(store, feed).awaitTermination())
+    with_a_crash(lambda feed: loads.stream_feed_load(store, feed))
     assert tuples(store.read(USERS), *story.USER_COLUMNS) == story.USERS_AFTER_SECOND
     assert tuples(store.read(LINE_ITEMS), "line_item_id", "order_id") == story.LINE_ORDERS
     assert tuples(store.read(USER_STAGING), "user_id", "total_spend") == story.STAGED_SPEND
@@ -53,8 +53,8 @@ def test_feed_load(store, with_a_crash):
 
 def test_user_state(store, with_a_crash):
     def run_both(feed):
-        user_stats.stream_distinct_orders(store, feed).awaitTermination()
-        user_stats.stream_user_changes(store).awaitTermination()
+        user_stats.stream_distinct_orders(store, feed)
+        user_stats.stream_user_changes(store)
 
     with_a_crash(run_both)
     assert tuples(user_stats.current_users(store), *story.USER_COLUMNS) == story.USERS_AFTER_SECOND
@@ -63,14 +63,14 @@ def test_user_state(store, with_a_crash):
 
 
 def test_daily_sales(store, with_a_crash):
-    with_a_crash(lambda feed: daily_sales.stream_sales_by_day(store, feed).awaitTermination())
+    with_a_crash(lambda feed: daily_sales.stream_sales_by_day(store, feed))
     totals = store.read(daily_sales.DAILY_SALES).agg(*map(F.sum, ("order_count", "revenue", "buyers")))
     assert tuple(totals.first()) == (10, Decimal("100.10"), 7)
 
 
 def test_alerts(spark, store, with_a_crash):
     stored = spark.sql("SELECT explode(array(7L, 7L)) AS order_id")
-    with_a_crash(lambda feed: alerts.stream_repeat_alerts(store, feed, stored).awaitTermination())
+    with_a_crash(lambda feed: alerts.stream_repeat_alerts(store, feed, stored))
     assert tuples(store.read(alerts.REPEAT_ALERTS)) == [
         (10, 1, 7, "stored", 1, 10),
         (12, 0, 4, "seen", 2, 2),
@@ -82,13 +82,13 @@ def test_intake_takes_old_and_empty_files_once(store, tmp_path):
     inbox.mkdir()
     (inbox / "2024-01-05.json").write_text(document(order(1), None))
     (inbox / "2024-01-06.json").touch()
-    loads.stream_file_intake(store, str(inbox)).awaitTermination()
+    loads.stream_file_intake(store, str(inbox))
 
     (inbox / "2024-01-05.json").write_text("a finished file is not read again")
     (inbox / "2001-01-01.json").write_text(document(order(1)))
     os.utime(inbox / "2001-01-01.json", (1e9, 1e9))
     for _ in range(2):
-        loads.stream_file_intake(store, str(inbox)).awaitTermination()
+        loads.stream_file_intake(store, str(inbox))
 
     assert store.snapshot().version == 2
     log = tuples(store.read(loads.INTAKE_LOG), "order_month", "status", "order_count", "valid_count")
