@@ -63,9 +63,8 @@ def buyers_by_month(snapshot: Snapshot) -> DataFrame:
     register_tables(snapshot)
     views = register_months(snapshot)
     without_view = " AND ".join(["true", *(f"order_month <> '{month}'" for month in views)])
-    selects = [
-        f"SELECT '{MONTHLY_TABLE_PREFIX}' || order_month AS table_name, index, user_id FROM {source}"
-        for source in (*views.values(), f"orders WHERE {without_view}")
-    ]
+    columns = f"'{MONTHLY_TABLE_PREFIX}' || order_month AS table_name, index, user_id"
+    sources = [*views.values(), f"orders WHERE {without_view}"]
+    selects = [f"SELECT {columns} FROM {source}" for source in sources]
     sql = _BUYERS_BY_TABLE.format(monthly_rows=" UNION ALL ".join(selects))
     return snapshot.store.spark.sql(sql)

@@ -26,7 +26,7 @@ def pair_lift(lines: DataFrame) -> DataFrame:
 
 
 def frequent_sets(lines: DataFrame, min_orders: int = 5, one_in: int = 500) -> DataFrame:
-    """The sets of variants, of any size, in ``min_orders`` orders and one in ``one_in``, or more."""
+    """All sets of variants that lie in at least ``min_orders`` orders and one in ``one_in``."""
     baskets = materialize(baskets_of(lines, "order_id").select("variants"))
     basket_count = baskets.count()
     needed = max(min_orders, -(-basket_count // one_in))

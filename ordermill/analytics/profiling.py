@@ -27,7 +27,7 @@ _ARRIVAL = ("batch_no", "file_id", "order_pos")
 def preview(feed: DataFrame, head: int = 100, nth: int = 10) -> DataFrame:
     """The first rows to arrive, the row numbered ``nth``, and the first order with several lines.
 
-    Each has its ``pick`` and its ``row_no`` from 0. The feed is never sorted or numbered as a whole.
+    Each has its ``pick`` and its ``row_no`` from 0. The feed is never sorted as a whole.
     """
     leading = feed.orderBy(*_ARRIVAL).limit(max(head, nth + 1))
     row_no = F.row_number().over(Window.orderBy(*_ARRIVAL)).cast("bigint") - 1
@@ -110,7 +110,7 @@ def frequency_tables(orders: DataFrame) -> DataFrame:
 
 
 def field_inventory(documents: DataFrame) -> DataFrame:
-    """Every key of orders and of lines, per JSON type, with the file dates between which it came."""
+    """Every key of orders and of lines, per JSON type, with its first and last file date."""
     order = F.col("element")
     objects = F.coalesce(F.array_prepend(json_lines(order), order), F.array(order))
     return (

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from ordermill.schema import LINE_FIELDS, MONEY_FIELDS, RAW_ORDER_FIELDS, TIME_FIELDS
 
 _ENVELOPE_SCHEMA = "documents array<struct<orders: array<variant>>>, broken string"
-_STRICT_JSON = {
+_JSON_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
     "columnNameOfCorruptRecord": "broken",
 }
 
@@ -35,7 +36,7 @@ def parse_orders(content: Column) -> Column:
         whole = parsed["broken"].isNull() & (F.size(parsed["documents"]) == 2)
         return F.when(whole, parsed["documents"][0]["orders"])
 
-    return _using(F.from_json(envelope, _ENVELOPE_SCHEMA, _STRICT_JSON), orders_of)
+    return _using(F.from_json(envelope, _ENVELOPE_SCHEMA, _JSON_OPTIONS), orders_of)
 
 
 def json_type(value: Column) -> Column:

@@ -1,7 +1,7 @@
 """Single steps of the load as jobs of their own, for those who maintain only some of the tables.
 
-Each takes distinct orders, as ``kept_orders`` returns them, and skips those in the order table.
-To use several steps on one delivery, append the orders last.
+The steps after the quarantine take distinct orders, as ``kept_orders`` returns them, and skip those
+in the order table. To use several steps on one delivery, append the orders last.
 """
 
 from __future__ import annotations
@@ -16,15 +16,21 @@ from ordermill.operators.validation import quarantined, valid_orders
 from ordermill.session import run_together
 from ordermill.storage.scratch import cached
 from ordermill.storage.store import Snapshot, Store, Transaction
-from ordermill.storage.tables import LINE_ITEMS, ORDERS, QUARANTINE, USER_STAGING, USERS
+from ordermill.storage.tables import LINE_ITEMS, ORDERS, QUARANTINE, USER_STAGING, USERS, Table
 
+# The valid copies of the delivery that was checked last, with all columns of a checked row.
+ACCEPTED = Table("accepted", {"order_id": "bigint"})
 
-def quarantine_invalid(store: Store, checked: DataFrame) -> DataFrame:
-    """Write what is invalid to the quarantine, whole and with its faults, and pass on the rest."""
+
+def quarantine_invalid(store: Store, checked: DataFrame) -> Snapshot:
+    """Send each row either to the quarantine, whole and with its faults, or to ``ACCEPTED``."""
     transaction = store.begin()
-    transaction.append(QUARANTINE, quarantined(checked).hint("rebalance"))
-    transaction.commit()
-    return valid_orders(checked)
+    run_together(
+        store.spark,
+        lambda: transaction.append(QUARANTINE, quarantined(checked).hint("rebalance")),
+        lambda: transaction.replace(ACCEPTED, valid_orders(checked)),
+    )
+    return transaction.commit()
 
 
 def append_orders(store: Store, orders: DataFrame) -> Snapshot:

@@ -65,7 +65,7 @@ def evaluate_forecast(forecast: DataFrame) -> dict[str, float]:
 
 
 def _level(decay: Column, origin: Column, first_week: int) -> Column:
-    """Aggregate: the weighted mean of the weeks up to ``origin``. Weeks without a row count as 0."""
+    """Aggregate: the weighted mean of the weeks up to ``origin``; missing weeks count as 0."""
     age = origin - F.col("week")
     all_weights = (1 - F.pow(decay, origin - first_week + 1)) / (1 - decay)
     return F.sum(F.when(age >= 0, F.col("lines") * F.pow(decay, age))) / all_weights

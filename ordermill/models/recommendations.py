@@ -33,7 +33,7 @@ _USERS_PER_BLOCK = 512
 
 @dataclass(frozen=True)
 class Recommender:
-    """The ``catalogue`` of variants with their buyer counts, and the ``affinities`` between them."""
+    """The ``catalogue`` of variants with their buyer counts, and their ``affinities``."""
 
     catalogue: DataFrame
     affinities: DataFrame
@@ -133,7 +133,10 @@ def backtest_recommendations(
         picks.withColumn("is_baseline", F.lit(False))
         .union(baseline.withColumn("is_baseline", F.lit(True)))
         .join(purchases.where("NOT is_past"), ["user_id", "variant_id"], "left_semi")
-        .selectExpr("count_if(NOT is_baseline) AS hits", "count_if(is_baseline) AS most_bought_hits")
+        .agg(
+            F.count_if(~F.col("is_baseline")).alias("hits"),
+            F.count_if("is_baseline").alias("most_bought_hits"),
+        )
     )
     return picks, hits.first().asDict()
 

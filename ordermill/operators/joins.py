@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_KEYS = 1_000_000
+# Fewer stored keys than this are shuffled faster than a broadcast is built.
+MIN_NARROWED_BYTES = 64 << 20
 
 
 def drop_stored(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
@@ -15,13 +17,14 @@ def drop_stored(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     return rows.join(stored.select(key).distinct(), key, "left_anti")
 
 
-def narrowed_to(stored: DataFrame, delivered: DataFrame, key: str, key_count: int) -> DataFrame:
-    """Thin out a large stored table before it is joined with a delivery of ``key_count`` keys.
+def narrowed_to(stored: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
+    """Thin out a large stored table before it is joined with a small delivery.
 
-    A small delivery's keys are broadcast, so the table is filtered where it is scanned and only the
-    matches are shuffled. For a large delivery the table is returned as it is.
+    The delivery's keys are counted, and broadcast if they are few. The table is then filtered where
+    it is scanned and only the matches are shuffled. In all other cases it is returned as it is.
     """
-    if key_count > MAX_BROADCAST_KEYS:
+    statistics = stored.select(key)._jdf.queryExecution().optimizedPlan().stats()
+    if statistics.sizeInBytes() < MIN_NARROWED_BYTES or delivered.count() > MAX_BROADCAST_KEYS:
         return stored
     return stored.join(F.broadcast(delivered.select(key)), key, "left_semi")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from ordermill.operators.dedup import last_copy_in_first_file
+from ordermill.operators.joins import drop_stored, narrowed_to
 from ordermill.operators.validation import valid_orders
 from ordermill.storage.tables import Table
 
@@ -14,6 +15,12 @@ def kept_orders(checked: DataFrame) -> DataFrame:
     return last_copy_in_first_file(valid_orders(checked), "order_id")
 
 
+def unseen_orders(copies: DataFrame, stored: DataFrame) -> DataFrame:
+    """Of a delivery's valid copies, the kept one of each order that is not in ``stored``."""
+    kept = last_copy_in_first_file(copies, "order_id")
+    return drop_stored(kept, narrowed_to(stored, copies, "order_id"), "order_id")
+
+
 def kept_lines(orders: DataFrame) -> DataFrame:
     """The one copy of each line of these orders that a load keeps."""
     return last_copy_in_first_file(unnest_lines(orders), "line_item_id")

@@ -99,7 +99,8 @@ class OrderedGroups:
         ``order`` must tell the rows of a group apart. With no ``by``, all rows are one group.
         """
         group = F.struct(*by) if by else F.lit(True)
-        placed = materialize(rows.withColumn("_group", group)).withColumn("_place", F.struct(*order))
+        placed = materialize(rows.withColumn("_group", group))
+        placed = placed.withColumn("_place", F.struct(*order))
         row_count = placed.count()
         slices = min(row_count // MIN_SLICE_ROWS, MAX_SLICES)
         if slices < 2:

@@ -22,14 +22,15 @@ from ordermill.plans import (
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (archives, files, loads, database, streams, users, maintenance, profiles, reports, models)
+_LOADING = (archives, files, loads, database, streams, users, maintenance)
+_ANALYSIS = (profiles, reports, models)
 
 
 def all_jobs() -> dict[str, Job]:
     """Every public function of the job modules, grouped by subject."""
     return {
         name: function
-        for module in _MODULES
+        for module in _LOADING + _ANALYSIS
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

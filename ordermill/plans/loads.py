@@ -61,10 +61,10 @@ def load_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put the feed's invalid rows in quarantine; return every fault found."""
-    store = empty_store(spark)
-    steps.quarantine_invalid(store, check_feed(Dataset(spark, data_dir).feed()))
-    return deliveries.fault_list(store.read(QUARANTINE))
+    """Put the feed's invalid rows in quarantine and pass on the rest; return every fault found."""
+    checked = check_feed(Dataset(spark, data_dir).feed())
+    sorted_out = steps.quarantine_invalid(empty_store(spark), checked)
+    return deliveries.fault_list(sorted_out.read(QUARANTINE))
 
 
 def orders_monthly_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Jobs that learn from the stored tables. Those that predict also log and save how well they did."""
+"""Jobs that learn from the stored tables. Those that predict also report how well they did."""
 
 from __future__ import annotations
 

@@ -9,5 +9,6 @@ SELECT strftime(cohort, '%Y_%m') AS cohort_month,
        sum(total_price)::DECIMAL(28, 2) AS revenue,
        active_users / cohort_size AS retention
 FROM members
-JOIN (SELECT cohort, count(DISTINCT user_id) AS cohort_size FROM members GROUP BY ALL) USING (cohort)
+JOIN (SELECT cohort, count(DISTINCT user_id) AS cohort_size FROM members GROUP BY ALL)
+    USING (cohort)
 GROUP BY 1, 2, 3

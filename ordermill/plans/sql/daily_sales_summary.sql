@@ -4,7 +4,8 @@ WITH dated AS (
     FROM distinct_orders
     WHERE processed_at IS NOT NULL
 ), calendar AS (
-    SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS order_date FROM dated
+    SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS order_date
+    FROM dated
 )
 SELECT order_date,
        count(*) FILTER (day = order_date) AS order_count,

@@ -1,8 +1,8 @@
 SELECT order_month,
-       coalesce(nullif(translate(trim(financial_status, ' '), capitals, small_letters), ''), 'none')
-           AS financial_status,
-       coalesce(nullif(translate(trim(fulfillment_status, ' '), capitals, small_letters), ''), 'none')
-           AS fulfillment_status,
+       coalesce(nullif(translate(trim(financial_status, ' '), capitals, small_letters), ''),
+                'none') AS financial_status,
+       coalesce(nullif(translate(trim(fulfillment_status, ' '), capitals, small_letters), ''),
+                'none') AS fulfillment_status,
        count(*) AS order_count,
        sum(total_price)::DECIMAL(28, 2) AS revenue,
        count(*) FILTER (confirmed) AS confirmed_count,

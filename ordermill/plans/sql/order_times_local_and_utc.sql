@@ -5,7 +5,8 @@ SELECT file_id, order_pos, field, utc_time,
        strftime(utc_time, '%H:%M:%S') AS utc_clock
 FROM (
     SELECT file_id, order_pos,
-           unnest(['processed_at', 'created_at', 'updated_at', 'closed_at', 'cancelled_at']) AS field,
+           unnest(['processed_at', 'created_at', 'updated_at', 'closed_at', 'cancelled_at'])
+               AS field,
            unnest(time_texts) AS text, unnest(instants) AS utc_time, unnest(offsets) AS minutes_east
     FROM feed_values
 )

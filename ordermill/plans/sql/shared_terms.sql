@@ -74,7 +74,8 @@ WITH feed_values AS (
            (sum(total_price) OVER buyer)::DECIMAL(28, 2) AS total_spend,
            min(processed_at) OVER buyer AS min_processed_at,
            processed_at AS max_processed_at,
-           (epoch_us(max_processed_at) - epoch_us(min_processed_at)) // 86400000000 + 1 AS total_days
+           (epoch_us(max_processed_at) - epoch_us(min_processed_at)) // 86400000000 + 1
+               AS total_days
     FROM (SELECT 'all' AS scope, * FROM kept_orders UNION ALL SELECT 'new', * FROM new_orders)
     WINDOW buyer AS (PARTITION BY scope, user_id)
     QUALIFY row_number() OVER (PARTITION BY scope, user_id ORDER BY processed_at DESC, arrival) = 1

@@ -34,6 +34,8 @@ PIECE_SCHEMA = (
     "file_status string, first_pos int, is_last boolean, content binary"
 )
 _OF_FILE = ("file_id", "origin", "member_pos", "source_file", "file_key", "file_status")
+# JSON allows a key twice in an object. Without this setting that would make a file unreadable.
+_LAST_KEY_WINS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
 
 def json_documents(files: DeliveredFiles) -> DataFrame:
@@ -55,6 +57,7 @@ def json_documents(files: DeliveredFiles) -> DataFrame:
 
 def parse_whole_files(pieces: DataFrame) -> DataFrame:
     """Parse rows of ``PIECE_SCHEMA`` where they are, each on its own."""
+    pieces.sparkSession.conf.set(_LAST_KEY_WINS_SETTING, "true")
     is_daily = is_daily_file("source_file")
     orders = F.when(is_daily, parse_orders(F.col("content")))
     status = (

@@ -43,5 +43,5 @@ def batch_numbers(feed: DataFrame) -> list[int]:
 
 def split_off_last_batch(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The feed as (the backlog, the latest delivery)."""
-    is_last = F.col("batch_no") == max(batch_numbers(feed), default=0)
+    is_last = F.col("batch_no") == feed.agg(F.max("batch_no")).first()[0]
     return feed.where(~is_last), feed.where(is_last)

@@ -7,6 +7,7 @@ number arrive in the order of their paths.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,7 +20,7 @@ from ordermill.storage.files import SharedPath
 from ordermill.storage.scratch import scratch_folder
 
 # A larger file is never held in one row. Tasks read it from storage piece by piece.
-LARGE_FILE_BYTES = 8 << 20
+LARGE_FILE_BYTES = 4 << 20
 
 # By default a stream overlooks files that were last modified a week before the newest one.
 WATCH_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
@@ -158,8 +159,9 @@ def _list_files(spark: SparkSession, location: str) -> DataFrame:
 
     def list_share(row: Record, files: TaskFiles) -> Iterator[Record]:
         for entry, size in files.entries(root, recursive=False):
-            if sum(entry.encode()) % tasks == row["id"]:
+            if zlib.crc32(entry.encode()) % tasks == row["id"]:
                 found = files.entries(entry, recursive=True) if size is None else [(entry, size)]
                 yield from ({"path": path, "length": n} for path, n in found if n is not None)
 
-    return expand_rows(spark.range(tasks, numPartitions=tasks), list_share, "path string, length long")
+    shares = spark.range(tasks, numPartitions=tasks)
+    return expand_rows(shares, list_share, "path string, length bigint")

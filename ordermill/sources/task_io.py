@@ -47,8 +47,13 @@ class TaskFiles:
         system, path = self._resolve(self.own_folder(folder))
         system.create_dir(path)
         draft = f"{path}/_draft-{uuid4().hex}"
-        with system.open_output_stream(draft, compression=None) as stream:
-            yield stream
+        stream = system.open_output_stream(draft, compression=None)
+        try:
+            with stream:
+                yield stream
+        except Exception:
+            system.delete_file(draft)
+            raise
         system.move(draft, f"{path}/{name}")
 
     def entries(self, location: str, recursive: bool) -> Iterator[tuple[str, int | None]]:

@@ -38,6 +38,13 @@ class SharedPath:
         found = (entry.getPath().getName() for entry in self._system.listStatus(self._path))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
+    def count(self, pattern: str) -> int:
+        """How many names in this folder match a glob pattern."""
+        if not self.exists():
+            return 0
+        matches = self._spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+        return len(self._system.listStatus(self._path, matches))
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._path)
@@ -65,8 +72,16 @@ class SharedPath:
         if target.exists() or not self._system.rename(self._path, target._path):
             raise FileExistsError(f"{target} exists already")
 
-    def new_temporary_folder(self, label: str) -> SharedPath:
-        """Make a uniquely named folder below this one that is removed when the application ends."""
-        folder = (self / f"{label}-{uuid4().hex}").ensure_folder()
-        self._system.deleteOnExit(folder._path)
-        return folder
+
+class TemporaryFolder(SharedPath):
+    """A uniquely named folder that this application makes, and removes when it ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        super().__init__(spark, f"{parent}/{label}-{uuid4().hex}")
+        self.ensure_folder()
+        self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)

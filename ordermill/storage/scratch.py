@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.session import default_settings
-from ordermill.storage.files import SharedPath
+from ordermill.session import default_settings, is_single_process
+from ordermill.storage.files import TemporaryFolder
 
 # Cached rows are read only a few times, which doesn't repay compressing them. Their partitions are
 # sized to the data, so that a small delivery is not written as hundreds of tiny files.
@@ -18,16 +18,32 @@ _CACHE_SETTINGS = {
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
+_folders_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("folders_in_scope")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder below ``spark.checkpoint.dir`` that lasts until the application ends."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        if not is_single_process(spark):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
         root = tempfile.gettempdir()
-    return str(SharedPath(spark, root).new_temporary_folder(f"ordermill-{label}"))
+    folder = TemporaryFolder(spark, root, f"ordermill-{label}")
+    _folders_in_scope.get([]).append(folder)
+    return str(folder)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that a block made when it ends, so streams don't pile them up."""
+    folders: list[TemporaryFolder] = []
+    outer = _folders_in_scope.set(folders)
+    try:
+        yield
+    finally:
+        _folders_in_scope.reset(outer)
+        for folder in folders:
+            folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

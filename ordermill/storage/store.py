@@ -47,12 +47,12 @@ class Store:
 
     def snapshot(self) -> Snapshot:
         """The tables as of the latest commit. Later commits don't affect it."""
-        names = self._commits.names()
-        if not names:
+        version = self._commits.count("[0-9]*.json")
+        if version == 0:
             return Snapshot(self, 0, {}, {})
-        commit = json.loads((self._commits / names[-1]).read_text())
+        commit = json.loads(self._commit_file(version).read_text())
         tables = {name: _Contents(**contents) for name, contents in commit["tables"].items()}
-        return Snapshot(self, commit["version"], tables, commit["progress"])
+        return Snapshot(self, version, tables, commit["progress"])
 
     def read(self, table: Table, months: Collection[str] | None = None) -> DataFrame:
         """A table's current rows; see :meth:`Snapshot.read`."""
@@ -68,10 +68,12 @@ class Store:
         commits = self.spark.read.schema(schema).json(str(self._commits.ensure_folder()))
         return commits.where("report IS NOT NULL").select("version", "report.*")
 
+    def _commit_file(self, version: int) -> SharedPath:
+        return self._commits / f"{version:010d}.json"
+
     def _record(self, commit: dict[str, Any]) -> None:
-        path = self._commits / f"{commit['version']:010d}.json"
         try:
-            path.create_with_text(json.dumps(commit, default=str))
+            self._commit_file(commit["version"]).create_with_text(json.dumps(commit, default=str))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.root} changed during this job") from error
 

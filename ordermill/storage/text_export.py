@@ -30,7 +30,7 @@ _FORMAT = {
 
 
 def write_text(rows: DataFrame, path: str) -> None:
-    """Write rows with a non-text key to a new folder. Instants are written in UTC, to the second."""
+    """Write rows to a new folder. Instants are written in UTC, to the second."""
     fields = []
     for name, sql_type in rows.dtypes:
         value = F.col(quote_name(name))

@@ -27,24 +27,25 @@ def stream_repeat_alerts(
     store: Store, feed: DataFrame, stored_orders: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Append to ``REPEAT_ALERTS`` with the delivery that causes each alert."""
-    handle = partial(raise_alerts, stored_orders=stored_orders)
-    return stream_into(store, "repeat_alerts", feed, handle, every)
+    copies = valid_orders(check_feed(feed)).select(*_PLACE)
+    handle = partial(_raise_alerts, stored_orders=stored_orders)
+    return stream_into(store, "repeat_alerts", copies, handle, every)
 
 
-def raise_alerts(transaction: Transaction, feed_rows: DataFrame, stored_orders: DataFrame) -> None:
+def _raise_alerts(transaction: Transaction, copies: DataFrame, stored_orders: DataFrame) -> None:
     """Remember a delivery's valid copies, and raise an alert for each that is a repeat.
 
     What is known about an id is not joined to its copies, which one id may have very many of.
     It becomes an opening row that sorts before them, and from which they count on.
     """
-    copies = transaction.append(_SEEN_COPIES, valid_orders(check_feed(feed_rows)).select(*_PLACE))
+    copies = transaction.append(_SEEN_COPIES, copies)
 
     seen = transaction.base.read(_SEEN_COPIES).selectExpr("order_id", "file_id", "1 AS copies")
     known = seen.unionByName(
         stored_orders.selectExpr("order_id", "true AS is_stored"), allowMissingColumns=True
     )
     openings = (
-        narrowed_to(known, copies, "order_id", copies.count())
+        narrowed_to(known, copies, "order_id")
         .unionByName(copies.drop("order_pos"), allowMissingColumns=True)
         .groupBy("order_id")
         .agg(

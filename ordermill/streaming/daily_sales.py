@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from ordermill.functions.line_items import unit_count
 from ordermill.functions.money import sum_amounts
 from ordermill.functions.times import utc_date
-from ordermill.operators.joins import drop_stored
-from ordermill.operators.normalize import kept_orders
+from ordermill.operators.joins import narrowed_to
+from ordermill.operators.normalize import columns_of, unseen_orders
+from ordermill.operators.validation import valid_orders
 from ordermill.schema import AMOUNT, TOTAL
 from ordermill.sources.feed import check_feed
 from ordermill.storage.store import Store, Transaction
@@ -46,21 +47,21 @@ _COUNTED_SALES = Table(
 
 def stream_sales_by_day(store: Store, feed: DataFrame, every: str | None = None) -> StreamingQuery:
     """Update ``DAILY_SALES`` after each delivery of a streaming feed."""
-    return stream_into(store, "daily_sales", feed, add_sales, every)
-
-
-def add_sales(transaction: Transaction, feed_rows: DataFrame) -> None:
-    """Add a delivery's uncounted orders to their UTC days."""
-    counted = transaction.base.read(_COUNTED_SALES)
-    sales = drop_stored(kept_orders(check_feed(feed_rows)), counted, "order_id").select(
-        "order_id",
+    copies = valid_orders(check_feed(feed)).select(
+        *("order_id", "file_key", "order_pos", "user_id", "total_price"),
         utc_date("processed_at").alias("order_date"),
-        "user_id",
-        "total_price",
         F.isnotnull("cancelled_at").alias("is_cancelled"),
         unit_count(F.col("line_items")).alias("units"),
     )
+    return stream_into(store, "daily_sales", copies, _add_sales, every)
+
+
+def _add_sales(transaction: Transaction, copies: DataFrame) -> None:
+    """Add a delivery's uncounted orders to their UTC days."""
+    counted = transaction.base.read(_COUNTED_SALES)
+    sales = columns_of(_COUNTED_SALES, unseen_orders(copies, counted))
     sales = transaction.append(_COUNTED_SALES, sales)
+    counted_buyers = _buyer_days(narrowed_to(counted, sales, "user_id"))
 
     order_figures = sales.selectExpr(
         "order_date",
@@ -71,7 +72,7 @@ def add_sales(transaction: Transaction, feed_rows: DataFrame) -> None:
     )
     new_buyers = (
         _buyer_days(sales)
-        .join(_buyer_days(counted), ["order_date", "user_id"], "left_anti")
+        .join(counted_buyers, ["order_date", "user_id"], "left_anti")
         .selectExpr("order_date", "1 AS buyers")
     )
     days = (

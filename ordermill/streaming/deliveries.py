@@ -17,6 +17,7 @@ from ordermill.session import default_settings, run_together
 from ordermill.sources.feed import FEED_COLUMNS
 from ordermill.sources.files import WATCH_OPTIONS
 from ordermill.storage.files import SharedPath
+from ordermill.storage.scratch import scratch_scope
 from ordermill.storage.store import Store, Transaction
 
 _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -73,7 +74,8 @@ def take_delivery(
         # A stateful stream only saves its state if the rows are consumed.
         rows.write.format("noop").mode("append").save()
         return
-    report = handle(transaction, rows)
+    with scratch_scope():
+        report = handle(transaction, rows)
     transaction.mark_progress(name, delivery)
     transaction.commit(report and {"delivery": delivery, **report})
 

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.operators.dedup import keep_first
-from ordermill.operators.joins import drop_stored
-from ordermill.operators.normalize import kept_orders
+from ordermill.operators.normalize import unseen_orders
 from ordermill.operators.users import summarize_users
+from ordermill.operators.validation import valid_orders
 from ordermill.schema import AMOUNT, PROFILE_FIELDS, ddl
 from ordermill.session import default_settings
 from ordermill.sources.feed import check_feed
@@ -50,18 +50,18 @@ def stream_distinct_orders(
     """The first stream: from a streaming feed to a folder that holds each order once."""
     folder = _distinct_orders_folder(store)
 
-    def pass_on(rows: DataFrame, delivery: int) -> None:
+    def pass_on(copies: DataFrame, delivery: int) -> None:
         target = folder / f"{delivery:010d}"
         if target.exists():
             return
         reader = store.spark.read.schema(ddl(_COUNTED_COLUMNS))
         seen = reader.option("recursiveFileLookup", True).parquet(str(folder))
-        new_orders = drop_stored(kept_orders(check_feed(rows)), seen, "order_id")
         draft = target.draft()
-        new_orders.select(*_COUNTED_COLUMNS).write.parquet(str(draft))
+        unseen_orders(copies, seen).write.parquet(str(draft))
         draft.publish_as(target)
 
-    return start(feed.writeStream.foreachBatch(pass_on), store, "distinct_orders", every)
+    copies = valid_orders(check_feed(feed)).select(*_COUNTED_COLUMNS)
+    return start(copies.writeStream.foreachBatch(pass_on), store, "distinct_orders", every)
 
 
 def stream_user_changes(store: Store, every: str | None = None) -> StreamingQuery:

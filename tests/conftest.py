@@ -46,7 +46,7 @@ def store(spark: SparkSession, tmp_path) -> Store:
 def tiny_limits(monkeypatch: pytest.MonkeyPatch) -> None:
     """Make small inputs take the ways meant for large files, large groups and large catalogues."""
     monkeypatch.setattr(ordered, "MIN_SLICE_ROWS", 16)
-    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(joins, "MIN_NARROWED_BYTES", 0)
     monkeypatch.setattr(cooccurrence, "TILE_SIZE", 2)
     monkeypatch.setattr(cooccurrence, "LARGE_BASKET_SIZE", 5)
     monkeypatch.setattr(files, "LARGE_FILE_BYTES", 3_000)

@@ -181,8 +181,8 @@ def users_of(orders: list[dict], stored: Iterable[dict] = ()) -> list[dict]:
 
 
 def _expect(value: object, kind: str) -> object:
-    is_right = type(value) is _PYTHON_TYPES[kind] and (kind != "bigint" or -(2**63) <= value < 2**63)
-    if value is not None and not is_right:
+    is_too_big = type(value) is int and not -(2**63) <= value < 2**63
+    if is_too_big or type(value) not in (_PYTHON_TYPES[kind], type(None)):
         raise ValueError(value)
     return value
 

@@ -48,9 +48,12 @@ SCHEMAS = {
         **RAW_ORDER_FIELDS,
         **dict(extra="string", line_items="lines"),
     ),
-    "order_files": _schema(file_id="bigint", file_path="string", landed_at="instant", body="string"),
+    "order_files": _schema(
+        file_id="bigint", file_path="string", landed_at="instant", body="string"
+    ),
     "order_archives": _schema(
-        archive_id="bigint", url="string", fetched_at="instant", http_status="int", zip_bytes="binary"
+        **dict(archive_id="bigint", url="string", fetched_at="instant"),
+        **dict(http_status="int", zip_bytes="binary"),
     ),
     "stored_orders": _schema(
         **dict(order_id="bigint", file_id="bigint", order_month="string"),
@@ -110,6 +113,8 @@ ODD_TEXTS = (
     *(None, "", " padded ", 'say "hi", ok', "tab\there", "two\r\nlines\n", "\\N", "back\\slash\\"),
     *("#first", "nul\0", "贈り物 ✨", '],{"orders":[', "\\134t"),
 )
+ODD_KEYS = ("ID", "a.b", "risk score", "extra", "ü'", "")
+ODD_URLS = ("", "HTTPS://WWW.Shop.example:8/x", "http://www.www.a#b", "a.example/x", "app://?q")
 DAILY_NAMES = (
     *("2024-01-31.json", "a/b/2024-02-01.json", "2024-02-29.json"),
     *("_hidden/2024-03-04.json", "früher: 100%/2024-01-28.json"),
@@ -165,7 +170,8 @@ def feed_of(spark: SparkSession, *files: tuple[str, list[dict]], first_file: int
 def write_dataset(folder: Path, **tables: list[dict]) -> str:
     """Write all six tables. Those that are not given are empty."""
     for name, schema in SCHEMAS.items():
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet")
+        table = pa.Table.from_pylist(tables.get(name, []), schema)
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -201,6 +207,7 @@ class _AwkwardShop(random.Random):
         entries = [(self._name(), self._body()) for _ in range(30)]
         entries += [(self.choice(DAILY_NAMES), body) for body in (None, *UNREADABLE_BODIES)]
         entries += [(name, self._body()) for name in OTHER_NAMES]
+        entries.append((DAILY_NAMES[0], document(order(1)).replace('"id"', '"id": 2, "\\u0069d"')))
         self.shuffle(entries)
         return [
             {"file_id": number, "file_path": name, "landed_at": self.START, "body": body}
@@ -269,6 +276,7 @@ class _AwkwardShop(random.Random):
         return rows
 
     def stored_users(self) -> list[dict]:
+        recent = [datetime.fromisoformat(text) for text in GOOD_TIMES[:9]]
         return [
             {
                 "user_id": user_id,
@@ -276,7 +284,7 @@ class _AwkwardShop(random.Random):
                 "total_orders": self.choice((0, 1, 1, 1, 2, 9, -1)),
                 "total_spend": self._amount(),
                 "min_processed_at": self._or_null(self._instant() - timedelta(days=300)),
-                "max_processed_at": self._or_null(datetime.fromisoformat(self.choice(GOOD_TIMES[:9]))),
+                "max_processed_at": self._or_null(self.choice(recent)),
             }
             for user_id in range(0, 160, 2)
         ]
@@ -312,7 +320,7 @@ class _AwkwardShop(random.Random):
         fields = {k: v for k, v in fields.items() if v is not None or self.random() < 0.5}
         values = (None, True, 0, 1.5, 2**70, "12", "", 'q"\\', [1, {"a": None}], {"b": []}, {})
         for holder in (fields, *filter(None, fields.get("line_items") or [])):
-            for key in self.sample(("ID", "a.b", "risk score", "extra", "ü'", ""), self.randrange(3)):
+            for key in self.sample(ODD_KEYS, self.randrange(3)):
                 holder[key] = self.choice(values)
         if self.random() < 0.3:
             fields[self.choice(MONEY_FIELDS)] = self.choice((12, 2.675, -0.005, 1e-7, 1234567.5))
@@ -335,7 +343,6 @@ class _AwkwardShop(random.Random):
 
     def _plain_fields(self) -> dict:
         number = self.randrange(-20, 900)
-        sites = ("", "HTTPS://WWW.Shop.example:8/x", "http://www.www.a#b", "a.example/x", "app://?q")
         return {
             "user_id": self._or_null(self._key(70)),
             "email": self.choice(ODD_TEXTS),
@@ -345,7 +352,7 @@ class _AwkwardShop(random.Random):
             "confirmed": self.choice((True, False, None)),
             "financial_status": self.choice(("paid", "paid", " Paid", "PÄID", "", None)),
             "fulfillment_status": self.choice(("none", None, "\tsent")),
-            "referring_site": self._or_null(self.choice(sites)),
+            "referring_site": self._or_null(self.choice(ODD_URLS)),
         }
 
     def _profile(self) -> dict:
@@ -365,7 +372,8 @@ class _AwkwardShop(random.Random):
         return 6 if self.random() < 1 / 3 else self.randrange(0, limit, step)
 
     def _instant(self) -> datetime:
-        return self.START + timedelta(hours=12 * self.randrange(580), seconds=self.choice((0, 0.25)))
+        hours = 12 * self.randrange(580)
+        return self.START + timedelta(hours=hours, seconds=self.choice((0, 0.25)))
 
     def _amount(self) -> Decimal:
         return Decimal(self.randrange(-4, 40)) / 4

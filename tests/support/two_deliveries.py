@@ -55,7 +55,10 @@ SECOND = [
         ],
     ),
     # Late: it moves the first order time and the totals, but not the profile.
-    ("2017-10-30.json", [_order(8, 20, "2017-10-30T08:00:00-04:00", "4.50", "es", "555-0102", 108)]),
+    (
+        "2017-10-30.json",
+        [_order(8, 20, "2017-10-30T08:00:00-04:00", "4.50", "es", "555-0102", 108)],
+    ),
     ("2017-12-02.json", [_RESENT, _order(11, 50, "yesterday", "1.00", "en", None)]),
 ]
 

@@ -49,5 +49,6 @@ def test_load_into_a_database(ordermill, inbox, tmp_path):
 
 def test_run_a_job_by_name(ordermill, awkward_dir, tmp_path):
     assert "refresh_total_days Recompute" in ordermill("jobs")
-    shown = ordermill("run", "refresh_total_days", "--data", awkward_dir, "--output", tmp_path / "o")
+    output = tmp_path / "users"
+    shown = ordermill("run", "refresh_total_days", "--data", awkward_dir, "--output", output)
     assert shown.startswith("Saved 80 rows")

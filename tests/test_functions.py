@@ -16,10 +16,12 @@ from ordermill.functions import file_names, money, text, times
 from tests.support import by_hand, made_up
 from tests.support.compare import tuples
 
+number_texts = st.from_regex(r" ?[+-]?[0-9]{0,18}\.?[0-9]{0,4}(e-?[0-9])? ?", fullmatch=True)
+
 
 def _apply(spark: SparkSession, function: Callable[[Column], Column], values) -> list:
     rows = spark.createDataFrame(list(enumerate(values)), "place int, value string")
-    return [row[1] for row in tuples(rows.select("place", function(F.col("value")).alias("result")))]
+    return [result for _, result in tuples(rows.withColumn("value", function(F.col("value"))))]
 
 
 def _or_none(parse: Callable, value: str):
@@ -60,7 +62,7 @@ def test_other_names_are_not_daily_files(spark):
 
 
 @settings(max_examples=10, deadline=None, database=None)
-@given(st.lists(st.from_regex(r" ?[+-]?[0-9]{0,18}\.?[0-9]{0,4}(e-?[0-9])? ?", fullmatch=True), min_size=30))
+@given(st.lists(number_texts, min_size=30))
 def test_amounts_agree_with_decimal_arithmetic(spark, values):
     assert _apply(spark, _amount, values) == [_or_none(by_hand.amount, value) for value in values]
 

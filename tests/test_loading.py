@@ -63,8 +63,10 @@ def test_two_deliveries_and_a_replay(store, tmp_path):
 
 
 def test_urls_are_loaded_in_order_and_failures_quarantined(spark, store, tmp_path):
-    first, second = _archive(tmp_path / "b.zip", story.FIRST), _archive(tmp_path / "a.zip", story.SECOND)
-    urls = [(n, Path(path).as_uri()) for n, path in enumerate([first, tmp_path / "gone", second], 9)]
+    first = _archive(tmp_path / "b.zip", story.FIRST)
+    second = _archive(tmp_path / "a.zip", story.SECOND)
+    paths = enumerate([first, tmp_path / "gone", second], start=9)
+    urls = [(archive_id, Path(path).as_uri()) for archive_id, path in paths]
     report = archives.load_urls(store, spark.createDataFrame(urls, "archive_id long, url string"))
     _assert_both_deliveries_loaded(store)
     assert report.files_refused == 1
@@ -111,9 +113,9 @@ def test_analysts_query_the_tables_by_their_known_names(spark, store, tmp_path):
 
 
 def test_undeclared_fields_are_kept_and_can_become_columns(store, tmp_path):
-    wrapped = {**line(1), "gift_wrap": True}
+    wrapped = [{**line(1), "gift_wrap": True}]
     orders = [
-        order(1, line_items=[wrapped], **{"risk score": 0.5, "device": 7, "Note": "x", "vip": True}),
+        order(1, line_items=wrapped, **{"risk score": 0.5, "device": 7, "Note": "x", "vip": True}),
         order(2, **{"risk score": 1, "device": "dev-8", "visits": 3, "vip": None}),
     ]
     archives.load_archives(store, _archive(tmp_path / "a.zip", [("2024-01-05.json", orders)]))
@@ -135,12 +137,15 @@ def test_discovered_columns_hold_the_values_in_extra(spark, shop_dir):
 def test_each_row_goes_to_one_side_of_the_quarantine(spark, store):
     bad = order(None, total_tax="", note="keep me", line_items=[None])
     feed = feed_of(spark, ("2024-01-05.json", [order(1), bad]), ("notes.txt", [order(2)]))
-    assert tuples(steps.quarantine_invalid(store, check_feed(feed)), "order_id") == [(1,)]
+    steps.quarantine_invalid(store, check_feed(feed))
+    assert tuples(store.read(steps.ACCEPTED), "order_id") == [(1,)]
 
     first, second = records(store.read(QUARANTINE).orderBy("file_id"))
     assert [fault["field"] for fault in first["faults"]] == ["id", "line_items.id", "total_tax"]
     assert json.loads(first["record"])["note"] == "keep me"
-    assert second["faults"] == [dict(field="source_file", problem="malformed", raw_value="notes.txt")]
+    assert second["faults"] == [
+        {"field": "source_file", "problem": "malformed", "raw_value": "notes.txt"}
+    ]
 
 
 def test_appending_the_same_delivery_again_adds_nothing(spark, store):
@@ -158,7 +163,8 @@ def test_a_refused_archive_is_recorded_with_its_reason(spark, store, tmp_path):
     assert tuples(store.read(ORDERS), "order_id", "order_month") == [(1, "2024_02")]
 
     refused, loaded = records(store.read(archives.ARCHIVE_OUTCOMES).orderBy("origin"))
-    assert (refused["outcome"], loaded["outcome"], loaded["reason"]) == ("bad_order", "loaded", None)
+    assert (loaded["outcome"], loaded["reason"]) == ("loaded", None)
+    assert refused["outcome"] == "bad_order"
     assert json.loads(refused["reason"]) == {
         "source_file": "2024-01-05.json",
         "order_pos": 1,

@@ -58,9 +58,10 @@ def test_a_monthly_view_reads_only_its_month(spark, store, shop_dir, plan_of):
 
 
 def test_a_delivery_is_broadcast_only_while_it_is_small(spark, plan_of):
-    keys = spark.range(10**12)
-    assert "Broadcast" in plan_of(narrowed_to(keys, keys, "id", MAX_BROADCAST_KEYS))
-    assert "Broadcast" not in plan_of(narrowed_to(keys, keys, "id", MAX_BROADCAST_KEYS + 1))
+    stored = spark.range(10**12)
+    small, large = (spark.range(MAX_BROADCAST_KEYS + more) for more in (0, 1))
+    assert "Broadcast" in plan_of(narrowed_to(stored, small, "id"))
+    assert "Broadcast" not in plan_of(narrowed_to(stored, large, "id"))
 
 
 @pytest.mark.parametrize(

@@ -7,7 +7,10 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from ordermill.session import run_together
 from ordermill.sources.dataset import Dataset
+from ordermill.storage.files import SharedPath
+from ordermill.storage.scratch import materialize, scratch_folder, scratch_scope
 from ordermill.storage.store import ConcurrentWriteError
 from ordermill.storage.tables import Table
 from tests.support.compare import tuples
@@ -83,6 +86,15 @@ def test_linked_data_is_read_and_never_changed(spark, store, tmp_path):
     assert {path: path.read_bytes() for path in outside.iterdir()} == files
 
 
+def test_only_the_scratch_tables_of_a_scope_end_with_it(spark):
+    lasting = materialize(spark.range(3))
+    with scratch_scope():
+        (passing,) = run_together(spark, lambda: scratch_folder(spark, "passing"))
+        assert SharedPath(spark, passing).exists()
+    assert not SharedPath(spark, passing).exists()
+    assert lasting.count() == 3
+
+
 def test_a_damaged_table_raises_instead_of_reading_as_empty(spark, store, tmp_path):
     _commit(store, "append", NAMES, spark.sql("SELECT 1 AS id"))
     for path in [*Path(tmp_path).rglob("part-*.parquet"), tmp_path / "user_staging.parquet"]:

@@ -64,7 +64,8 @@ def test_user_state(store, with_a_crash):
 
 def test_daily_sales(store, with_a_crash):
     with_a_crash(lambda feed: daily_sales.stream_sales_by_day(store, feed))
-    totals = store.read(daily_sales.DAILY_SALES).agg(*map(F.sum, ("order_count", "revenue", "buyers")))
+    days = store.read(daily_sales.DAILY_SALES)
+    totals = days.agg(F.sum("order_count"), F.sum("revenue"), F.sum("buyers"))
     assert tuple(totals.first()) == (10, Decimal("100.10"), 7)
 
 
@@ -91,8 +92,8 @@ def test_intake_takes_old_and_empty_files_once(store, tmp_path):
         loads.stream_file_intake(store, str(inbox))
 
     assert store.snapshot().version == 2
-    log = tuples(store.read(loads.INTAKE_LOG), "order_month", "status", "order_count", "valid_count")
-    assert log == [
+    log = store.read(loads.INTAKE_LOG)
+    assert tuples(log, "order_month", "status", "order_count", "valid_count") == [
         ("2001_01", "orders", 1, 1),
         ("2024_01", "orders", 2, 1),
         ("2024_01", "unreadable", 0, 0),
