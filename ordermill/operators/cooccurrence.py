@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.storage.scratch import materialize
+
 TILE_SIZE = 32
 # A larger basket, such as a shop counter's, is not expanded into pairs of its own.
 LARGE_BASKET_SIZE = 256
@@ -73,19 +75,21 @@ def _add_large_baskets(pairs: DataFrame, large: DataFrame) -> DataFrame:
     """
     members = large.select("basket_id", F.explode("variants").alias("variant_id"))
     holders = members.groupBy("variant_id").agg(F.count("*").alias("holders"))
-    members = members.join(holders, "variant_id")
+    members = materialize(members.join(holders, "variant_id"))
     in_overlap = _count_pairs(baskets_of(members.where("holders > 1"), "basket_id"))
 
-    def found_beside(lone: str, other: str, other_members: DataFrame) -> DataFrame:
-        only_basket = members.where("holders = 1").selectExpr(f"variant_id AS {lone}", "basket_id")
-        present = other_members.selectExpr(f"variant_id AS {other}", "basket_id")
-        found = pairs.join(only_basket, lone).join(present, [other, "basket_id"], "left_semi")
-        return found.selectExpr("variant_a", "variant_b", "1 AS baskets")
-
+    # Outside the overlap a variant is in one large basket, which may hold its partner as well.
+    lone = members.where("holders = 1").select("variant_id", "basket_id")
+    completed = (
+        pairs.join(lone.toDF("variant_a", "basket_a"), "variant_a", "left")
+        .join(lone.toDF("variant_b", "basket_b"), "variant_b", "left")
+        .withColumn("basket_id", F.coalesce("basket_a", "basket_b"))
+        .withColumn("variant_id", F.nvl2("basket_a", "variant_b", "variant_a"))
+        .join(members, ["basket_id", "variant_id"], "left")
+        .selectExpr("variant_a", "variant_b", "baskets + nvl2(holders, 1, 0) AS baskets")
+    )
     return (
-        pairs.unionByName(in_overlap)
-        .unionByName(found_beside("variant_a", "variant_b", members))
-        .unionByName(found_beside("variant_b", "variant_a", members.where("holders > 1")))
+        completed.unionByName(in_overlap)
         .groupBy("variant_a", "variant_b")
         .agg(F.sum("baskets").alias("baskets"))
     )

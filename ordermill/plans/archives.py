@@ -16,6 +16,7 @@ from ordermill.loading.archives import (
     load_whole_archives,
     trial_load,
 )
+from ordermill.operators.validation import quarantined
 from ordermill.plans.workspace import empty_store, landed_archives, store_copy
 from ordermill.sources.archives import archive_documents
 from ordermill.sources.dataset import Dataset
@@ -81,6 +82,18 @@ def archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.member_listing(archive_documents(archives))
 
 
+def archive_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List everything a load would refuse, from failed downloads to single fields, without loading.
+
+    The fault of a whole file has no ``order_pos``, and that of an archive no ``member_pos`` either.
+    """
+    refused = quarantined(check_archives(_downloaded(Dataset(spark, data_dir))))
+    return refused.selectExpr(
+        *("file_id AS archive_id", "member_pos", "source_file AS member_name"),
+        *("order_pos", "order_id", "inline(faults)"),
+    )
+
+
 def archive_month_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how many consecutive files of each archive go to each monthly table."""
     return deliveries.month_runs(archive_documents(_downloaded(Dataset(spark, data_dir))))
