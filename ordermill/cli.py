@@ -9,6 +9,7 @@ import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.analytics.audits import control_totals
@@ -28,7 +29,7 @@ from ordermill.sources.files import in_folder
 from ordermill.storage import views
 from ordermill.storage.database import Database
 from ordermill.storage.scratch import cached, scratch_folder
-from ordermill.storage.store import Store
+from ordermill.storage.store import ConcurrentWriteError, Store
 from ordermill.streaming.loads import stream_archives
 
 # The database login is taken from the environment, to keep it out of process listings.
@@ -41,7 +42,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("ordermill.plans").setLevel(logging.INFO)
-    options.command(options)
+    try:
+        options.command(options)
+    except (AnalysisException, ConcurrentWriteError) as error:
+        raise SystemExit(str(error).strip().splitlines()[0]) from error
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -1,4 +1,4 @@
-"""Parse, compare and format times without reference to the session's time zone."""
+"""Parse, compare and format times in ways that the session's time zone doesn't affect."""
 
 from __future__ import annotations
 

@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_KEYS = 1_000_000
-# Fewer stored keys than this are shuffled faster than a broadcast is built.
-MIN_NARROWED_BYTES = 64 << 20
+# Up to this size, stored keys are joined faster than they could be thinned out.
+SMALL_KEY_BYTES = 16 << 20
 
 
 def drop_stored(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The rows whose key is not in ``stored``, of which only that column is read."""
-    return rows.join(stored.select(key).distinct(), key, "left_anti")
+    keys = stored.select(key)
+    # In a large table, one key may be stored often enough to overload a task of the join.
+    return rows.join(keys if _is_small(keys) else keys.distinct(), key, "left_anti")
 
 
 def narrowed_to(stored: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
@@ -23,8 +25,7 @@ def narrowed_to(stored: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
     The delivery's keys are counted, and broadcast if they are few. The table is then filtered where
     it is scanned and only the matches are shuffled. In all other cases it is returned as it is.
     """
-    statistics = stored.select(key)._jdf.queryExecution().optimizedPlan().stats()
-    if statistics.sizeInBytes() < MIN_NARROWED_BYTES or delivered.count() > MAX_BROADCAST_KEYS:
+    if _is_small(stored.select(key)) or delivered.count() > MAX_BROADCAST_KEYS:
         return stored
     return stored.join(F.broadcast(delivered.select(key)), key, "left_semi")
 
@@ -42,3 +43,8 @@ def salted_join(
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
     copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def _is_small(keys: DataFrame) -> bool:
+    """Judged by the optimizer's estimate from the file sizes, without reading anything."""
+    return keys._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < SMALL_KEY_BYTES

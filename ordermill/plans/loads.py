@@ -21,9 +21,9 @@ from ordermill.storage.text_export import read_text, write_text
 def load_batches_in_turn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the recurring load once per batch on top of the stored tables; return the reports."""
     data = Dataset(spark, data_dir)
-    store, feed = store_copy(data), data.feed()
-    for batch_no in batch_numbers(feed):
-        load_orders(store, check_feed(feed.where(F.col("batch_no") == batch_no)), batch_no)
+    store, checked = store_copy(data), check_feed(data.spread_feed())
+    for batch_no in batch_numbers(data.feed()):
+        load_orders(store, checked.where(F.col("batch_no") == batch_no), delivery=batch_no)
     return load_history(store).selectExpr(
         *("CAST(delivery AS int) AS batch_no", "rows_read", "rows_invalid"),
         *("orders_added", "lines_added", "users_inserted", "users_updated", "spend_after"),
@@ -32,7 +32,7 @@ def load_batches_in_turn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the whole feed twice; return the control totals after each run, which are equal."""
-    store, feed = empty_store(spark), Dataset(spark, data_dir).feed()
+    store, feed = empty_store(spark), Dataset(spark, data_dir).spread_feed()
 
     def run(run_no: int) -> DataFrame:
         load_orders(store, check_feed(feed), delivery=run_no)
@@ -48,7 +48,7 @@ def load_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns each user's running totals beside what the order and line tables hold for them.
     """
     store = empty_store(spark)
-    earlier, last = split_off_last_batch(Dataset(spark, data_dir).feed())
+    earlier, last = split_off_last_batch(Dataset(spark, data_dir).spread_feed())
     load_orders(store, check_feed(earlier))
     with OrderLoad.prepare(store.begin(), check_feed(last)) as abandoned:
         abandoned.write_orders()
@@ -62,7 +62,7 @@ def load_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the feed's invalid rows in quarantine and pass on the rest; return every fault found."""
-    checked = check_feed(Dataset(spark, data_dir).feed())
+    checked = check_feed(Dataset(spark, data_dir).spread_feed())
     sorted_out = steps.quarantine_invalid(empty_store(spark), checked)
     return deliveries.fault_list(sorted_out.read(QUARANTINE))
 

@@ -25,7 +25,7 @@ def mostly_null_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_times_local_and_utc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every time in the feed in UTC, beside the buyer's local time and offset."""
-    return profiling.local_and_utc_times(Dataset(spark, data_dir).feed())
+    return profiling.local_and_utc_times(Dataset(spark, data_dir).spread_feed())
 
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days late orders reach a file, and how many of them are resent."""
-    return deliveries.lateness(Dataset(spark, data_dir).feed())
+    return deliveries.lateness(Dataset(spark, data_dir).spread_feed())
 
 
 def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:

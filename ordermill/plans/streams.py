@@ -40,7 +40,7 @@ def stream_daily_load(spark: SparkSession, data_dir: str, deliveries: int = 3) -
     """Update all stored tables on every delivery of the feed; return the user table."""
     data = Dataset(spark, data_dir)
     store, inbox = store_copy(data), work_folder(spark, "inbox")
-    for _ in replay_feed(data.feed(), inbox, deliveries):
+    for _ in replay_feed(data.spread_feed(), inbox, deliveries):
         loads.stream_feed_load(store, watch_feed(spark, inbox))
     return store.read(USERS).select(*USERS.columns)
 
@@ -48,7 +48,7 @@ def stream_daily_load(spark: SparkSession, data_dir: str, deliveries: int = 3) -
 def stream_user_stats(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
     """Carry per-user statistics as live state over the feed; return each user's latest row."""
     store, inbox = empty_store(spark), work_folder(spark, "inbox")
-    for _ in replay_feed(Dataset(spark, data_dir).feed(), inbox, deliveries):
+    for _ in replay_feed(Dataset(spark, data_dir).spread_feed(), inbox, deliveries):
         user_stats.stream_distinct_orders(store, watch_feed(spark, inbox))
         user_stats.stream_user_changes(store)
     return user_stats.current_users(store)
@@ -57,7 +57,7 @@ def stream_user_stats(spark: SparkSession, data_dir: str, deliveries: int = 3) -
 def stream_daily_sales(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
     """Keep daily sales live from the feed, late orders included; return the daily table."""
     store, inbox = empty_store(spark), work_folder(spark, "inbox")
-    for _ in replay_feed(Dataset(spark, data_dir).feed(), inbox, deliveries):
+    for _ in replay_feed(Dataset(spark, data_dir).spread_feed(), inbox, deliveries):
         daily_sales.stream_sales_by_day(store, watch_feed(spark, inbox))
     return store.read(daily_sales.DAILY_SALES)
 
@@ -66,7 +66,7 @@ def stream_repeated_orders(spark: SparkSession, data_dir: str, deliveries: int =
     """Raise an alert for each order of the feed that is stored or was seen; return the alerts."""
     data = Dataset(spark, data_dir)
     store, inbox = empty_store(spark), work_folder(spark, "inbox")
-    for _ in replay_feed(data.feed(), inbox, deliveries):
+    for _ in replay_feed(data.spread_feed(), inbox, deliveries):
         feed = watch_feed(spark, inbox)
         alerts.stream_repeat_alerts(store, feed, data.stored(ORDERS))
     return store.read(alerts.REPEAT_ALERTS)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.operators.dedup import first_stored
@@ -11,6 +12,7 @@ from ordermill.operators.normalize import kept_orders
 from ordermill.operators.validation import valid_orders
 from ordermill.schema import ddl
 from ordermill.sources.feed import FEED_COLUMNS, check_feed
+from ordermill.sources.task_io import TaskFiles
 from ordermill.storage.files import SharedPath
 from ordermill.storage.tables import LINE_ITEMS, ORDERS, USERS, Table
 
@@ -21,6 +23,8 @@ _DELIVERY_SCHEMAS = {
         "archive_id bigint, url string, fetched_at timestamp, http_status int, zip_bytes binary"
     ),
 }
+MIN_ROWS_TO_SPREAD = 50_000
+
 STORED_NAMES = {ORDERS: "stored_orders", LINE_ITEMS: "stored_line_items", USERS: "stored_users"}
 
 
@@ -39,6 +43,22 @@ class Dataset:
         """Unpacked orders with raw values, one row per delivered copy."""
         return self._delivery("order_feed")
 
+    def spread_feed(self) -> DataFrame:
+        """The feed for jobs that do much work on each row.
+
+        A Parquet row group is read by a single task. If the feed is one file with too few of them
+        to occupy the cores, its rows are shared out first. A large feed is never shuffled for this.
+        """
+        feed, path = self.feed(), SharedPath(self.spark, self.path("order_feed"))
+        if not path.is_file():
+            return feed
+        with TaskFiles().open(str(path)) as file:
+            footer = pq.read_metadata(file)
+        cores = self.spark.sparkContext.defaultParallelism
+        if 2 * footer.num_row_groups > cores or footer.num_rows < MIN_ROWS_TO_SPREAD:
+            return feed
+        return feed.repartition(cores, "file_id", "order_pos")
+
     def files(self) -> DataFrame:
         """Loose files that were dropped into a folder, one row each."""
         return self._delivery("order_files")
@@ -49,11 +69,11 @@ class Dataset:
 
     def valid_feed_orders(self) -> DataFrame:
         """Every valid copy in the feed, typed."""
-        return valid_orders(check_feed(self.feed()))
+        return valid_orders(check_feed(self.spread_feed()))
 
     def kept_feed_orders(self) -> DataFrame:
         """The copy of each of the feed's orders that a load keeps."""
-        return kept_orders(check_feed(self.feed()))
+        return kept_orders(check_feed(self.spread_feed()))
 
     def stored(self, table: Table) -> DataFrame:
         """The order, line or user table as earlier loads left it, repeats included."""

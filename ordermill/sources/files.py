@@ -7,6 +7,7 @@ number arrive in the order of their paths.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -42,7 +43,7 @@ class DeliveredFiles:
 def in_folder(spark: SparkSession, location: str) -> DeliveredFiles:
     """All files below a folder, or a single file. Hidden files are passed over."""
     reader = spark.read.format("binaryFile").schema(_SCAN_SCHEMA)
-    scanned = _file_rows(reader.option("recursiveFileLookup", True).load(str(location)))
+    scanned = _file_rows(reader.option("recursiveFileLookup", True).load(_literal(location)))
     files, empty = sort_by_size(scanned, location)
     return with_more(files, empty)
 
@@ -50,7 +51,7 @@ def in_folder(spark: SparkSession, location: str) -> DeliveredFiles:
 def watch_folder(spark: SparkSession, location: str) -> DataFrame:
     """A stream of the files that appear below a folder. Pass its batches to ``sort_by_size``."""
     reader = spark.readStream.format("binaryFile").schema(_SCAN_SCHEMA)
-    return _file_rows(reader.options(**WATCH_OPTIONS).load(str(location)))
+    return _file_rows(reader.options(**WATCH_OPTIONS).load(_literal(location)))
 
 
 def sort_by_size(scanned: DataFrame, location: str) -> tuple[DeliveredFiles, DataFrame | None]:
@@ -135,6 +136,11 @@ def numbered_name(file_id: int, name: str) -> str:
     return f"{file_id}~{name}"
 
 
+def _literal(location: str) -> str:
+    """Keep Spark from taking brackets and the like in a name for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(location))
+
+
 def _file_rows(scanned: DataFrame) -> DataFrame:
     """The filter on length reaches the scan, so the content of a large file is never loaded."""
     is_large = F.col("length") > LARGE_FILE_BYTES

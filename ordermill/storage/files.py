@@ -26,6 +26,10 @@ class SharedPath:
         """Whether a file or folder is there."""
         return self._system.exists(self._path)
 
+    def is_file(self) -> bool:
+        """Whether a single file is there."""
+        return self._system.isFile(self._path)
+
     def ensure_folder(self) -> SharedPath:
         """Make this folder unless it is there."""
         self._system.mkdirs(self._path)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
+from functools import reduce
 from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
@@ -95,21 +96,22 @@ class Snapshot:
         """
         spark = self.store.spark
         contents = self.contents(table)
-        nulls = [f"CAST(NULL AS {kind}) AS {quote_name(n)}" for n, kind in contents.columns.items()]
-        rows = spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
-
+        schema, parts = ddl(contents.columns), []
         folders = [f for f in contents.folders if months is None or _month_of(f) in months]
         if folders:
             base = f"{self.store.root}/{table.name}"
-            reader = spark.read.schema(f"{ddl(contents.columns)}, write string")
-            own = reader.option("basePath", base).parquet(*(f"{base}/{f}" for f in folders))
-            own = own.fillna({_MONTH: ""}) if table.by_month else own
-            rows = rows.unionByName(own.drop("write"))
+            reader = spark.read.schema(f"{schema}, write string").option("basePath", base)
+            own = reader.parquet(*(f"{base}/{folder}" for folder in folders))
+            # Spark reads the partition of an empty text back as null.
+            month = {_MONTH: f"coalesce({_MONTH}, '') AS {_MONTH}"} if table.by_month else {}
+            parts.append(own.selectExpr(*(month.get(n, quote_name(n)) for n in contents.columns)))
         for path in contents.linked:
-            linked = spark.read.schema(ddl(contents.columns)).parquet(path)
-            linked = linked if months is None else linked.where(linked[_MONTH].isin(*months))
-            rows = rows.unionByName(linked)
-        return rows
+            linked = spark.read.schema(schema).parquet(path)
+            parts.append(linked if months is None else linked.where(linked[_MONTH].isin(*months)))
+        if parts:
+            return reduce(DataFrame.unionByName, parts)
+        nulls = [f"CAST(NULL AS {kind}) AS {quote_name(n)}" for n, kind in contents.columns.items()]
+        return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
     def months(self, table: Table) -> list[str]:
         """The months in which a monthly table has rows. Only linked data is scanned for this."""

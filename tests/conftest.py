@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from ordermill.models import recommendations
 from ordermill.operators import cooccurrence, joins, ordered
 from ordermill.session import build_session
-from ordermill.sources import archives, files, splitting
+from ordermill.sources import archives, dataset, files, splitting
 from ordermill.storage import database
 from ordermill.storage.store import Store
 from tests.support.made_up import write_awkward_dataset
@@ -46,9 +46,10 @@ def store(spark: SparkSession, tmp_path) -> Store:
 def tiny_limits(monkeypatch: pytest.MonkeyPatch) -> None:
     """Make small inputs take the ways meant for large files, large groups and large catalogues."""
     monkeypatch.setattr(ordered, "MIN_SLICE_ROWS", 16)
-    monkeypatch.setattr(joins, "MIN_NARROWED_BYTES", 0)
+    monkeypatch.setattr(joins, "SMALL_KEY_BYTES", 0)
     monkeypatch.setattr(cooccurrence, "TILE_SIZE", 2)
     monkeypatch.setattr(cooccurrence, "LARGE_BASKET_SIZE", 5)
+    monkeypatch.setattr(dataset, "MIN_ROWS_TO_SPREAD", 0)
     monkeypatch.setattr(files, "LARGE_FILE_BYTES", 3_000)
     monkeypatch.setattr(archives, "SHARE_BYTES", 1_500)
     monkeypatch.setattr(splitting, "PIECE_BYTES", 2_000)

@@ -28,19 +28,26 @@ def ordermill(spark, capsys):
 def inbox(tmp_path):
     folder = tmp_path / "inbox"
     folder.mkdir()
-    for name, files in {"1.zip": story.FIRST, "2.zip": story.SECOND}.items():
+    for name, files in {"export [1].zip": story.FIRST, "export [2].zip": story.SECOND}.items():
         (folder / name).write_bytes(zipped((day, document(*orders)) for day, orders in files))
     return folder
 
 
 def test_load_watch_and_query(ordermill, inbox, tmp_path):
     store = ("--store", tmp_path / "store")
-    assert "orders_added 6" in ordermill("load", inbox / "1.zip", *store)
+    assert "orders_added 6" in ordermill("load", inbox / "export [1].zip", *store)
     ordermill("watch", inbox, *store)
     assert "| 100.10|" in ordermill("sql", "SELECT sum(total_spend) FROM user_stats", *store)
     assert "orders__2017_12| 3| 3| 44.00|" in ordermill("status", *store)
 
 
+def test_mistakes_end_with_a_short_message(ordermill, tmp_path):
+    with pytest.raises(SystemExit, match="PATH_NOT_FOUND"):
+        ordermill("load", tmp_path / "nowhere", "--store", tmp_path)
+    with pytest.raises(SystemExit, match="TABLE_OR_VIEW_NOT_FOUND"):
+        ordermill("sql", "SELECT * FROM orders__1999_01", "--store", tmp_path)
+
+
 def test_load_into_a_database(ordermill, inbox, tmp_path):
     url = f"jdbc:derby:memory:{tmp_path.name};create=true"
     shown = ordermill("load", inbox, "--jdbc-url", url)
