@@ -7,11 +7,12 @@ and lets fields outside the declared schema be kept.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ordermill.functions.evaluation import using
 from ordermill.schema import LINE_FIELDS, MONEY_FIELDS, RAW_ORDER_FIELDS, TIME_FIELDS
 
 _ENVELOPE_SCHEMA = "documents array<struct<orders: array<variant>>>, broken string"
@@ -36,7 +37,7 @@ def parse_orders(content: Column) -> Column:
         whole = parsed["broken"].isNull() & (F.size(parsed["documents"]) == 2)
         return F.when(whole, parsed["documents"][0]["orders"])
 
-    return _using(F.from_json(envelope, _ENVELOPE_SCHEMA, _JSON_OPTIONS), orders_of)
+    return using(F.from_json(envelope, _ENVELOPE_SCHEMA, _JSON_OPTIONS), orders_of)
 
 
 def json_type(value: Column) -> Column:
@@ -70,7 +71,7 @@ def raw_columns(order_fields: Column, lines: Column) -> list[Column]:
     def columns(fields: Column, types: dict[str, str], declared: Iterable[str]) -> list[Column]:
         typed = [F.try_variant_get(fields[name], "$", types[name]).alias(name) for name in types]
         others = F.map_filter(fields, lambda key, _: ~key.isin(*declared))
-        extra = _using(others, lambda found: F.when(F.size(found) > 0, F.to_json(found)))
+        extra = using(others, lambda found: F.when(F.size(found) > 0, F.to_json(found)))
         return [*typed, extra.alias("extra")]
 
     line_items = F.transform(lines, lambda line: F.struct(*columns(line, LINE_FIELDS, LINE_FIELDS)))
@@ -103,8 +104,3 @@ def mistyped_fields(order_fields: Column, lines: Column) -> Column:
 
 def _is_other_type(value: Column, *allowed: str) -> Column:
     return ~F.schema_of_variant(value).isin(*allowed, "VOID")
-
-
-def _using(costly: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate an expression once, however often ``body`` refers to it."""
-    return F.transform(F.array(costly), body)[0]

@@ -20,14 +20,24 @@ def drop_stored(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
 
 
 def narrowed_to(stored: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
-    """Thin out a large stored table before it is joined with a small delivery.
+    """At least those stored rows that a delivery touches; see :func:`set_aside_untouched`."""
+    return set_aside_untouched(stored, delivered, key)[0]
 
-    The delivery's keys are counted, and broadcast if they are few. The table is then filtered where
-    it is scanned and only the matches are shuffled. In all other cases it is returned as it is.
+
+def set_aside_untouched(
+    stored: DataFrame, delivered: DataFrame, key: str
+) -> tuple[DataFrame, DataFrame]:
+    """Split a stored table into (rows to join with a delivery, rows known not to match it).
+
+    If the table is large, the delivery's keys are counted, and broadcast if they are few. The table
+    is then split where it is scanned, and only the matches are shuffled afterwards. Otherwise
+    nothing is set aside.
     """
     if _is_small(stored.select(key)) or delivered.count() > MAX_BROADCAST_KEYS:
-        return stored
-    return stored.join(F.broadcast(delivered.select(key)), key, "left_semi")
+        return stored, stored.limit(0)
+    keys = F.broadcast(delivered.select(F.col(key).alias("_delivered")))
+    matches = F.col(key).eqNullSafe(F.col("_delivered"))
+    return stored.join(keys, matches, "left_semi"), stored.join(keys, matches, "left_anti")
 
 
 def salted_join(

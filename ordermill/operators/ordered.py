@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ordermill.functions.evaluation import computed_here
 from ordermill.storage.scratch import materialize
 
 MIN_SLICE_ROWS = 50_000
@@ -163,9 +164,8 @@ def _with_slice(rows: DataFrame, cuts: DataFrame, slices: int) -> DataFrame:
         further = f"_slice + {2**bit}"
         step = f"IF(try_element_at(_cuts, {further}) <= _place, {further}, _slice)"
         rows = rows.withColumn("_slice", F.expr(step))
-    # The explode keeps filters on the slice from being pushed through the steps above, each of
-    # which would triple their size.
-    return rows.drop("_cuts").withColumn("_slice", F.explode(F.array("_slice")))
+    # Each step above would triple the size of a filter that is pushed through it.
+    return rows.drop("_cuts").withColumn("_slice", computed_here("_slice"))
 
 
 def _neighbour(value: Column | str, edge_row: Callable, shift: Callable) -> Measure:

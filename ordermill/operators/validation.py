@@ -26,6 +26,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.evaluation import computed_here
 from ordermill.functions.file_names import base_name, is_daily_file
 from ordermill.functions.money import is_amount, to_amount
 from ordermill.functions.times import is_time, month_label, to_instant
@@ -43,7 +44,6 @@ class FileStatus:
     BAD_ARCHIVE = "bad_archive"
     FETCH_FAILED = "fetch_failed"
 
-    READABLE = (ORDERS, EMPTY)
     REFUSED = (UNREADABLE, BAD_ARCHIVE, FETCH_FAILED)
 
 
@@ -76,6 +76,7 @@ class _Rule(NamedTuple):
     is_broken: Column
 
 
+# These expressions take thousands of calls into the JVM to build, so they are built only once.
 @cache
 def _rules() -> list[_Rule]:
     def malformed(name: str, is_well_formed: Callable[[Column], Column]) -> _Rule:
@@ -96,13 +97,8 @@ def _rules() -> list[_Rule]:
 
 @cache
 def _verdict() -> Column:
-    """The column ``is_valid``.
-
-    Exploding a one-element array keeps the rows as they are, but stops the optimizer from pushing
-    a filter on the verdict further down, which would extract every JSON field several times.
-    """
     any_broken = reduce(operator.or_, (rule.is_broken for rule in _rules()))
-    return F.explode(F.array(~any_broken & (F.size("mistyped") == 0))).alias("is_valid")
+    return computed_here(~any_broken & (F.size("mistyped") == 0)).alias("is_valid")
 
 
 @cache

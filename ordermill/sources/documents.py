@@ -13,6 +13,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.evaluation import computed_here
 from ordermill.functions.file_names import file_date, file_month, is_daily_file, month_of_name
 from ordermill.functions.json_orders import (
     line_fields,
@@ -66,8 +67,7 @@ def parse_whole_files(pieces: DataFrame) -> DataFrame:
         .when(F.size("orders") == 0, FileStatus.EMPTY)
         .otherwise(FileStatus.ORDERS)
     )
-    # The explode keeps later filters from being pushed down as further copies of the parse.
-    return pieces.select("*", F.explode(F.array(orders)).alias("orders")).select(
+    return pieces.select("*", computed_here(orders).alias("orders")).select(
         *("file_id", "origin", "member_pos", "source_file", "size_bytes"),
         F.struct(delivery_key().alias("delivery"), "member_pos").alias("file_key"),
         F.coalesce("file_status", status).alias("file_status"),

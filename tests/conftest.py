@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
 
 import pytest
 from pyspark.sql import SparkSession
@@ -16,6 +17,21 @@ from ordermill.storage import database
 from ordermill.storage.store import Store
 from tests.support.made_up import write_awkward_dataset
 
+# Thousands of tiny Spark jobs never repay the JVM's optimising compiler.
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+_TINY_LIMITS = (
+    (ordered, "MIN_SLICE_ROWS", 16),
+    (joins, "SMALL_KEY_BYTES", 0),
+    (cooccurrence, "TILE_SIZE", 2),
+    (cooccurrence, "LARGE_BASKET_SIZE", 5),
+    (dataset, "MIN_ROWS_TO_SPREAD", 0),
+    (files, "LARGE_FILE_BYTES", 3_000),
+    (archives, "SHARE_BYTES", 1_500),
+    (splitting, "PIECE_BYTES", 2_000),
+    (recommendations, "MAX_BROADCAST_VARIANTS", 0),
+    (database, "ROWS_PER_CONNECTION", 15),
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -27,7 +43,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.ui.enabled": "false",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-Duser.timezone=Europe/Berlin",
+            "spark.driver.extraJavaOptions": f"-Duser.timezone=Europe/Berlin {_QUICK_START}",
         },
     )
     if session.conf.get("spark.checkpoint.dir", None) is None:
@@ -42,19 +58,19 @@ def store(spark: SparkSession, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
 
 
+@contextmanager
+def _with_tiny_limits() -> Iterator[None]:
+    with pytest.MonkeyPatch.context() as patch:
+        for module, name, value in _TINY_LIMITS:
+            patch.setattr(module, name, value)
+        yield
+
+
 @pytest.fixture
-def tiny_limits(monkeypatch: pytest.MonkeyPatch) -> None:
+def tiny_limits() -> Iterator[None]:
     """Make small inputs take the ways meant for large files, large groups and large catalogues."""
-    monkeypatch.setattr(ordered, "MIN_SLICE_ROWS", 16)
-    monkeypatch.setattr(joins, "SMALL_KEY_BYTES", 0)
-    monkeypatch.setattr(cooccurrence, "TILE_SIZE", 2)
-    monkeypatch.setattr(cooccurrence, "LARGE_BASKET_SIZE", 5)
-    monkeypatch.setattr(dataset, "MIN_ROWS_TO_SPREAD", 0)
-    monkeypatch.setattr(files, "LARGE_FILE_BYTES", 3_000)
-    monkeypatch.setattr(archives, "SHARE_BYTES", 1_500)
-    monkeypatch.setattr(splitting, "PIECE_BYTES", 2_000)
-    monkeypatch.setattr(recommendations, "MAX_BROADCAST_VARIANTS", 0)
-    monkeypatch.setattr(database, "ROWS_PER_CONNECTION", 15)
+    with _with_tiny_limits():
+        yield
 
 
 @pytest.fixture(scope="session")
@@ -67,9 +83,8 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_awkward_dataset(tmp_path_factory.mktemp("awkward"))
 
 
-@pytest.fixture(params=["shop", "awkward"])
-def data_dir(request: pytest.FixtureRequest) -> str:
+@pytest.fixture(params=["shop", "awkward"], scope="class")
+def data_dir(request: pytest.FixtureRequest) -> Iterator[str]:
     """A realistic dataset with the usual limits, then a small and nasty one with tiny limits."""
-    if request.param == "awkward":
-        request.getfixturevalue("tiny_limits")
-    return request.getfixturevalue(f"{request.param}_dir")
+    with _with_tiny_limits() if request.param == "awkward" else nullcontext():
+        yield request.getfixturevalue(f"{request.param}_dir")
