@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager, nullcontext
+from functools import cache
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
@@ -15,10 +17,9 @@ from ordermill.session import build_session
 from ordermill.sources import archives, dataset, files, splitting
 from ordermill.storage import database
 from ordermill.storage.store import Store
+from tests.support.jobs import run_jobs
 from tests.support.made_up import write_awkward_dataset
 
-# Thousands of tiny Spark jobs never repay the JVM's optimising compiler.
-_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
 _TINY_LIMITS = (
     (ordered, "MIN_SLICE_ROWS", 16),
     (joins, "SMALL_KEY_BYTES", 0),
@@ -43,7 +44,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.ui.enabled": "false",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Duser.timezone=Europe/Berlin {_QUICK_START}",
+            "spark.driver.extraJavaOptions": "-Duser.timezone=Europe/Berlin -XX:+UseParallelGC",
         },
     )
     if session.conf.get("spark.checkpoint.dir", None) is None:
@@ -83,8 +84,27 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_awkward_dataset(tmp_path_factory.mktemp("awkward"))
 
 
-@pytest.fixture(params=["shop", "awkward"], scope="class")
-def data_dir(request: pytest.FixtureRequest) -> Iterator[str]:
-    """A realistic dataset with the usual limits, then a small and nasty one with tiny limits."""
-    with _with_tiny_limits() if request.param == "awkward" else nullcontext():
-        yield request.getfixturevalue(f"{request.param}_dir")
+@pytest.fixture(params=["shop", "awkward"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """A realistic dataset, then a small and nasty one."""
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(scope="session")
+def results_on(request: pytest.FixtureRequest, spark: SparkSession, awkward_dir: str) -> Callable:
+    """Runs the jobs of all selected tests together, the awkward dataset with tiny limits."""
+    jobs = {mark.args[0] for item in request.session.items for mark in item.iter_markers("job")}
+
+    @cache
+    def run(data_dir: str) -> dict:
+        with _with_tiny_limits() if data_dir == awkward_dir else nullcontext():
+            return run_jobs(spark, data_dir, sorted(jobs))
+
+    return run
+
+
+@pytest.fixture
+def result(request: pytest.FixtureRequest, results_on: Callable, data_dir: str) -> pa.Table:
+    """What the job that the test is marked with returned for ``data_dir``."""
+    (job,) = request.node.get_closest_marker("job").args
+    return results_on(data_dir)[job].result()

@@ -39,10 +39,10 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_same_rows(actual: DataFrame | list[dict], expected: Iterable[dict]) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: Iterable[dict]) -> None:
     """Fail unless both have the same rows equally often. ``expected`` may have further fields."""
-    rows = records(actual) if isinstance(actual, DataFrame) else actual
-    columns = actual.columns if isinstance(actual, DataFrame) else list(rows[0])
+    table = actual.toArrow() if isinstance(actual, DataFrame) else actual
+    rows, columns = records(table), table.column_names
     found, wanted = (
         Counter(tuple(_comparable(row[name]) for name in columns) for row in side)
         for side in (rows, expected)

@@ -1,4 +1,4 @@
-"""Run many ready-made jobs for a test module at once. On small data they mostly wait for Spark."""
+"""Run many ready-made jobs at once. On small data they mostly wait for Spark."""
 
 from __future__ import annotations
 
@@ -17,5 +17,5 @@ def run_jobs(spark: SparkSession, data_dir: str, jobs: Iterable[str]) -> dict[st
     def run(job: str, session: SparkSession) -> pa.Table:
         return all_jobs()[job](session, data_dir).toArrow()
 
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    with ThreadPoolExecutor(max_workers=6) as pool:
         return {job: pool.submit(run, job, spark.newSession()) for job in jobs}

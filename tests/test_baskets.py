@@ -9,12 +9,12 @@ from itertools import combinations
 import pytest
 
 from ordermill.operators.cooccurrence import shared_pairs
-from ordermill.plans import reports
 from ordermill.sources.dataset import Dataset
 from tests.support.compare import assert_same_rows, tuples
 
 
-def test_frequent_sets(spark, data_dir):
+@pytest.mark.job("frequent_variant_sets")
+def test_frequent_sets(spark, result, data_dir):
     holders = defaultdict(set)
     lines = Dataset(spark, data_dir).lines().where("variant_id IS NOT NULL")
     for variant, order in tuples(lines, "variant_id", "order_id"):
@@ -33,7 +33,7 @@ def test_frequent_sets(spark, data_dir):
                 }
                 yield from extensions((*members, variant), shared)
 
-    assert_same_rows(reports.frequent_variant_sets(spark, data_dir), extensions((), everyone))
+    assert_same_rows(result, extensions((), everyone))
 
 
 @pytest.mark.parametrize("large_baskets", [0, 1, 3])

@@ -8,13 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermill.analytics import estimates
-from ordermill.plans import profiles, reports
 from ordermill.sources.dataset import Dataset
 from tests.support.by_hand import grouped
 from tests.support.compare import records, table_records, tuples
 
 
-def test_distinct_buyers(spark, data_dir):
+@pytest.mark.job("approx_distinct_buyers")
+def test_distinct_buyers(spark, result, data_dir):
     copies = records(Dataset(spark, data_dir).valid_feed_orders().select("order_month", "user_id"))
     months, so_far, expected = grouped(copies, "order_month"), set(), []
     for month in sorted(months):
@@ -22,7 +22,7 @@ def test_distinct_buyers(spark, data_dir):
         so_far |= buyers
         counts = [pytest.approx(len(users), rel=0.03, abs=1) for users in (buyers, so_far)]
         expected.append((month, len(months[month]), *counts))
-    assert tuples(profiles.approx_distinct_buyers(spark, data_dir)) == expected
+    assert sorted(tuple(row.values()) for row in records(result)) == expected
 
 
 def test_distinct_buyers_far_beyond_the_sketch_size(spark):
@@ -39,10 +39,11 @@ def test_distinct_buyers_far_beyond_the_sketch_size(spark):
     ]
 
 
-def test_order_value_percentiles(spark, data_dir):
+@pytest.mark.job("approx_order_value_quantiles")
+def test_order_value_percentiles(spark, result, data_dir):
     orders = records(Dataset(spark, data_dir).orders().select("order_month", "total_price"))
     groups = {**grouped(orders, "order_month"), "all": orders}
-    actual = grouped(records(reports.approx_order_value_quantiles(spark, data_dir)), "order_month")
+    actual = grouped(records(result), "order_month")
     assert actual.keys() == groups.keys()
     for month, rows in actual.items():
         prices = [order["total_price"] for order in groups[month]]
@@ -62,13 +63,15 @@ def test_percentiles_far_beyond_the_sketch_size(spark):
         assert abs(row.order_value - row.percentile * 10_000) <= 2_000
 
 
-def test_heavy_keys(spark, data_dir):
+@pytest.mark.job("approx_heavy_keys")
+def test_heavy_keys(result, data_dir):
     counts = defaultdict(Counter)
     for row in table_records(data_dir, "order_feed"):
         counts[row["batch_no"], "user"][row["user_id"]] += 1
         for line in filter(None, row["line_items"] or []):
             counts[row["batch_no"], "variant"][line["variant_id"]] += 1
-    found = {row[:3]: row[3] for row in tuples(profiles.approx_heavy_keys(spark, data_dir))}
+    found = {tuple(row.values())[:3]: row["estimated_count"] for row in records(result)}
+    assert len(found) == result.num_rows
     for group, frequencies in counts.items():
         del frequencies[None]
         for value, count in frequencies.items():

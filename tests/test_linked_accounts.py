@@ -8,7 +8,6 @@ import re
 import pytest
 
 from ordermill.operators.components import connected_components
-from ordermill.plans import users
 from ordermill.session import default_settings
 from tests.support.by_hand import total
 from tests.support.compare import assert_same_rows, table_records, tuples
@@ -21,7 +20,8 @@ def many_partitions(spark):
         yield
 
 
-def test_account_groups(spark, data_dir):
+@pytest.mark.job("linked_accounts")
+def test_account_groups(result, data_dir):
     groups = []
     for user in table_records(data_dir, "stored_users"):
         address = (user["contact_email"] or "").strip(" ").encode().lower()
@@ -40,7 +40,7 @@ def test_account_groups(spark, data_dir):
         for _, members in groups
         for user in members
     ]
-    assert_same_rows(users.linked_accounts(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
 def test_long_chains_and_hubs(spark, many_partitions):

@@ -33,7 +33,8 @@ def _area_under_roc(scores: list[float], outcomes: list[bool]) -> float:
 
 
 def test_segments_are_tight(spark, shop_dir):
-    rows = records(models.user_segments(spark, shop_dir))
+    result = models.user_segments(spark, shop_dir).toArrow()
+    rows = records(result)
     features = ("log_orders", "log_spend")
     expected = [
         {
@@ -43,7 +44,7 @@ def test_segments_are_tight(spark, shop_dir):
         }
         for user in table_records(shop_dir, "stored_users")
     ]
-    assert_same_rows(expected, rows)
+    assert_same_rows(result.drop_columns("segment"), expected)
 
     points = np.array([[row[name] for name in features] for row in rows])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
@@ -72,7 +73,8 @@ def test_equal_users_form_one_segment(spark, count):
     assert segment in range(5) and members == count
 
 
-def test_repeat_buyer_scores(spark, data_dir):
+@pytest.mark.job("repeat_buyer_scores")
+def test_repeat_buyer_scores(spark, result, data_dir):
     orders = records(Dataset(spark, data_dir).orders().select("user_id", "processed_at").dropna())
     expected = []
     for user_id, own in grouped(orders, "user_id").items():
@@ -81,9 +83,8 @@ def test_repeat_buyer_scores(spark, data_dir):
             again = any(0 <= offset.days < 90 for offset in offsets)
             facts = dict(prior_orders=len(prior), recency_days=min(prior).days, ordered_again=again)
             expected.append({"user_id": user_id, **facts})
-    rows = records(models.repeat_buyer_scores(spark, data_dir))
-    assert_same_rows(expected, rows)
-    assert all(0 <= row["score"] <= 1 for row in rows)
+    assert_same_rows(result.drop_columns("score"), expected)
+    assert all(0 <= row["score"] <= 1 for row in records(result))
 
 
 def test_scores_rank_as_well_as_recency_without_seeing_the_future(spark, shop_dir):
@@ -108,7 +109,8 @@ def test_scores_without_enough_history_to_learn_from(spark, shop_dir):
     assert set(tuples(scores, "score")) == {(0.5,)}
 
 
-def test_demand_forecast_rows(spark, data_dir):
+@pytest.mark.job("product_demand_forecast")
+def test_demand_forecast_rows(spark, result, data_dir):
     start = models.FIRST_HOLDOUT_WEEK.replace(tzinfo=None)
     lines = Counter(
         (line["product_id"], (line["processed_at"] - start) // timedelta(weeks=1) + 1)
@@ -120,9 +122,8 @@ def test_demand_forecast_rows(spark, data_dir):
         for p in {product for product, week in lines if week <= 0}
         for week in (1, 2, 3, 4)
     ]
-    rows = records(models.product_demand_forecast(spark, data_dir))
-    assert_same_rows(expected, rows)
-    assert all(0 <= row["forecast_lines"] < np.inf for row in rows)
+    assert_same_rows(result.drop_columns("forecast_lines"), expected)
+    assert all(0 <= row["forecast_lines"] < np.inf for row in records(result))
 
 
 def test_forecast_beats_last_week_without_seeing_the_future(spark, shop_dir):
@@ -140,7 +141,8 @@ def test_forecast_beats_last_week_without_seeing_the_future(spark, shop_dir):
     assert [row[-1] for row in tuples(blind)] == pytest.approx(predicted, abs=1e-9)
 
 
-def test_recommendations_follow_the_model_exactly(spark, data_dir):
+@pytest.mark.job("variant_recommendations")
+def test_recommendations_follow_the_model_exactly(spark, result, data_dir):
     owned = defaultdict(set)
     for line in _purchases(Dataset(spark, data_dir)):
         if line["processed_at"] < CUTOFF and None not in (line["user_id"], line["variant_id"]):
@@ -158,7 +160,7 @@ def test_recommendations_follow_the_model_exactly(spark, data_dir):
             dict(user_id=user_id, pick_rank=rank, variant_id=variant, score=-score / 10**6)
             for rank, (score, _, variant) in enumerate(ranked[:10], 1)
         ]
-    assert_same_rows(models.variant_recommendations(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
 def test_recommendations_beat_the_best_sellers(spark, shop_dir):
