@@ -16,12 +16,14 @@ from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermill.schema import ddl, quote_name
 from ordermill.storage.files import SharedPath
 from ordermill.storage.tables import Table
 
 _MONTH = "order_month"
+_WRITERS_PER_MONTH = 8
 _BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -194,8 +196,7 @@ class Transaction:
         write = f"write={uuid4().hex}"
         path = self.base.store.root / f"{table.name}/{write}"
         if table.by_month:
-            # Rebalancing gathers a small month into one file and splits a large one over tasks.
-            rows.hint("rebalance", _MONTH).write.partitionBy(_MONTH).parquet(str(path))
+            _arranged_by_month(rows, table.key).write.partitionBy(_MONTH).parquet(str(path))
             folders = [f"{write}/{name}" for name in path.names()]
         else:
             rows.write.parquet(str(path))
@@ -204,6 +205,12 @@ class Transaction:
         return self.spark.read.schema(rows.schema).parquet(str(path))
 
 
+def _arranged_by_month(rows: DataFrame, key: str) -> DataFrame:
+    """Give each month a few writers. Rebalancing merges small shares and splits large ones."""
+    salted = rows.withColumn("_writer", F.pmod(F.xxhash64(key), F.lit(_WRITERS_PER_MONTH)))
+    return salted.hint("rebalance", _MONTH, "_writer").drop("_writer")
+
+
 def _widened(table: Table, columns: dict[str, str], incoming: dict[str, str]) -> dict[str, str]:
     for name, sql_type in incoming.items():
         if columns.get(name, sql_type) != sql_type:

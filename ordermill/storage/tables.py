@@ -12,7 +12,7 @@ ANALYST_KEY = "index"
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's name, its declared columns, its key, and whether it is laid out by month."""
+    """A table's name, declared columns and key. One with a key can be laid out by month."""
 
     name: str
     columns: dict[str, str]

@@ -49,6 +49,7 @@ INTAKE_ORDERS = Table(
             "extra:string>>"
         ),
     },
+    key=ORDERS.key,
     by_month=True,
 )
 # The stream's checkpoint doesn't tell which files of zero bytes were reported; this table does.
