@@ -2,8 +2,8 @@
 
 This alternates the two steps of Kiveris et al., "Connected Components in MapReduce and Beyond"
 (2014): edges jump to their parent's parent, and a node's parents are tied together. The second step
-is done for all edges of a partition at once, which saves most passes. The number of edges never
-grows, and a long chain shrinks by half in each pass.
+is done for up to ``EDGES_PER_TASK`` edges at once, which saves most passes and bounds a task's
+memory. The number of edges never grows, and a long chain shrinks by half in each pass.
 """
 
 from __future__ import annotations
@@ -18,17 +18,23 @@ from pyspark.sql import functions as F
 from ordermill.operators.joins import salted_join
 from ordermill.storage.scratch import materialize
 
+EDGES_PER_TASK = 1_000_000
+_EDGE = "node bigint, parent bigint"
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges from a ``node`` to a lower ``parent``: the lowest node of its component as parent.
 
     The lowest nodes themselves get no row.
     """
-    edges = edges.select("node", "parent")
+    edges = materialize(edges.select("node", "parent"))
+    edge_count = edges.count()
+    if edge_count <= EDGES_PER_TASK:
+        return materialize(edges.coalesce(1).mapInArrow(_to_stars, _EDGE))
+    tasks = 2 * edge_count // EDGES_PER_TASK
     while True:
-        # A partition returns one edge per node, so even a hub brings few rows to the next shuffle.
-        stars = edges.repartition("node").mapInArrow(_to_stars, "node bigint, parent bigint")
-        stars = materialize(stars)
+        # A chunk returns one edge per node, so even a hub brings few rows to the next shuffle.
+        stars = materialize(edges.repartition(tasks, "node").mapInArrow(_to_stars, _EDGE))
         if _is_settled(stars):
             return stars
         grandparents = stars.groupBy("node").min("parent").toDF("parent", "grandparent")
@@ -48,11 +54,20 @@ def _is_settled(stars: DataFrame) -> bool:
 
 
 def _to_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Tie each node of a partition's edges directly to the lowest node that they connect it to."""
-    batches = list(batches)
-    if not batches:
-        return
-    edges = pa.Table.from_batches(batches)
+    """Reduce a partition's edges chunk by chunk; only a hub's partition has more than one."""
+    chunk, size = [], 0
+    for batch in batches:
+        if chunk and size + len(batch) > EDGES_PER_TASK:
+            yield _stars_of(pa.Table.from_batches(chunk))
+            chunk, size = [], 0
+        chunk.append(batch)
+        size += len(batch)
+    if chunk:
+        yield _stars_of(pa.Table.from_batches(chunk))
+
+
+def _stars_of(edges: pa.Table) -> pa.RecordBatch:
+    """Tie each node directly to the lowest node that these edges connect it to."""
     ids, ends = np.unique([column.to_numpy() for column in edges.columns], return_inverse=True)
     ends = ends.reshape(2, -1)
     root = np.arange(len(ids))
@@ -62,4 +77,4 @@ def _to_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             root = root[root]
         ends = root[ends]
     has_parent = root != np.arange(len(ids))
-    yield pa.record_batch({"node": ids[has_parent], "parent": ids[root[has_parent]]})
+    return pa.record_batch({"node": ids[has_parent], "parent": ids[root[has_parent]]})
