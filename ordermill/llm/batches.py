@@ -9,6 +9,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -75,6 +76,12 @@ class Words:
         return (self.ids[start:end] for start, end in pairwise(self.bounds.tolist()))
 
 
+def hash_strings(strings: pa.Array) -> np.ndarray:
+    """A signed 64-bit hash of each string."""
+    digests = map(xxhash.xxh3_64_digest, strings.cast(pa.binary()).to_numpy(zero_copy_only=False))
+    return np.frombuffer(b"".join(digests), "<i8")
+
+
 def offsets(lengths: np.ndarray) -> np.ndarray:
     """Where pieces of these lengths start when laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -13,11 +13,10 @@ from typing import Literal, NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.batches import per_text
+from ordermill.llm.batches import hash_strings, per_text
 from ordermill.llm.bloom import find_repeats
 from ordermill.llm.columns import Carried, document_key, text_or_empty
 from ordermill.llm.tables import written
@@ -116,9 +115,8 @@ class _Lines(NamedTuple):
         keys = pc.ascii_trim_whitespace(lines.flatten())
         long = np.flatnonzero(pc.utf8_length(keys).to_numpy() >= min_chars)
         owners, keys = pc.list_parent_indices(lines).to_numpy()[long], keys.take(long)
-        digests = b"".join(map(xxhash.xxh3_64_digest, keys.cast(pa.binary()).to_pylist()))
         numbers = long - lines.offsets.to_numpy()[owners]
-        return cls(len(texts), owners, numbers, keys, np.frombuffer(digests, np.int64))
+        return cls(len(texts), owners, numbers, keys, hash_strings(keys))
 
     def where(self, chosen: np.ndarray) -> _Lines:
         owners, numbers, hashes = self.owners[chosen], self.numbers[chosen], self.hashes[chosen]

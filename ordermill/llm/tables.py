@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.session import default_settings
-from ordermill.storage.scratch import materialize
+from ordermill.storage.scratch import materialize, scratch_folder, scratch_scope
 
 MAX_BROADCAST_ROWS = 250_000
 
@@ -24,6 +26,15 @@ def written(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def written_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Write what ``compute`` returns, and remove the working tables that it made on the way."""
+    path = f"{scratch_folder(spark, 'result')}/rows"
+    with scratch_scope(), default_settings(spark, _FREE_SHUFFLE_FILES):
+        rows = compute()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def broadcast_if_few(table: DataFrame) -> DataFrame:
     """Count a written table of narrow rows, and mark it for broadcast only if they are few."""
     return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
