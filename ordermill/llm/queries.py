@@ -7,18 +7,29 @@ checksums per document, by which two runs can be compared without their texts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.llm.columns import text_or_empty
+from ordermill.llm.decontamination import LEAK_COLUMNS, flag_contaminated
+from ordermill.llm.jaccard_join import CLASS_COLUMNS, near_duplicate_classes
+from ordermill.llm.language_id import LANGUAGE_COLUMNS, identify_languages, train_language_model
 from ordermill.llm.line_dedup import drop_repeated_lines
 from ordermill.llm.mixing import MIX_COLUMNS, cyclic_weights, plan_mix
+from ordermill.llm.pii import find_personal_data
+from ordermill.llm.pii_labelers import BASE_KINDS
+from ordermill.llm.quality import judge_quality
 from ordermill.llm.sharding import assign_shards
 from ordermill.llm.tables import read_table
+from ordermill.llm.token_files import read_token_files, write_token_files
+from ordermill.llm.toxicity import TOXICITY_COLUMNS, score_toxicity, train_toxicity_model
+from ordermill.llm.word_tokens import tokenizer_file
+from ordermill.plans.workspace import work_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_SETTINGS = {"budget_ratio": 1.5, "max_epochs": 2}
 SHARDS = 8
+TOKENIZER, END_ID = "word_bpe_49k.json", 1
 
 
 def mix_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -37,6 +48,28 @@ def dedup_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's counts and tokeniser fertility, and whether it is kept."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", "lang")
+    return judge_quality(docs).drop("text", "lang")
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, verbatim or with other parameters."""
+    docs, benchmark = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    return flag_contaminated(docs, benchmark).select("doc_id", *LEAK_COLUMNS)
+
+
+def token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the corpus as range-coded token ids, and describe each document as read back."""
+    path = f"{work_folder(spark, 'tokens')}/ids"
+    docs = read_table(spark, sf_dir, "documents")
+    write_token_files(docs, path, tokenizer_file(TOKENIZER), END_ID)
+    return read_token_files(spark, path).selectExpr(
+        "doc_id", "start", "length(ids) div 4 AS n_tokens", "crc32(ids) AS ids_crc32"
+    )
+
+
 def shard_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's place in eight shards of equal row count and equal mixture."""
     placed = assign_shards(read_table(spark, sf_dir, "documents"), SHARDS)
@@ -50,3 +83,47 @@ def shard_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def predict_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the held-out third."""
+    docs = read_table(spark, sf_dir, "documents").withColumn("held_out", _in_fold(1, of=3))
+    model = train_language_model(docs.where("NOT held_out"))
+    return identify_languages(docs, model).select("doc_id", "held_out", *LANGUAGE_COLUMNS)
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's class of texts that share 80% of their five-word shingles."""
+    docs = read_table(spark, sf_dir, "documents")
+    return near_duplicate_classes(docs, width=5, percent=80).select("doc_id", *CLASS_COLUMNS)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of the held-out fifth."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), _in_fold(0, of=5)
+    model = train_toxicity_model(docs, read_table(spark, sf_dir, "labels").where(~held_out))
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), *TOXICITY_COLUMNS)
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The spans of personal data in each document, with counts and a digest of the certain ones."""
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(parts, ",")
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("long")
+
+    return find_personal_data(read_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        *(count_of(kind).alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(listed(F.filter("spans", lambda span: span.base)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Folds follow from a checksum of the id. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
