@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,10 @@ from ordermill.storage.scratch import materialize, scratch_folder, scratch_scope
 
 MAX_BROADCAST_ROWS = 250_000
 
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,16 +24,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def frugal_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, shuffle files are freed after each write, and Python gets small batches."""
+    return default_settings(spark, _FRUGAL_SETTINGS)
+
+
 def written(rows: DataFrame) -> DataFrame:
-    """Write rows to shared storage, and free the shuffle files that it took to compute them."""
-    with default_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+    """Write rows to shared storage, where they outlive lost executors, and read them back."""
+    with frugal_settings(rows.sparkSession):
         return materialize(rows)
 
 
 def written_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Write what ``compute`` returns, and remove the working tables that it made on the way."""
     path = f"{scratch_folder(spark, 'result')}/rows"
-    with scratch_scope(), default_settings(spark, _FREE_SHUFFLE_FILES):
+    with scratch_scope(), frugal_settings(spark):
         rows = compute()
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

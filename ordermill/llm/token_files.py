@@ -15,18 +15,20 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from ordermill.llm.batches import Words, chunks, offsets, task_text
 from ordermill.llm.range_coder import DamagedBlock, decode_block, encode_block
-from ordermill.llm.tables import broadcast_if_few
+from ordermill.llm.tables import broadcast_if_few, frugal_settings
 from ordermill.llm.word_tokens import WordEncoder
 from ordermill.operators.ordered import OrderedGroups, running_sum
 
 BLOCK_TOKENS = 2_000_000
 PART_BYTES = 64 << 20
 
-_BLOCKS = "part long, offset long, n_tokens long, doc_ids array<long>, lengths array<long>, ids binary"
+_BLOCKS = (
+    "part long, offset long, n_tokens long, doc_ids array<long>, lengths array<long>, ids binary"
+)
 # A row is megabytes long and already compressed, so row groups are closed after very few of them.
 _BLOCK_FILE_OPTIONS = {
     "compression": "uncompressed",
@@ -68,8 +70,10 @@ def write_token_files(
         return _blocks(documents, np.array([end_id], np.int32), block_tokens)
 
     order = ["doc_id", F.xxhash64("text")]
-    blocks = rows.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    blocks.mapInArrow(encode, _BLOCKS).write.options(**_BLOCK_FILE_OPTIONS).parquet(f"{path}/blocks")
+    rows = rows.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    blocks = rows.mapInArrow(encode, _BLOCKS)
+    with frugal_settings(spark):
+        blocks.write.options(**_BLOCK_FILE_OPTIONS).parquet(f"{path}/blocks")
 
     sizes = _read_blocks(spark, path).groupBy("part").agg(F.sum("n_tokens").alias("n_tokens"))
     ends = OrderedGroups.of(sizes, [], ["part"]).with_columns(end=running_sum("n_tokens"))
@@ -105,24 +109,33 @@ def _read_blocks(spark: SparkSession, path: str) -> DataFrame:
 
 def _tokeniser(tokenizer: Tokenizer) -> Callable[[pa.Array], list[np.ndarray]]:
     """A tokenizer that drops white space is given each distinct word once; others whole texts."""
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+
+    def encode(text: str) -> np.ndarray:
+        (found,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(found.ids, np.int32)
+
+    probe = " It's  of the\tend,\n\n12 34\r\n- -\x0bx\x0cy "
+    if not np.array_equal(encode(probe), np.concatenate([encode(word) for word in probe.split()])):
+        return lambda texts: [encode(text) for text in texts.to_pylist()]
 
-    def encode(texts: list[str]) -> list[list[int]]:
-        return [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    # One call for many words costs half as much. No word holds a line break, so that parts them.
+    tokenizer.add_tokens([AddedToken("\n", normalized=False)])
 
-    def by_text(texts: pa.Array) -> list[np.ndarray]:
-        return [np.array(encode([text.as_py()])[0], np.int32) for text in texts]
+    def encode_each(words: list[str]) -> pa.ListArray:
+        ids = encode("\n".join(["", *words, ""]))
+        breaks = np.flatnonzero(ids == tokenizer.token_to_id("\n"))
+        return pa.ListArray.from_arrays(breaks - np.arange(len(breaks)), np.delete(ids, breaks))
+
+    remembered = WordEncoder(encode_each)
 
     def by_word(texts: pa.Array) -> list[np.ndarray]:
         words = Words.of(texts)
-        tokens = encode_words(words.vocabulary).take(words.ids)
+        tokens = remembered(words.vocabulary).take(words.ids)
         return np.split(tokens.values.to_numpy(), tokens.offsets.to_numpy()[words.bounds[1:-1]])
 
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    encode_words = WordEncoder(encode)
-    probe = " It's  of the\tend,\n\n12 34\r\n- -\x0bx\x0cy "
-    whole, *each = encode([probe, *probe.split()])
-    return by_word if whole == sum(each, []) else by_text
+    return by_word
 
 
 def _blocks(

@@ -22,7 +22,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
 class WordEncoder:
     """Remembers the ids of the words that it met first, within a fixed amount of memory."""
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]]) -> None:
+    def __init__(self, encode: Callable[[list[str]], list[list[int]] | pa.ListArray]) -> None:
         self._encode = encode
         self._words = pa.array([], pa.string())
         self._tokens = pa.array([], _TOKEN_LISTS)
