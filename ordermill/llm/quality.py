@@ -56,7 +56,7 @@ DEFAULT_BANDS = MappingProxyType(
         "chars_per_token": Band(below=0.25, above=1.0, noise=3.0),
         "chars_per_byte_token": Band(below=0.25, above=1.0, noise=3.0),
         "fallback_share": Band(below=None, above=0.05, noise=0.5),
-        "token_entropy": Band(below=0.7, above=2.5, noise=8.0),
+        "token_entropy": Band(below=0.4, above=2.5, noise=10.0),
     }
 )
 
