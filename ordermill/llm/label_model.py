@@ -1,52 +1,53 @@
 """Estimate how reliable labelers are from their agreement, by expectation-maximisation.
 
-This is the one-coin model of Dawid and Skene, "Maximum Likelihood Estimation of Observer
-Error-Rates Using the EM Algorithm" (1979), with abstentions and a class balance per group.
+This is the model of Dawid and Skene, "Maximum Likelihood Estimation of Observer Error-Rates Using
+the EM Algorithm" (1979). In each group of rows, a labeler has its own chances of voting against,
+abstaining and voting for, once for true negatives and once for true positives.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 
 from ordermill.llm.logistic import logit, sigmoid
 
-_PRIOR_ACCURACY, _PRIOR_BALANCE, _PRIOR_VOTES = 0.9, 0.35, 20
-# Labelers are taken to beat chance, and a span on which all of them abstain to be harmless.
-_ACCURACY_RANGE, _BALANCE_RANGE = (0.55, 0.99), (0.25, 0.42)
+# What is believed before any data, with the weight of so many rows: the chances of the three votes
+# for a negative and for a positive, and the share of positives.
+_PRIOR_CONFUSION = np.array([[0.2, 0.785, 0.015], [0.005, 0.695, 0.3]])
+_PRIOR_BALANCE, _PRIOR_ROWS = 0.35, 20
+_BALANCE_RANGE = (0.05, 0.95)
 _MAX_STEPS = 500
 
 
-@dataclass(frozen=True)
-class LabelModel:
-    """Each labeler's ``accuracy`` when it votes, and each group's share of positives."""
-
-    accuracy: np.ndarray
-    balance: np.ndarray
-
-    def posterior(self, votes: np.ndarray, groups: np.ndarray) -> np.ndarray:
-        """The chance that a row is positive, from its votes and its one-hot group."""
-        return sigmoid(groups @ logit(self.balance) + votes @ logit(self.accuracy))
-
+def soft_labels(
+    votes: np.ndarray, groups: np.ndarray, known: np.ndarray, counts: np.ndarray
+) -> np.ndarray:
+    """The chance that each row is positive.
 
-def fit_label_model(
-    votes: np.ndarray, groups: np.ndarray, certain: np.ndarray, counts: np.ndarray
-) -> LabelModel:
-    """Fit to rows that each occur ``counts`` times. The ``certain`` ones are known positives."""
-    model = LabelModel(
-        np.full(votes.shape[1], _PRIOR_ACCURACY), np.full(groups.shape[1], _PRIOR_BALANCE)
-    )
+    ``votes`` are -1, 0 or 1 per row and labeler, ``groups`` are one-hot, and a row occurs
+    ``counts`` times. ``known`` holds the labels that are given, and NaN for the others.
+    """
+    ballots = np.eye(3)[votes.astype(int) + 1]
+    by_class = np.zeros((2, len(votes)))
+    labels = np.zeros(len(votes))
     for _ in range(_MAX_STEPS):
-        positive = counts * np.where(certain, 1.0, model.posterior(votes, groups))
-        right = positive @ (votes > 0) + (counts - positive) @ (votes < 0)
-        accuracy = _smoothed(right, counts @ (votes != 0), _PRIOR_ACCURACY).clip(*_ACCURACY_RANGE)
-        balance = _smoothed(positive @ groups, counts @ groups, _PRIOR_BALANCE)
-        previous, model = model, LabelModel(accuracy, balance.clip(*_BALANCE_RANGE))
-        if np.allclose(previous.accuracy, accuracy) and np.allclose(previous.balance, model.balance):
+        seen = np.einsum("cr,rg,rlv->cglv", by_class, groups, ballots, optimize=True)
+        confusion = seen + _PRIOR_ROWS * _PRIOR_CONFUSION[:, None, None, :]
+        confusion /= confusion.sum(axis=3, keepdims=True)
+        positives = by_class[1] @ groups + _PRIOR_ROWS * _PRIOR_BALANCE
+        balance = (positives / (by_class.sum(axis=0) @ groups + _PRIOR_ROWS)).clip(*_BALANCE_RANGE)
+
+        says = np.log(confusion[1] / confusion[0])
+        evidence = np.einsum("rg,rlv,glv->r", groups, ballots, says, optimize=True)
+        previous = labels
+        labels = np.where(np.isnan(known), sigmoid(groups @ logit(balance) + evidence), known)
+        by_class = counts * np.stack([1 - labels, labels])
+        if np.allclose(labels, previous, atol=1e-6):
             break
-    return model
+    return labels
 
 
-def _smoothed(successes: np.ndarray, trials: np.ndarray, prior: float) -> np.ndarray:
-    return (successes + prior * _PRIOR_VOTES) / (trials + _PRIOR_VOTES)
+def accuracies(votes: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """How often each labeler is right when it votes, by the soft labels; 0.5 if it never does."""
+    right = (counts * labels) @ (votes > 0) + (counts * (1 - labels)) @ (votes < 0)
+    return (right + 0.5) / (counts @ (votes != 0) + 1)

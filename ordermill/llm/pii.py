@@ -15,13 +15,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.llm.columns import Carried, document_key, text_or_empty
-from ordermill.llm.label_model import fit_label_model
-from ordermill.llm.logistic import fit_logistic, logit
+from ordermill.llm.label_model import accuracies, soft_labels
+from ordermill.llm.logistic import fit_logistic
 from ordermill.llm.pii_labelers import ASSIGNMENT, BASE_KINDS, PROPOSERS, is_base_span, votes
 from ordermill.llm.tables import written, written_result
 
 CONTEXT_CHARS = 48
-_STIFFNESS = 5.0
+# What a vote, and the lack of any vote in favour, weigh where the corpus has no example of them.
+_PRIOR_VOTE_WEIGHT, _PRIOR_UNSUPPORTED_WEIGHT = 2.0, -6.0
 
 
 @dataclass(frozen=True)
@@ -53,8 +54,8 @@ def find_personal_data(
     def search() -> DataFrame:
         candidates = written(propose_spans(docs))
         probability = (classifier or train_span_classifier(candidates)).probability()
-        candidates = candidates.withColumn("probability", probability)
-        return _gathered(candidates.where(F.col("base") | (F.col("probability") >= min_probability)))
+        scored = candidates.withColumn("probability", probability)
+        return _gathered(scored.where(F.col("base") | (F.col("probability") >= min_probability)))
 
     carried = Carried(docs, without=["spans"])
     rows = docs.select(*carried.hidden(), document_key().alias("document"))
@@ -92,20 +93,25 @@ def propose_spans(docs: DataFrame) -> DataFrame:
 
 
 def train_span_classifier(candidates: DataFrame) -> SpanClassifier:
-    """Learn from all candidates, without hand labels. Base spans serve as known positives."""
+    """Learn from all candidates, without hand labels.
+
+    Base spans anchor the positive class, and spans that no labeler supports the negative one.
+    """
     features, labelers = _features(), list(votes())
-    patterns = candidates.groupBy(F.col("base").cast("int"), *features.values()).count()
-    table = np.array(sorted(patterns.collect()), float).reshape(-1, len(features) + 2)
-    certain, inputs, counts = table[:, 0] > 0, table[:, 1:-1], table[:, -1]
-    ballots, kinds, traits = np.split(inputs, np.cumsum([len(labelers), len(PROPOSERS)]), axis=1)
-
-    model = fit_label_model(ballots, kinds, certain, counts)
-    labels = np.where(certain, 1.0, model.posterior(ballots, kinds))
-    prior = np.concatenate([logit(model.accuracy), logit(model.balance), np.zeros(traits.shape[1])])
-    weights = fit_logistic(inputs, labels, counts, prior, _STIFFNESS)
-    return SpanClassifier(
-        dict(zip(labelers, model.accuracy.tolist())), dict(zip(features, weights.tolist()))
-    )
+    patterns = candidates.groupBy("kind", "base", *features.values()).count()
+    rows = sorted(patterns.collect())
+    kinds = np.eye(len(PROPOSERS))[[list(PROPOSERS).index(row.kind) for row in rows]]
+    table = np.array([row[1:] for row in rows], float).reshape(-1, len(features) + 2)
+    base, inputs, counts = table[:, 0], table[:, 1:-1], table[:, -1]
+    ballots, unsupported = inputs[:, : len(labelers)], inputs[:, len(labelers)]
+
+    known = np.select([base > 0, unsupported > 0], [1.0, 0.0], np.nan)
+    labels = soft_labels(ballots, kinds, known, counts)
+    prior = np.zeros(len(features))
+    prior[: len(labelers)], prior[len(labelers)] = _PRIOR_VOTE_WEIGHT, _PRIOR_UNSUPPORTED_WEIGHT
+    weights = fit_logistic(inputs, labels, counts, prior, stiffness=1.0)
+    reliability = dict(zip(labelers, accuracies(ballots, labels, counts).tolist()))
+    return SpanClassifier(reliability, dict(zip(features, weights.tolist())))
 
 
 def _with_gaps(kind: str) -> Column:
@@ -141,9 +147,12 @@ def _traits() -> dict[str, Column]:
 
 
 def _features() -> dict[str, Column]:
+    labelers = list(votes())
+    supported = F.col("base") | (F.greatest(*labelers) > 0)
     return {
-        **{name: F.col(name) for name in votes()},
-        **{f"is_{kind}": (F.col("kind") == kind).cast("int") for kind in PROPOSERS},
+        **{name: F.col(name) for name in labelers},
+        "unsupported": (~supported).cast("int"),
+        **{kind: (supported & (F.col("kind") == kind)).cast("int") for kind in PROPOSERS},
         **{name: F.col(name) for name in _traits()},
     }
 
