@@ -92,12 +92,12 @@ def _without_lines(rows: DataFrame, carried: Carried) -> DataFrame:
     rows = rows.withColumn("lines", F.split(F.coalesce(carried["text"], F.lit("")), "\n"))
     rows = rows.withColumn("dropped", F.coalesce("dropped", F.array()))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
-    return rows.select(
-        *carried.restored(),
-        F.array_join(F.transform(kept, lambda n: F.col("lines")[n]), "\n").alias("kept_text"),
-        F.size("lines").cast("long").alias("n_lines"),
-        F.size("dropped").cast("long").alias("n_dropped"),
-    )
+    added = {
+        "kept_text": F.array_join(F.transform(kept, lambda n: F.col("lines")[n]), "\n"),
+        "n_lines": F.size("lines").cast("long"),
+        "n_dropped": F.size("dropped").cast("long"),
+    }
+    return rows.withColumns(added).select(*carried.restored(), *LINE_COLUMNS)
 
 
 class _Lines(NamedTuple):
