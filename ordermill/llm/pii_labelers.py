@@ -116,13 +116,15 @@ def votes() -> dict[str, Column]:
     checksum = _by_kind({"card": _passes_luhn(), "iban": _passes_mod_97()})
     filler = F.col("value").rlike(r"^(\p{L}++) \1(?: |$)|^(\w)(?:\W?\2)++$")
     cues = {kind: _ends_with_cue(cue) for kind, cue in _CUES.items()}
+    stop_listed = _matches("value", _STOP_LISTS)
     return {
         "shape": _matches("value", _STRICT_SHAPES),
         "checksum": F.coalesce(2 * checksum.cast("int") - 1, F.lit(0)),
         "filler": -filler.cast("int"),
         "gazetteer": _matches("value", _GAZETTEERS),
-        "stop_list": -_matches("value", _STOP_LISTS),
-        "cue": _matches("before", cues),
+        "stop_list": -stop_listed,
+        # A cue announces the place of a value, and so says nothing about a stand-in there.
+        "cue": _matches("before", cues) * (1 - stop_listed),
         "counter_cue": -F.col("before").rlike(_ends_with_cue(_COUNTER_CUES)).cast("int"),
     }
 
