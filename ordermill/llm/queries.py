@@ -31,6 +31,28 @@ MIX_SETTINGS = {"budget_ratio": 1.5, "max_epochs": 2}
 SHARDS = 8
 TOKENIZER, END_ID = "word_bpe_49k.json", 1
 
+# What dedup_lines returns, in DuckDB's SQL over a view named documents.
+DEDUPLICATED_LINES_SQL = r"""
+WITH split AS (
+    SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents
+), lines AS (
+    SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS place FROM split
+), keyed AS (
+    SELECT *, translate(
+        regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+    FROM lines
+), judged AS (
+    SELECT *, length(key) >= 20 AND count(DISTINCT doc_id) OVER same >= 3
+        AND doc_id < max(doc_id) OVER same AS dropped
+    FROM keyed WINDOW same AS (PARTITION BY key)
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
+    sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), ''))
+        AS kept_sha256
+FROM judged GROUP BY doc_id
+"""
+
 
 def mix_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document go into a mix of one and a half times the corpus."""
