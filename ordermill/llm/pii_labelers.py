@@ -72,7 +72,7 @@ _GAZETTEERS = {
 # Per kind: words that mark a thing rather than a person, and stand-ins for real values.
 _STOP_LISTS = {
     "ip": r"^(?:0\.0\.0\.0|127\.|255\.255\.)",
-    "credential": r"(?i)^(?:changeme|default|example|false|none|null|redacted|required|your|[<${*])",
+    "credential": r"(?i)^(?:changeme|default|example|false|none|null|redacted|your|[<${*])",
     "name": r"\b(?:Airport|Bank|Church|City|College|Company|Hospital|Inc|Ltd|Museum|University)\b",
 }
 # Per kind: words that announce such a value.

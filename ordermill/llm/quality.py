@@ -44,8 +44,8 @@ class Band:
         """Whether a value lies outside the band around these three quartiles."""
         spread = self.spreads * F.least(quartiles[1] - quartiles[0], quartiles[2] - quartiles[1])
         margin = self.noise / F.sqrt(F.greatest("n_tokens", F.lit(1)))
-        outside = F.lit(False)
-        for width, distance in (self.below, quartiles[1] - value), (self.above, value - quartiles[1]):
+        outside, excess = F.lit(False), value - quartiles[1]
+        for width, distance in (self.below, -excess), (self.above, excess):
             if width is not None:
                 outside |= distance > F.greatest(spread, F.lit(width)) + margin
         return outside

@@ -13,6 +13,7 @@ from ordermill.storage.scratch import materialize, scratch_folder, scratch_scope
 
 MAX_BROADCAST_ROWS = 250_000
 
+_KEYS_PER_ROW = 16
 _FRUGAL_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
@@ -25,7 +26,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def frugal_settings(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within this block, shuffle files are freed after each write, and Python gets small batches."""
+    """In this block, shuffle files are freed after each write, and Python gets small batches."""
     return default_settings(spark, _FRUGAL_SETTINGS)
 
 
@@ -45,8 +46,13 @@ def written_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> Dat
 
 
 def broadcast_if_few(table: DataFrame) -> DataFrame:
-    """Count a written table of narrow rows, and mark it for broadcast only if they are few."""
-    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
+    """Count a written table of narrow rows, and mark it for broadcast only if they are few.
+
+    A lone 64-bit key takes a fraction of a row's memory, so more of those are allowed.
+    """
+    is_lone_key = [sql_type for _, sql_type in table.dtypes] == ["bigint"]
+    limit = MAX_BROADCAST_ROWS * (_KEYS_PER_ROW if is_lone_key else 1)
+    return F.broadcast(table) if table.count() <= limit else table
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

@@ -72,7 +72,8 @@ def test_the_job_flags_exactly_the_documents_with_an_item(spark, shop_dir):
         row["doc_id"]: any(item in row["text"] for item in items)
         for row in read_rows(shop_dir, "documents")
     }
-    found = dict(queries.benchmark_leaks(spark, shop_dir).select("doc_id", "contaminated").collect())
+    rows = queries.benchmark_leaks(spark, shop_dir).collect()
+    found = {row.doc_id: row.contaminated for row in rows}
     assert found == expected and any(found.values())
 
 
