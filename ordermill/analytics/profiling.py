@@ -5,8 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermill.functions.exact_json import EXACT_EXTRA, EXACT_RECORD
 from ordermill.functions.file_names import file_date
-from ordermill.functions.json_orders import json_lines, json_type, own_fields
+from ordermill.functions.json_orders import (
+    json_lines,
+    json_members,
+    json_string,
+    json_type,
+    own_fields,
+)
 from ordermill.functions.line_items import unit_count
 from ordermill.functions.times import (
     days_seen,
@@ -117,6 +124,7 @@ def field_inventory(documents: DataFrame) -> DataFrame:
         order_elements(documents)
         .select(file_date("source_file").alias("day"), F.posexplode(objects).alias("at", "object"))
         .select("*", F.explode(own_fields(F.col("object"))).alias("field", "value"))
+        .where(~F.col("field").isin(EXACT_EXTRA, EXACT_RECORD))
         .groupBy(
             F.expr("IF(at = 0, 'order', 'line') AS level"),
             "field",
@@ -138,14 +146,17 @@ def extra_fields(orders: DataFrame) -> DataFrame:
     extras = F.concat(F.array("extra"), "line_items.extra")
     return (
         orders.select("file_id", "order_pos", F.posexplode(extras).alias("at", "extra"))
-        .select("*", F.explode(own_fields(F.parse_json("extra"))).alias("field", "value"))
-        .selectExpr(
+        .where("extra IS NOT NULL")
+        .withColumn("members", json_members(F.col("extra")))
+        .select("*", F.explode_outer("members").alias("field", "json_value"))
+        .where("field IS NOT NULL")
+        .select(
             "file_id",
             "order_pos",
-            "at - 1 AS line_pos",
+            F.expr("at - 1 AS line_pos"),
             "field",
-            "is_variant_null(value) AS is_null",
-            "IF(schema_of_variant(value) = 'STRING', CAST(value AS string), NULL) AS text_value",
-            "to_json(value) AS json_value",
+            F.expr("json_value = 'null' AS is_null"),
+            json_string(F.col("json_value")).alias("text_value"),
+            "json_value",
         )
     )

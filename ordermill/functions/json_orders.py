@@ -2,20 +2,33 @@
 
 A document is parsed once, into one VARIANT per order. A VARIANT keeps each value's JSON type and
 all its digits. That is what lets one wrongly typed order be refused without harming its neighbours,
-and lets fields outside the declared schema be kept.
+and lets fields outside the declared schema be kept. The few texts for which that doesn't hold are
+passed to ``exact_json``; no other text leaves the JVM.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from ordermill.functions.evaluation import using
+from ordermill.functions.exact_json import (
+    EXACT_EXTRA,
+    EXACT_RECORD,
+    NEEDS_CARE,
+    raw_members,
+    tamed_orders,
+)
 from ordermill.schema import LINE_FIELDS, MONEY_FIELDS, RAW_ORDER_FIELDS, TIME_FIELDS
 
-_ENVELOPE_SCHEMA = "documents array<struct<orders: array<variant>>>, broken string"
+# A key that no delivered file can know.
+_SEAL = f"seal_{uuid4().hex}"
+_ENVELOPE_SCHEMA = f"{_SEAL} array<struct<orders: array<variant>, {_SEAL}: boolean>>, broken string"
 _JSON_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -24,20 +37,40 @@ _JSON_OPTIONS = {
 }
 
 
-def parse_orders(content: Column) -> Column:
-    """The ``orders`` array of a document; null unless it is one UTF-8 JSON object with that array.
+def parse_orders(text: Column) -> Column:
+    """The ``orders`` array of a document, or null if :func:`reparse_orders` has to decide.
 
     ``from_json`` ignores whatever follows the first JSON value. The text is therefore parsed as
-    the first of exactly two array elements, which turns trailing content into an error.
+    the first of two array elements. The second is a seal, which trailing content would break.
     """
-    text = F.try_validate_utf8(content.cast("string"))
-    envelope = F.concat(F.lit('{"documents":['), text, F.lit(",null]}"))
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
 
     def orders_of(parsed: Column) -> Column:
-        whole = parsed["broken"].isNull() & (F.size(parsed["documents"]) == 2)
-        return F.when(whole, parsed["documents"][0]["orders"])
+        whole = parsed["broken"].isNull() & F.get(parsed[_SEAL], 1)[_SEAL]
+        return F.when(whole, parsed[_SEAL][0]["orders"])
 
-    return using(F.from_json(envelope, _ENVELOPE_SCHEMA, _JSON_OPTIONS), orders_of)
+    parsed = F.from_json(envelope, _ENVELOPE_SCHEMA, _JSON_OPTIONS)
+    return F.when(~text.rlike(NEEDS_CARE), using(parsed, orders_of))
+
+
+def reparse_orders(text: Column) -> Column:
+    """The ``orders`` array by the exact way; null unless the text is a JSON object that has one."""
+    return F.transform(_in_python(tamed_orders, text, pa.list_(pa.string())), F.try_parse_json)
+
+
+def json_members(text: Column) -> Column:
+    """A JSON object's keys with their values as exact JSON text. The last of a key wins."""
+    fields = F.when(~text.rlike(NEEDS_CARE), own_fields(F.try_parse_json(text)))
+    troubled = F.when(fields.isNull(), F.try_validate_utf8(text))
+    exact = _in_python(raw_members, troubled, pa.map_(pa.string(), pa.string()))
+    return F.coalesce(exact, F.transform_values(fields, lambda _, value: F.to_json(value)))
+
+
+def json_string(raw: Column) -> Column:
+    """The content of a JSON string; null for the text of any other value."""
+    decoded = F.from_json(F.concat(F.lit("["), raw, F.lit("]")), "array<string>", _JSON_OPTIONS)[0]
+    plain = F.when(raw.contains("\\"), decoded).otherwise(raw.substr(F.lit(2), F.length(raw) - 2))
+    return F.when(raw.startswith('"'), plain)
 
 
 def json_type(value: Column) -> Column:
@@ -70,9 +103,9 @@ def raw_columns(order_fields: Column, lines: Column) -> list[Column]:
 
     def columns(fields: Column, types: dict[str, str], declared: Iterable[str]) -> list[Column]:
         typed = [F.try_variant_get(fields[name], "$", types[name]).alias(name) for name in types]
-        others = F.map_filter(fields, lambda key, _: ~key.isin(*declared))
+        others = F.map_filter(fields, lambda key, _: ~key.isin(*declared, EXACT_RECORD))
         extra = using(others, lambda found: F.when(F.size(found) > 0, F.to_json(found)))
-        return [*typed, extra.alias("extra")]
+        return [*typed, F.coalesce(fields[EXACT_EXTRA].cast("string"), extra).alias("extra")]
 
     line_items = F.transform(lines, lambda line: F.struct(*columns(line, LINE_FIELDS, LINE_FIELDS)))
     return [
@@ -102,5 +135,17 @@ def mistyped_fields(order_fields: Column, lines: Column) -> Column:
     return F.array_remove(names, "")
 
 
+def _in_python(function: Callable[[str], object], text: Column, returns: pa.DataType) -> Column:
+    """Apply a function to the texts that are not null, which should be few."""
+
+    @F.arrow_udf(from_arrow_type(returns))
+    def apply(texts: pa.Array) -> pa.Array:
+        if texts.null_count == len(texts):
+            return pa.nulls(len(texts), returns)
+        return pa.array([function(text) if text else None for text in texts.to_pylist()], returns)
+
+    return apply(text)
+
+
 def _is_other_type(value: Column, *allowed: str) -> Column:
     return ~F.schema_of_variant(value).isin(*allowed, "VOID")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.evaluation import computed_here
+from ordermill.functions.exact_json import EXACT_RECORD
 from ordermill.functions.file_names import file_date, file_month, is_daily_file, month_of_name
 from ordermill.functions.json_orders import (
     line_fields,
@@ -21,6 +22,7 @@ from ordermill.functions.json_orders import (
     own_fields,
     parse_orders,
     raw_columns,
+    reparse_orders,
 )
 from ordermill.operators.dedup import keep_first
 from ordermill.operators.validation import FileStatus, check_orders
@@ -32,11 +34,9 @@ from ordermill.storage.scratch import materialize
 # Unparsed text. ``file_status`` is set only where it is known without looking at the content.
 PIECE_SCHEMA = (
     "file_id bigint, origin string, member_pos int, source_file string, size_bytes bigint, "
-    "file_status string, first_pos int, is_last boolean, content binary"
+    "file_status string, first_pos int, array_no int, is_last boolean, content binary"
 )
 _OF_FILE = ("file_id", "origin", "member_pos", "source_file", "file_key", "file_status")
-# JSON allows a key twice in an object. Without this setting that would make a file unreadable.
-_LAST_KEY_WINS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
 
 def json_documents(files: DeliveredFiles) -> DataFrame:
@@ -47,6 +47,7 @@ def json_documents(files: DeliveredFiles) -> DataFrame:
         "name AS source_file",
         "CAST(NULL AS string) AS file_status",
         "0 AS first_pos",
+        "0 AS array_no",
         "true AS is_last",
     )
     documents = parse_whole_files(whole)
@@ -58,20 +59,22 @@ def json_documents(files: DeliveredFiles) -> DataFrame:
 
 def parse_whole_files(pieces: DataFrame) -> DataFrame:
     """Parse rows of ``PIECE_SCHEMA`` where they are, each on its own."""
-    pieces.sparkSession.conf.set(_LAST_KEY_WINS_SETTING, "true")
     is_daily = is_daily_file("source_file")
-    orders = F.when(is_daily, parse_orders(F.col("content")))
+    text = F.when(is_daily, F.try_validate_utf8(F.col("content").cast("string")))
+    parsed = pieces.withColumn("text", text)
+    parsed = parsed.select("*", computed_here(parse_orders(F.col("text"))).alias("parsed"))
+    orders = F.coalesce("parsed", reparse_orders(F.when(F.isnull("parsed"), F.col("text"))))
     status = (
         F.when(~is_daily, FileStatus.SKIPPED)
         .when(F.isnull("orders"), FileStatus.UNREADABLE)
         .when(F.size("orders") == 0, FileStatus.EMPTY)
         .otherwise(FileStatus.ORDERS)
     )
-    return pieces.select("*", computed_here(orders).alias("orders")).select(
+    return parsed.select("*", computed_here(orders).alias("orders")).select(
         *("file_id", "origin", "member_pos", "source_file", "size_bytes"),
         F.struct(delivery_key().alias("delivery"), "member_pos").alias("file_key"),
         F.coalesce("file_status", status).alias("file_status"),
-        *("first_pos", "is_last", "orders"),
+        *("first_pos", "array_no", "is_last", "orders"),
     )
 
 
@@ -79,7 +82,12 @@ def parse_split_files(pieces: DataFrame) -> DataFrame:
     """Parse the pieces of large files all over the cluster. One bad piece spoils its file."""
     spread_out = spread(pieces, "file_id", "origin", "member_pos", "first_pos")
     parsed = materialize(parse_whole_files(spread_out))
-    return spoil_together(parsed, F.col("file_key"), FileStatus.UNREADABLE)
+    documents = spoil_together(parsed, F.col("file_key"), FileStatus.UNREADABLE)
+    restarted = parsed.where("is_last AND array_no > 0").selectExpr("file_key", "array_no AS last")
+    if restarted.isEmpty():
+        return documents
+    documents = documents.join(restarted, "file_key", "left")
+    return documents.where("is_last OR last IS NULL OR array_no = last").drop("last")
 
 
 def spoil_together(documents: DataFrame, unit: Column, status: str) -> DataFrame:
@@ -133,7 +141,8 @@ def check_documents(documents: DataFrame) -> DataFrame:
         .withColumn("lines", line_fields(F.col("fields")))
         .select(*_OF_FILE, "order_pos", *_raw_columns())
     )
-    return check_orders(raw)
+    record = F.when(~F.col("is_valid"), F.coalesce("exact_record", "record"))
+    return check_orders(raw).withColumn("record", record).drop("exact_record")
 
 
 @cache
@@ -143,6 +152,7 @@ def _raw_columns() -> list[Column]:
         *raw_columns(fields, lines),
         mistyped_fields(fields, lines).alias("mistyped"),
         F.col("element").alias("record"),
+        fields[EXACT_RECORD].cast("string").alias("exact_record"),
     ]
 
 

@@ -8,11 +8,12 @@ number arrive in the order of their paths.
 from __future__ import annotations
 
 import re
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.file_names import base_name
@@ -27,6 +28,7 @@ LARGE_FILE_BYTES = 4 << 20
 WATCH_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
 _FILES_PER_TASK = 500
+_NAMES_PER_TASK = 500_000
 _BYTES_PER_TASK = 16 << 20
 _SCAN_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _NUMBER_PREFIX = r"^(-?\d+)~"
@@ -41,44 +43,40 @@ class DeliveredFiles:
 
 
 def in_folder(spark: SparkSession, location: str) -> DeliveredFiles:
-    """All files below a folder, or a single file. Hidden files are passed over."""
+    """All files below a folder, or a single file. Hidden files are passed over.
+
+    Spark's scan leaves out files of zero bytes, although an export that came empty is a fault that
+    has to be reported. They are taken from the listing that Spark made for the scan.
+    """
     reader = spark.read.format("binaryFile").schema(_SCAN_SCHEMA)
-    scanned = _file_rows(reader.option("recursiveFileLookup", True).load(_literal(location)))
-    files, empty = sort_by_size(scanned, location)
-    return with_more(files, empty)
+    scan = reader.option("recursiveFileLookup", True).load(_literal(location))
+    sizes = _sizes(scan)
+    files, listed = _sort_by_size(_file_rows(scan), sizes), scan._jdf.inputFiles()
+    if len(listed) == sizes.files:
+        return files
+    in_one_call = spark._jvm.org.apache.hadoop.util.StringUtils.join("\n", listed)
+    uris = pa.table({"uri": in_one_call.split("\n")})
+    path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
+    path = F.regexp_replace(path, r"^(\w+):///", "$1:/").alias("path")
+    empty = spark.createDataFrame(uris).select(path).join(scan, "path", "left_anti")
+    return with_more(files, _empty_rows(empty).coalesce(1 + len(listed) // _NAMES_PER_TASK))
 
 
 def watch_folder(spark: SparkSession, location: str) -> DataFrame:
-    """A stream of the files that appear below a folder. Pass its batches to ``sort_by_size``."""
+    """A stream of the files that appear below a folder. Pass its batches to ``in_delivery``."""
     reader = spark.readStream.format("binaryFile").schema(_SCAN_SCHEMA)
     return _file_rows(reader.options(**WATCH_OPTIONS).load(_literal(location)))
 
 
-def sort_by_size(scanned: DataFrame, location: str) -> tuple[DeliveredFiles, DataFrame | None]:
-    """Split scanned file rows by size, and add rows for the folder's empty files, if it has any.
-
-    Spark's scan leaves out files of zero bytes, although an export that came empty is a fault that
-    has to be reported. A listing of the folder finds them.
-    """
-    listing = _list_files(scanned.sparkSession, location)
-    figures = (F.count, F.sum, F.min, F.max)
-    count, total, smallest, largest = listing.agg(*(figure("length") for figure in figures)).first()
-    # By itself Spark gives a task 32 files at most, however tiny they are.
-    cores = scanned.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, count // _FILES_PER_TASK, (total or 0) // _BYTES_PER_TASK)
-
-    is_large = F.col("size_bytes") > LARGE_FILE_BYTES
-    large = empty = None
-    if largest is not None and largest > LARGE_FILE_BYTES:
-        large = scanned.where(is_large).drop("content").withColumn("path", F.col("origin"))
-    if smallest == 0:
-        empty = _named(listing.where("length = 0").withColumn("content", F.lit(b"")))
-    return DeliveredFiles(scanned.where(~is_large).coalesce(tasks), large), empty
+def in_delivery(scanned: DataFrame, location: str) -> tuple[DeliveredFiles, DataFrame]:
+    """A stream's new files, and rows for all files of zero bytes, which a stream never brings."""
+    empty = _list_files(scanned.sparkSession, location).where("length = 0")
+    return _sort_by_size(scanned, _sizes(scanned, "size_bytes")), _empty_rows(empty)
 
 
-def with_more(files: DeliveredFiles, small: DataFrame | None) -> DeliveredFiles:
-    """The files together with further small ones, if any."""
-    return files if small is None else DeliveredFiles(files.small.unionByName(small), files.large)
+def with_more(files: DeliveredFiles, small: DataFrame) -> DeliveredFiles:
+    """The files together with further small ones."""
+    return DeliveredFiles(files.small.unionByName(small), files.large)
 
 
 def in_rows(rows: DataFrame) -> DeliveredFiles:
@@ -141,6 +139,28 @@ def _literal(location: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(location))
 
 
+def _sizes(files: DataFrame, size: str = "length") -> Row:
+    return files.selectExpr(
+        "count(*) AS files", f"ifnull(sum({size}), 0) AS total", f"ifnull(max({size}), 0) AS most"
+    ).first()
+
+
+def _sort_by_size(rows: DataFrame, sizes: Row) -> DeliveredFiles:
+    # By itself Spark gives a task 32 files at most, however tiny they are.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, sizes.files // _FILES_PER_TASK, sizes.total // _BYTES_PER_TASK)
+    is_large = F.col("size_bytes") > LARGE_FILE_BYTES
+    small = rows.where(~is_large).coalesce(tasks)
+    if sizes.most <= LARGE_FILE_BYTES:
+        return DeliveredFiles(small)
+    large = rows.where(is_large).drop("content").withColumn("path", F.col("origin"))
+    return DeliveredFiles(small, large)
+
+
+def _empty_rows(paths: DataFrame) -> DataFrame:
+    return _named(paths.selectExpr("path", "0L AS length", "X'' AS content"))
+
+
 def _file_rows(scanned: DataFrame) -> DataFrame:
     """The filter on length reaches the scan, so the content of a large file is never loaded."""
     is_large = F.col("length") > LARGE_FILE_BYTES
@@ -159,15 +179,16 @@ def _named(scanned: DataFrame) -> DataFrame:
 
 
 def _list_files(spark: SparkSession, location: str) -> DataFrame:
-    """Paths and lengths of the files below a folder. The tasks share out its entries."""
-    root = str(SharedPath(spark, location))
-    tasks = min(spark.sparkContext.defaultParallelism, 64)
-
-    def list_share(row: Record, files: TaskFiles) -> Iterator[Record]:
-        for entry, size in files.entries(root, recursive=False):
-            if zlib.crc32(entry.encode()) % tasks == row["id"]:
-                found = files.entries(entry, recursive=True) if size is None else [(entry, size)]
-                yield from ({"path": path, "length": n} for path, n in found if n is not None)
-
-    shares = spark.range(tasks, numPartitions=tasks)
-    return expand_rows(shares, list_share, "path string, length bigint")
+    """Paths and lengths of the files below a folder. One task lists it, and many its subfolders."""
+
+    def open_up(row: Record, files: TaskFiles, recursive: bool) -> Iterator[Record]:
+        if row["length"] is not None:
+            yield row
+        else:
+            yield from ({"path": p, "length": n} for p, n in files.entries(row["path"], recursive))
+
+    schema = "path string, length bigint"
+    root = spark.sql("SELECT ? AS path, bigint(NULL) AS length", [str(SharedPath(spark, location))])
+    top = expand_rows(root, partial(open_up, recursive=False), schema)
+    top = top.repartition(spark.sparkContext.defaultParallelism, "path")
+    return expand_rows(top, partial(open_up, recursive=True), schema).where("length IS NOT NULL")

@@ -19,26 +19,43 @@ PIECE_BYTES = 1 << 20
 
 _IS_PUNCTUATION = bytes(byte in b'"[]{},' for byte in range(256))
 _NESTING = np.array([(byte in b"[{") - (byte in b"]}") for byte in range(256)], np.int8)
-_ORDERS_KEY = re.compile(rb'[{,]\s*"orders"\s*:\s*\[')
+# Each letter of the key may be written as an escape.
+_ORDERS = "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in "orders")
+_ORDERS_KEY = re.compile(rf'[{{,]\s*"{_ORDERS}"\s*:\s*(\[)?'.encode())
+_REOPENING = b'{"orders":['
 
 
 def split_document(stream: BinaryIO) -> Iterator[Record]:
-    """Yield each piece's ``content``, the position of its first order, and whether it is last."""
-    pending, first_pos = b"", 0
+    """Yield each piece's ``content``, the position of its first order, and whether it is last.
+
+    If the document gives the key again, ``array_no`` rises and positions start anew. Only the
+    pieces with the last piece's number hold the document's orders.
+    """
+    pending, first_pos, array_no = b"", 0, 0
+
+    def piece(content: bytes, is_last: bool) -> Record:
+        return dict(first_pos=first_pos, array_no=array_no, is_last=is_last, content=content)
+
     while block := stream.read(max(PIECE_BYTES, len(pending))):
         pending += block
-        commas = _commas_between_orders(pending) if len(pending) >= PIECE_BYTES else []
+        keys, commas = _scan(pending) if len(pending) >= PIECE_BYTES else (0, [])
         # Both sides of a cut keep a comma, so that a stray one still makes its piece malformed.
         if len(commas) >= 3:
-            cut = commas[-2]
-            yield {"first_pos": first_pos, "is_last": False, "content": pending[:cut] + b"]}"}
-            pending = b'{"orders":[' + pending[cut + 1 :]
+            if first_pos and keys > 1:
+                first_pos, array_no = 0, array_no + 1
+            yield piece(pending[: commas[-2]] + b"]}", is_last=False)
+            pending = _REOPENING + pending[commas[-2] + 1 :]
             first_pos += len(commas) - 1
-    yield {"first_pos": first_pos, "is_last": True, "content": pending}
+    if first_pos and _scan(pending)[0] > 1:
+        first_pos, array_no = 0, array_no + 1
+    yield piece(pending, is_last=True)
+
 
+def _scan(start: bytes) -> tuple[int, np.ndarray]:
+    """How often the start of a document has the key, and the offsets of the commas between orders.
 
-def _commas_between_orders(start: bytes) -> np.ndarray:
-    """Their offsets in the start of a document, if that breaks off inside the orders array."""
+    There are none unless the text breaks off inside an orders array.
+    """
     unescaped = start.replace(b"\\\\", b"__").replace(b'\\"', b"__")
     offsets = np.flatnonzero(np.frombuffer(unescaped.translate(_IS_PUNCTUATION), bool))
     signs = np.frombuffer(unescaped, np.uint8)[offsets]
@@ -47,7 +64,8 @@ def _commas_between_orders(start: bytes) -> np.ndarray:
     offsets, signs = offsets[outside_text], signs[outside_text]
 
     depth = np.cumsum(_NESTING[signs])
-    top_level = np.flatnonzero(depth < 2)
-    if not len(top_level) or not _ORDERS_KEY.match(start, offsets[top_level[-1]]):
-        return offsets[:0]
-    return offsets[(signs == ord(",")) & (depth == 2) & (offsets > offsets[top_level[-1]])]
+    top_level = offsets[depth < 2].tolist()
+    keys = [key for at in top_level if (key := _ORDERS_KEY.match(start, at))]
+    if not keys or keys[-1].start() != top_level[-1] or not keys[-1][1]:
+        return len(keys), offsets[:0]
+    return len(keys), offsets[(signs == ord(",")) & (depth == 2) & (offsets > top_level[-1])]

@@ -18,8 +18,8 @@ from ordermill.schema import PROFILE_FIELDS, TOTAL
 from ordermill.session import run_together
 from ordermill.sources.documents import check_documents, json_documents
 from ordermill.sources.feed import check_feed
-from ordermill.sources.files import DeliveredFiles, sort_by_size, watch_folder, with_more
-from ordermill.storage.scratch import cached
+from ordermill.sources.files import DeliveredFiles, in_delivery, watch_folder, with_more
+from ordermill.storage.scratch import cached, materialize
 from ordermill.storage.store import Store, Transaction
 from ordermill.storage.tables import ORDERS, Table
 from ordermill.streaming.deliveries import stream_into
@@ -114,9 +114,8 @@ def intake_log(checked: DataFrame) -> DataFrame:
 
 def _new_files(transaction: Transaction, scanned: DataFrame, folder: str) -> DeliveredFiles:
     """A delivery's files, along with the folder's empty files that were not reported before."""
-    files, empty = sort_by_size(scanned, folder)
-    if empty is None:
+    files, empty = in_delivery(scanned, folder)
+    unreported = materialize(empty.join(transaction.base.read(_EMPTY_FILES), "origin", "left_anti"))
+    if unreported.isEmpty():
         return files
-    reported = transaction.base.read(_EMPTY_FILES)
-    unreported = empty.join(reported, "origin", "left_anti")
     return with_more(files, transaction.append(_EMPTY_FILES, unreported))

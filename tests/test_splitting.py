@@ -6,11 +6,15 @@ import io
 import json
 from unittest.mock import patch
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ordermill.sources import splitting
 
+ESCAPED_KEY = r"\u006Frders"
+
+keys = st.sampled_from(["orders", ESCAPED_KEY, "Orders", "other"])
 texts = st.text('ab"\\,[]{}: é\n', max_size=8) | st.just("orders")
 values = st.recursive(
     st.none() | st.integers() | texts,
@@ -63,6 +67,20 @@ def test_damage_anywhere_shows_in_some_piece(content, piece_bytes, data):
     assert are_sound == (_orders(damaged) is not None)
 
 
-def test_a_large_document_gives_pieces_of_bounded_size():
-    content = json.dumps({"orders": [{"id": n, "note": "a,b]"} for n in range(20_000)]}).encode()
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.tuples(keys, st.lists(values, max_size=15)), max_size=4), st.integers(1, 60))
+def test_only_the_last_of_several_orders_arrays_counts(members, piece_bytes):
+    text = ",".join(f'"{key}":{json.dumps(array)}' for key, array in [("orders", [0]), *members])
+    content = f"{{{text}}}".encode()
+    pieces, found = _pieces(content, piece_bytes), []
+    for piece in (piece for piece in pieces if piece["array_no"] == pieces[-1]["array_no"]):
+        assert piece["first_pos"] == len(found)
+        found += _orders(piece["content"])
+    assert found == _orders(content)
+
+
+@pytest.mark.parametrize("key", ["orders", ESCAPED_KEY])
+def test_a_large_document_gives_pieces_of_bounded_size(key):
+    orders = json.dumps([{"id": n, "note": "a,b]"} for n in range(20_000)])
+    content = f'{{"{key}": {orders}}}'.encode()
     assert max(len(piece["content"]) for piece in _pieces(content, 10_000)) < 11_000
