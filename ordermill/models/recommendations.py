@@ -29,6 +29,8 @@ _MILLION = 1_000_000
 # Imagined buyers who bought nothing else. They damp the affinities of rarely bought variants.
 _DAMPING_BUYERS = 10
 _USERS_PER_BLOCK = 512
+_VARIANTS_PER_PACK = 4_096
+_PLACE_OF_OWNED = 0
 
 
 @dataclass(frozen=True)
@@ -83,32 +85,41 @@ class Recommender:
         return baskets.mapInArrow(rank, schema)
 
     def _rank_by_joins(self, baskets: DataFrame, picks: int) -> DataFrame:
-        """The same ranking for a catalogue of any size."""
+        """The same ranking for a catalogue of any size.
+
+        Affinities travel to a user's task in packs. Candidates are unpacked, summed and cut down to
+        the picks in that task, and are never shuffled or written.
+        """
         popular = OrderedGroups.of(
             self.catalogue.withColumn("rarity", -F.col("baskets")), [], ["rarity", "variant_id"]
         )
         popular = popular.with_columns(place=position()).rows.select("variant_id", "place")
-        related = self.affinities.groupBy("owned").agg(
-            F.collect_list(F.struct("variant_id", "affinity")).alias("related")
+        related = (
+            salted_join(materialize(self.affinities), popular, ["variant_id"], spread_by="owned")
+            .groupBy("owned", F.expr(f"place div {_VARIANTS_PER_PACK}"))
+            .agg(F.collect_list(F.struct("variant_id", "place", "affinity")).alias("pack"))
+            .select("owned", "pack")
         )
         owned = baskets.selectExpr("basket_id", "explode(variants) AS owned")
-        scored = salted_join(owned, related, ["owned"], spread_by="basket_id")
         # However many of the most bought variants a user owns, this leaves enough others.
         places = baskets.selectExpr(
             "basket_id", f"explode(sequence(1L, size(variants) + {picks})) AS place"
         )
         fillers = salted_join(places, popular, ["place"], spread_by="basket_id")
+        single = "array(named_struct('variant_id', {}, 'place', {}, 'affinity', 0L))".format
         candidates = (
-            scored.selectExpr("basket_id", "inline(related)", "false AS is_owned")
-            .union(fillers.selectExpr("basket_id", "variant_id", "0", "false"))
-            .union(owned.selectExpr("basket_id", "owned", "0", "true"))
+            salted_join(owned, related, ["owned"], spread_by="basket_id")
+            .select("basket_id", "pack")
+            .union(fillers.selectExpr("basket_id", single("variant_id", "place")))
+            .union(owned.selectExpr("basket_id", single("owned", _PLACE_OF_OWNED)))
+            .repartition("basket_id")
+            .selectExpr("basket_id", "inline(pack)")
             .groupBy("basket_id", "variant_id")
-            .agg(F.sum("affinity").alias("affinity"), F.bool_or("is_owned").alias("is_owned"))
-            .where("NOT is_owned")
+            .agg(F.sum("affinity").alias("affinity"), F.min("place").alias("place"))
+            .where(F.col("place") != _PLACE_OF_OWNED)
         )
-        placed = salted_join(materialize(candidates), popular, ["variant_id"], "basket_id")
         best_first = Window.partitionBy("basket_id").orderBy(F.desc("affinity"), "place")
-        ranked = placed.withColumn("pick_rank", F.row_number().over(best_first))
+        ranked = candidates.withColumn("pick_rank", F.row_number().over(best_first))
         return ranked.where(F.col("pick_rank") <= picks)
 
 

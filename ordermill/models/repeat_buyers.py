@@ -48,7 +48,7 @@ def evaluate_scores(scores: DataFrame) -> dict[str, float]:
 
     def area(ranking: Column) -> float:
         ranked = scores.select(ranking.cast("double").alias("rank"), _outcome().alias("label"))
-        return BinaryClassificationEvaluator(rawPredictionCol="rank").evaluate(ranked)
+        return BinaryClassificationEvaluator(rawPredictionCol="rank", numBins=0).evaluate(ranked)
 
     model, recency = run_together(
         scores.sparkSession, lambda: area(F.col("score")), lambda: area(-F.col("recency_days"))
