@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ordermill.functions.file_names import MONTHLY_TABLE_PREFIX
+from ordermill.schema import quote_name
 from ordermill.storage.store import Snapshot
+from ordermill.storage.tables import LINE_ITEMS, ORDERS, Table
 from ordermill.storage.views import register_months, register_tables
 
 SALES_BY_LOCALE = """
@@ -48,6 +51,44 @@ FROM ({monthly_rows})
 GROUP BY table_name
 """
 
+_FIELD_VALUES = """
+WITH entries AS (
+    SELECT {table_name} AS table_name, {amount} AS amount,
+           posexplode(array({columns})) AS (place, entry)
+    FROM {view}
+)
+SELECT table_name, place,
+       CASE WHEN schema_of_variant(entry) IN ('STRING', 'BOOLEAN', 'BIGINT')
+            THEN entry::string END AS value,
+       count(*) AS row_count,
+       CAST(coalesce(sum(amount), 0) AS decimal(28,2)) AS control_total
+FROM entries
+WHERE entry IS NOT NULL
+GROUP BY ALL
+"""
+
+
+def undeclared_values(snapshot: Snapshot) -> DataFrame:
+    """Rows and control totals per table, undeclared field and value, from the fields' columns.
+
+    Fractions, arrays and objects fall together under a null value.
+    """
+    register_tables(snapshot)
+
+    def values_of(table: Table, table_name: str, amount: str) -> DataFrame:
+        fields = list(snapshot.contents(table).fields)
+        names = snapshot.store.spark.table(table.name).columns[len(snapshot.read(table).columns) :]
+        columns = [f"CAST({name} AS variant)" for name in [*map(quote_name, names), "NULL"]]
+        sql = _FIELD_VALUES.format(
+            table_name=table_name, amount=amount, columns=", ".join(columns), view=table.name
+        )
+        field = F.lit(fields).cast("array<string>")[F.col("place")].alias("field")
+        answer = snapshot.store.spark.sql(sql)
+        return answer.select("table_name", field, "value", "row_count", "control_total")
+
+    orders = values_of(ORDERS, f"'{MONTHLY_TABLE_PREFIX}' || order_month", "total_price")
+    return orders.union(values_of(LINE_ITEMS, f"'{LINE_ITEMS.name}'", "quantity::decimal(28,2)"))
+
 
 def sales_by_locale(snapshot: Snapshot) -> DataFrame:
     """Monthly orders, buyers, revenue and units by the locale on the buyer's record."""

@@ -16,9 +16,8 @@ from ordermill.analytics.audits import control_totals
 from ordermill.loading import maintenance
 from ordermill.loading.archives import load_whole_archives
 from ordermill.loading.database import load_into_database
+from ordermill.loading.database_import import ImportMismatch, import_database
 from ordermill.loading.incremental import load_history, load_orders
-from ordermill.operators.normalize import kept_orders
-from ordermill.operators.validation import quarantined
 from ordermill.plans.catalogue import all_jobs
 from ordermill.plans.workspace import WORK_DIR_SETTING
 from ordermill.session import build_session
@@ -28,7 +27,7 @@ from ordermill.sources.downloads import fetch_archives
 from ordermill.sources.files import in_folder
 from ordermill.storage import views
 from ordermill.storage.database import Database
-from ordermill.storage.scratch import cached, scratch_folder
+from ordermill.storage.scratch import scratch_folder
 from ordermill.storage.store import ConcurrentWriteError, Store
 from ordermill.streaming.loads import stream_archives
 
@@ -44,7 +43,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("ordermill.plans").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (AnalysisException, ConcurrentWriteError) as error:
+    except (AnalysisException, ConcurrentWriteError, ImportMismatch) as error:
         raise SystemExit(str(error).strip().splitlines()[0]) from error
 
 
@@ -65,7 +64,9 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--strict", action="store_true", help="refuse a file for any fault in it")
     target = load.add_mutually_exclusive_group(required=True)
     target.add_argument("--store", help="folder of the Parquet tables")
-    target.add_argument("--jdbc-url", help=f"login from {' and '.join(_LOGIN_VARIABLES.values())}")
+    login = f"login from {' and '.join(_LOGIN_VARIABLES.values())}"
+    target.add_argument("--jdbc-url", help=login)
+    add("import", _import).add_argument("--jdbc-url", required=True, help=login)
 
     watch = add("watch", _watch)
     watch.add_argument("folder")
@@ -76,6 +77,8 @@ def _parser() -> argparse.ArgumentParser:
     add("status", _status)
     add("compact", _compact)
     add("repair", _repair)
+    unreferenced = add("unreferenced", _unreferenced)
+    unreferenced.add_argument("--keep", type=int, default=10, help="how many commits stay readable")
     add("jobs", _jobs, on_store=False)
 
     run = add("run", _run, on_store=False)
@@ -96,16 +99,30 @@ def _load(options: argparse.Namespace) -> None:
         options.error("--strict needs --store")
 
     spark = build_session()
-    files = in_folder(spark, _download(spark, options.sources) if are_urls else options.sources[0])
+    location, failed = _download(spark, options.sources) if are_urls else (options.sources[0], 0)
+    files = in_folder(spark, location)
     checked = check_documents(json_documents(files) if options.json else archive_documents(files))
     if options.store:
         load = load_whole_archives if options.strict else load_orders
-        _print_figures(asdict(load(Store(spark, options.store), checked)))
-        return
-    login = {key: os.environ[name] for key, name in _LOGIN_VARIABLES.items() if name in os.environ}
-    with cached(checked):
-        added = load_into_database(Database(spark, options.jdbc_url, login), kept_orders(checked))
-        _print_figures({**added, "refused orders and files": quarantined(checked).count()})
+        report = load(Store(spark, options.store), checked)
+    else:
+        report = load_into_database(_database(spark, options.jdbc_url), checked)
+    _print_figures(asdict(report))
+    if failed:
+        raise SystemExit(f"{failed} of the downloads failed; the others are loaded.")
+
+
+def _import(options: argparse.Namespace) -> None:
+    """Copy the order, line and user tables of a database into a new store."""
+    store = _store(options)
+    copied = import_database(_database(store.spark, options.jdbc_url), store)
+    _deliver(control_totals(copied.read).orderBy("table_name"))
+
+
+def _unreferenced(options: argparse.Namespace) -> None:
+    """List the folders that the latest commits no longer need. Nothing is removed."""
+    for folder in _store(options).unreferenced(options.keep):
+        print(folder)
 
 
 def _watch(options: argparse.Namespace) -> None:
@@ -152,14 +169,23 @@ def _store(options: argparse.Namespace) -> Store:
     return Store(build_session(), options.store)
 
 
-def _download(spark: SparkSession, urls: Sequence[str]) -> str:
-    """Numbering the downloads from the current time keeps ids rising from one run to the next."""
+def _database(spark: SparkSession, url: str) -> Database:
+    login = {key: os.environ[name] for key, name in _LOGIN_VARIABLES.items() if name in os.environ}
+    return Database(spark, url, login)
+
+
+def _download(spark: SparkSession, urls: Sequence[str]) -> tuple[str, int]:
+    """The folder of the downloads, and how many failed.
+
+    Numbering them from the current time keeps ids rising from one run to the next.
+    """
     numbered = list(enumerate(urls, start=time.time_ns() // 1_000))
     folder = scratch_folder(spark, "downloads")
     log = fetch_archives(spark.createDataFrame(numbered, "archive_id bigint, url string"), folder)
-    if failures := log.where("NOT fetched").collect():
-        raise SystemExit("\n".join(f"Cannot fetch {row.url}: {row.error}" for row in failures))
-    return folder
+    failures = log.where("NOT fetched").select("url", "error")
+    if failed := failures.count():
+        _deliver(failures)
+    return folder, failed
 
 
 def _deliver(result: DataFrame, output: str | None = None) -> None:
@@ -170,6 +196,10 @@ def _deliver(result: DataFrame, output: str | None = None) -> None:
 
 
 def _print_figures(figures: Mapping[str, object]) -> None:
-    width = max(map(len, figures))
-    for name, value in figures.items():
+    lines = {}
+    for name, figure in figures.items():
+        parts = figure if isinstance(figure, Mapping) else {"": figure}
+        lines |= {f"{name} {part}": value for part, value in parts.items()}
+    width = max(map(len, lines))
+    for name, value in lines.items():
         print(f"{name:<{width}}  {value}")

@@ -2,52 +2,87 @@
 
 from __future__ import annotations
 
-import re
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.json_orders import own_fields
+from ordermill.functions.json_orders import json_members, json_string
 from ordermill.schema import distinct_names
 
+logger = logging.getLogger(__name__)
 
-def discover_extra_fields(rows: DataFrame, min_share: float = 0.01) -> dict[str, str]:
-    """The undeclared fields that at least this share of rows has a value for, with a fitting type.
+# More columns than this are beyond what Spark can plan. Further fields stay in ``extra`` alone.
+MAX_FIELDS = 10_000
+# The type of a field that has only been null so far, and of one that is nested or changes its type.
+UNKNOWN, MIXED = "void", "variant"
 
-    The most common come first. A field that is nested or changes its type is text.
+
+def discover_extra_fields(rows: DataFrame) -> dict[str, str]:
+    """Every undeclared field, however rare, with a type that holds all its values.
+
+    The most common come first.
     """
-    kind = F.schema_of_variant("value")
+    raw = F.col("raw")
+    is_short_fraction = raw.contains(".") & raw.rlike(r"^-?[0-9.]{1,16}$")
     sql_type = (
-        F.when(F.every(kind == "BOOLEAN"), "boolean")
-        .when(F.every(kind == "BIGINT"), "bigint")
-        .when(F.every(kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")), "double")
-        .otherwise("string")
+        F.when(raw.startswith('"'), "string")
+        .when(raw.isin("true", "false"), "boolean")
+        .when(raw == "null", None)
+        .when(is_short_fraction, "double")
+        .when(raw.rlike("^-?[0-9]+$") & raw.try_cast("bigint").isNotNull(), "bigint")
+        .otherwise(MIXED)
     )
-    common = (
-        rows.select(F.explode(_extra_fields()).alias("field", "value"))
-        .where(~F.is_variant_null("value"))
+    found = (
+        rows.where("extra IS NOT NULL")
+        .select(json_members(F.col("extra")).alias("members"))
+        .select(F.explode_outer("members").alias("field", "raw"))
+        .where("field IS NOT NULL")
         .groupBy("field")
-        .agg(sql_type.alias("sql_type"), F.count("*").alias("rows"))
-        .where(F.col("rows") >= min_share * rows.count())
+        .agg(F.collect_set(sql_type).alias("types"), F.count("*").alias("rows"))
+        .orderBy(F.desc("rows"), "field")
     )
-    by_frequency = sorted(common.collect(), key=lambda found: (-found.rows, found.field))
-    return {found.field: found.sql_type for found in by_frequency}
+    return {row.field: _common_type(*row.types) for row in found.take(MAX_FIELDS + 1)}
+
+
+def merge_fields(known: Mapping[str, str], found: Mapping[str, str]) -> dict[str, str]:
+    """Both sets of fields. The known ones keep their place, and with it their column's name."""
+    fields = list({**known, **found})
+    if len(fields) > MAX_FIELDS:
+        logger.warning("Only %d undeclared fields get columns; see extra for the rest.", MAX_FIELDS)
+    return {
+        field: _common_type(known.get(field, UNKNOWN), found.get(field, UNKNOWN))
+        for field in fields[:MAX_FIELDS]
+    }
 
 
 def with_extra_columns(rows: DataFrame, fields: Mapping[str, str]) -> DataFrame:
-    """Add a column for each field and type. A value of another type is null; ``extra`` stays whole.
+    """Add a column for each field and type; pass fewer fields for a narrower table.
 
-    In a column's name, signs other than letters and digits become ``_``, and repeats get a number.
+    A column is named as its field, and a name that is taken gets a number. An absent key and JSON
+    null are null. ``extra`` stays whole.
     """
-    wanted = [re.sub(r"\W", "_", field) or "_" for field in fields]
-    names = distinct_names([*rows.columns, *wanted])[len(rows.columns) :]
+    if not fields:
+        return rows
+    *names, members = distinct_names([*rows.columns, *fields, "members"])[len(rows.columns) :]
     values = [
-        F.try_element_at("_fields", F.lit(field)).try_cast(sql_type).alias(name)
-        for name, (field, sql_type) in zip(names, fields.items())
+        _typed(F.nullif(F.try_element_at(members, F.lit(field)), F.lit("null")), kind).alias(name)
+        for name, (field, kind) in zip(names, fields.items())
     ]
-    return rows.withColumn("_fields", _extra_fields()).select("*", *values).drop("_fields")
+    return rows.withColumn(members, json_members(F.col("extra"))).select("*", *values).drop(members)
+
+
+def _typed(raw: Column, sql_type: str) -> Column:
+    """A value that no VARIANT can hold becomes an array with its JSON text."""
+    if sql_type == MIXED:
+        as_text = F.when(raw.isNotNull(), F.to_variant_object(F.array(raw)))
+        return F.coalesce(F.try_parse_json(raw), as_text)
+    if sql_type in ("string", UNKNOWN):
+        return F.coalesce(json_string(raw), raw)
+    return raw.try_cast(sql_type)
 
 
-def _extra_fields() -> Column:
-    return own_fields(F.try_parse_json("extra"))
+def _common_type(*types: str) -> str:
+    seen = set(types) - {UNKNOWN} or {UNKNOWN}
+    return seen.pop() if len(seen) == 1 else MIXED

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_KEYS = 1_000_000
 # Up to this size, stored keys are joined faster than they could be thinned out.
 SMALL_KEY_BYTES = 16 << 20
+MAX_KEY_RANGES = 16
+_KEY_CELLS = 4_096
 
 
 def drop_stored(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
@@ -20,8 +23,30 @@ def drop_stored(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
 
 
 def narrowed_to(stored: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
-    """At least those stored rows that a delivery touches; see :func:`set_aside_untouched`."""
-    return set_aside_untouched(stored, delivered, key)[0]
+    """At least those stored rows that a delivery touches.
+
+    Of a large table only the delivery's key ranges are scanned. Ids rise with time, so Parquet's
+    statistics then skip most of the history. :func:`set_aside_untouched` thins out what is left.
+    """
+    if _is_small(stored.select(key)):
+        return stored
+    ranges = [f"{key} BETWEEN {low} AND {high}" for low, high in key_ranges(delivered, key)]
+    touched, _ = set_aside_untouched(stored, delivered, key)
+    return touched.where(" OR ".join([f"{key} IS NULL", *ranges]))
+
+
+def key_ranges(rows: DataFrame, key: str) -> list[tuple[int, int]]:
+    """At most ``MAX_KEY_RANGES`` closed ranges that hold all keys and leave out the widest gaps."""
+    low, high = rows.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return []
+    cell = F.shiftright(key, ((high - low) // _KEY_CELLS).bit_length())
+    cells = rows.dropna(subset=key).groupBy(cell).agg(F.min(key), F.max(key)).collect()
+    spans = sorted(tuple(row[1:]) for row in cells)
+    gaps = [(end, start) for (_, end), (start, _) in pairwise(spans) if start - end > 1]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_KEY_RANGES - 1]
+    borders = [low, *chain.from_iterable(sorted(widest)), high]
+    return list(zip(borders[::2], borders[1::2]))
 
 
 def set_aside_untouched(
@@ -55,6 +80,10 @@ def salted_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate from the file sizes, made without reading anything."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def _is_small(keys: DataFrame) -> bool:
-    """Judged by the optimizer's estimate from the file sizes, without reading anything."""
-    return keys._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < SMALL_KEY_BYTES
+    return estimated_bytes(keys) < SMALL_KEY_BYTES

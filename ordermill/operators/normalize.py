@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ordermill.operators.dedup import last_copy_in_first_file
-from ordermill.operators.joins import drop_stored, narrowed_to
+from ordermill.operators.joins import MAX_BROADCAST_KEYS, drop_stored, narrowed_to
 from ordermill.operators.validation import valid_orders
+from ordermill.storage.scratch import cached
 from ordermill.storage.tables import Table
 
 
@@ -21,6 +26,26 @@ def unseen_orders(copies: DataFrame, stored: DataFrame) -> DataFrame:
     return drop_stored(kept, narrowed_to(stored, copies, "order_id"), "order_id")
 
 
+@contextmanager
+def cached_unseen_orders(copies: DataFrame, stored: DataFrame) -> Iterator[DataFrame | None]:
+    """:func:`unseen_orders` for wide rows, cached for a block; None if there is none.
+
+    The new ids are found on the key column alone. If they are few, the copies of stored orders are
+    then dropped where they lie, without being sorted or shuffled.
+    """
+    ids = copies.select("order_id")
+    new_ids = drop_stored(ids.distinct(), narrowed_to(stored, ids, "order_id"), "order_id")
+    with cached(new_ids):
+        count = new_ids.count()
+        if count <= MAX_BROADCAST_KEYS:
+            new_copies = copies.join(F.broadcast(new_ids), "order_id", "left_semi")
+            orders = last_copy_in_first_file(new_copies, "order_id")
+        else:
+            orders = last_copy_in_first_file(copies, "order_id").join(new_ids, "order_id")
+        with cached(orders) if count else nullcontext() as unseen:
+            yield unseen
+
+
 def kept_lines(orders: DataFrame) -> DataFrame:
     """The one copy of each line of these orders that a load keeps."""
     return last_copy_in_first_file(unnest_lines(orders), "line_item_id")

@@ -66,7 +66,7 @@ def split_by_known(delivered: DataFrame, stored: DataFrame) -> tuple[DataFrame,
 
 
 def merge_users(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The user table after a delivery, with each row's ``last_action``: inserted, updated or kept.
+    """The user table after a delivery.
 
     Totals add up and the span widens. The profile is replaced whole, and only by a strictly later
     order, so a late delivery never undoes newer contact details. Columns that only the stored
@@ -78,7 +78,7 @@ def merge_users(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     is_newer = (
         "coalesce(new.max_processed_at > old.max_processed_at, new.max_processed_at IS NOT NULL)"
     )
-    others = [name for name in stored.columns if name not in {*USERS.columns, "last_action"}]
+    others = [name for name in stored.columns if name not in USERS.columns]
     merged = both.selectExpr(
         "coalesce(old.user_id, new.user_id) AS user_id",
         *(f"IF({is_newer}, new.{name}, old.{name}) AS {name}" for name in PROFILE_FIELDS),
@@ -89,13 +89,21 @@ def merge_users(stored: DataFrame, delivered: DataFrame) -> DataFrame:
         "greatest(old.max_processed_at, new.max_processed_at) AS max_processed_at",
         "new.total_days",
         *(f"old.{quote_name(name)}" for name in others),
-        """CASE WHEN old.total_orders IS NULL THEN 'inserted'
-                WHEN new.total_orders IS NULL THEN 'kept'
-                ELSE 'updated' END AS last_action""",
     )
     return with_total_days(merged)
 
 
+def with_action(after: DataFrame, before: DataFrame) -> DataFrame:
+    """A user table with what loads did to each row since ``before``: inserted, updated or kept."""
+    earlier = before.selectExpr("user_id AS earlier_id", "total_orders AS earlier_orders")
+    return after.join(earlier, F.expr("user_id <=> earlier_id"), "left").selectExpr(
+        *map(quote_name, after.columns),
+        """CASE WHEN earlier_orders IS NULL THEN 'inserted'
+                WHEN earlier_orders = total_orders THEN 'kept'
+                ELSE 'updated' END AS action""",
+    )
+
+
 def _active_span() -> list[Column]:
     return [
         F.min("processed_at").alias("min_processed_at"),

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.analytics import audits, deliveries
+from ordermill.analytics import analyst_sql, audits, deliveries
 from ordermill.functions.money import sum_amounts
 from ordermill.loading.archives import (
     ARCHIVE_OUTCOMES,
@@ -16,12 +18,14 @@ from ordermill.loading.archives import (
     load_whole_archives,
     trial_load,
 )
+from ordermill.loading.incremental import load_orders
 from ordermill.operators.validation import quarantined
 from ordermill.plans.workspace import empty_store, landed_archives, store_copy
 from ordermill.sources.archives import archive_documents
 from ordermill.sources.dataset import Dataset
 from ordermill.sources.downloads import download_rows
 from ordermill.sources.files import DeliveredFiles, in_folder, in_rows
+from ordermill.storage import views
 from ordermill.storage.tables import LINE_ITEMS, ORDERS, USERS
 
 
@@ -40,6 +44,19 @@ def load_archives_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(USERS).select(*USERS.columns)
 
 
+def load_with_growing_schema(
+    spark: SparkSession, data_dir: str, second_run_from: datetime = datetime(2024, 3, 1, tzinfo=UTC)
+) -> DataFrame:
+    """Load archives whose fields change, in two runs; return each undeclared column's values."""
+    store, archives = empty_store(spark), Dataset(spark, data_dir).archives()
+    is_early = F.col("fetched_at") < F.lit(second_run_from)
+    for delivery in archives.where(is_early), archives.where(~is_early):
+        load_orders(store, check_archives(in_rows(download_rows(delivery))))
+        views.register_tables(store.snapshot())
+        views.register_months(store.snapshot())
+    return analyst_sql.undeclared_values(store.snapshot())
+
+
 def load_archives_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each archive wholly or not at all; return its outcome and what it added."""
     store = empty_store(spark)

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.analytics import audits, deliveries
 from ordermill.loading import steps
 from ordermill.loading.incremental import OrderLoad, load_history, load_orders
-from ordermill.operators.extra_columns import discover_extra_fields, with_extra_columns
+from ordermill.operators.extra_columns import MIXED, discover_extra_fields, with_extra_columns
 from ordermill.plans.workspace import empty_store, store_copy, work_folder
-from ordermill.schema import TIME_FIELDS
+from ordermill.schema import TIME_FIELDS, distinct_names
 from ordermill.sources.dataset import Dataset
 from ordermill.sources.feed import batch_numbers, check_feed, split_off_last_batch
 from ordermill.storage.store import Store
@@ -51,7 +53,8 @@ def load_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier, last = split_off_last_batch(Dataset(spark, data_dir).spread_feed())
     load_orders(store, check_feed(earlier))
     with OrderLoad.prepare(store.begin(), check_feed(last)) as abandoned:
-        abandoned.write_orders()
+        if abandoned is not None:
+            abandoned.write_orders()
 
     reopened = Store(spark, str(store.root))
     load_orders(reopened, check_feed(last))
@@ -74,9 +77,14 @@ def orders_monthly_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_with_discovered_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's order table with a typed column for each common field that was not declared."""
+    """The feed's order table with a typed column for each field that was not declared.
+
+    It suits tools without VARIANT or quoted names: mixed fields are text, and signs become ``_``.
+    """
     orders = orders_monthly_table(spark, data_dir)
-    return with_extra_columns(orders, discover_extra_fields(orders))
+    fields = discover_extra_fields(orders)
+    wide = with_extra_columns(orders, {f: "string" if t == MIXED else t for f, t in fields.items()})
+    return wide.toDF(*distinct_names(re.sub(r"\W", "_", name) or "_" for name in wide.columns))
 
 
 def append_new_orders(spark: SparkSession, data_dir: str) -> DataFrame:

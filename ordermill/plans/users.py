@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermill.analytics import buyers
 from ordermill.loading import steps
-from ordermill.operators.users import summarize_users
+from ordermill.operators.users import summarize_users, with_action
 from ordermill.plans.workspace import store_copy
 from ordermill.sources.dataset import Dataset
 from ordermill.storage.tables import USER_STAGING, USERS
@@ -35,7 +35,7 @@ def upsert_user_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed's new orders into the stored users; return the table and what was done."""
     data = Dataset(spark, data_dir)
     merged = steps.merge_into_users(store_copy(data), data.kept_feed_orders())
-    return merged.read(USERS).withColumnRenamed("last_action", "action")
+    return with_action(merged.read(USERS), data.stored(USERS))
 
 
 def user_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:

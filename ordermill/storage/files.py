@@ -42,13 +42,6 @@ class SharedPath:
         found = (entry.getPath().getName() for entry in self._system.listStatus(self._path))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
-    def count(self, pattern: str) -> int:
-        """How many names in this folder match a glob pattern."""
-        if not self.exists():
-            return 0
-        matches = self._spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
-        return len(self._system.listStatus(self._path, matches))
-
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._path)

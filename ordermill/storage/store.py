@@ -2,27 +2,34 @@
 
 Every write goes to a new folder, ``<table>/write=<id>``, and nothing is ever overwritten. A
 numbered JSON file in ``commits/`` then names the folders that make up each table. Readers follow
-the latest commit, so what a stopped job left behind is invisible and needs no clean-up.
+the latest commit, so what a stopped job left behind is invisible. The store deletes nothing itself;
+``Store.unreferenced`` names what can go.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass, field
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.operators.extra_columns import discover_extra_fields, merge_fields
+from ordermill.operators.joins import estimated_bytes
 from ordermill.schema import ddl, quote_name
 from ordermill.storage.files import SharedPath
 from ordermill.storage.tables import Table
 
-_MONTH = "order_month"
+BUCKET_BYTES = 32 << 20
+MAX_BUCKETS = 4_096
+
+_MONTH, _BUCKET = "order_month", "key_bucket"
 _WRITERS_PER_MONTH = 8
 _BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -33,11 +40,17 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class _Contents:
-    """One table in one commit: its columns, its own folders, and Parquet data linked in."""
+    """One table in one commit: its columns, its own folders, and Parquet data linked in.
+
+    ``fields`` are the undeclared fields seen so far, with their types. If ``buckets`` is above 1,
+    each folder holds the keys of one hash bucket.
+    """
 
     columns: dict[str, str]
     folders: list[str] = field(default_factory=list)
     linked: list[str] = field(default_factory=list)
+    fields: dict[str, str] = field(default_factory=dict)
+    buckets: int = 1
 
 
 class Store:
@@ -48,9 +61,9 @@ class Store:
         self.root = SharedPath(spark, root)
         self._commits = self.root / "commits"
 
-    def snapshot(self) -> Snapshot:
-        """The tables as of the latest commit. Later commits don't affect it."""
-        version = self._commits.count("[0-9]*.json")
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """The tables as of a commit, by default the latest. Later commits don't affect it."""
+        version = self._latest_version() if version is None else version
         if version == 0:
             return Snapshot(self, 0, {}, {})
         commit = json.loads(self._commit_file(version).read_text())
@@ -71,6 +84,41 @@ class Store:
         commits = self.spark.read.schema(schema).json(str(self._commits.ensure_folder()))
         return commits.where("report IS NOT NULL").select("version", "report.*")
 
+    def unreferenced(self, keep_versions: int = 1) -> list[str]:
+        """The folders that the store wrote and that none of its latest commits names.
+
+        They can be removed while no job is writing. Linked data is never among them.
+        """
+        latest = self._latest_version()
+        versions = range(max(latest - max(keep_versions, 1), 0) + 1, latest + 1)
+        used = {
+            path
+            for version in versions
+            for name, contents in self.snapshot(version).tables.items()
+            for path in [*(f"{self.root}/{name}/{f}" for f in contents.folders), *contents.linked]
+        }
+        partly_used = {path.rsplit("/", up)[0] for path in used for up in (1, 2)} - used
+
+        def unused(folder: SharedPath) -> list[str]:
+            if str(folder) not in partly_used:
+                return [] if str(folder) in used else [str(folder)]
+            return [path for name in folder.names() for path in unused(folder / name)]
+
+        tables = [self.root / name for name in self.root.names()]
+        writes = [t / name for t in tables for name in t.names() if name.startswith("write=")]
+        return [path for write in writes for path in unused(write)]
+
+    def _latest_version(self) -> int:
+        """Commits are numbered without gaps, so a few probes find the last of any history."""
+
+        def is_missing(version: int) -> bool:
+            return not self._commit_file(version).exists()
+
+        bound = 1
+        while not is_missing(bound):
+            bound *= 2
+        return bisect_left(range(1, bound), True, lo=bound // 2, key=is_missing)
+
     def _commit_file(self, version: int) -> SharedPath:
         return self._commits / f"{version:010d}.json"
 
@@ -102,7 +150,9 @@ class Snapshot:
         folders = [f for f in contents.folders if months is None or _month_of(f) in months]
         if folders:
             base = f"{self.store.root}/{table.name}"
-            reader = spark.read.schema(f"{schema}, write string").option("basePath", base)
+            reader = spark.read.schema(schema)
+            if table.by_month:
+                reader = reader.schema(f"{schema}, write string").option("basePath", base)
             own = reader.parquet(*(f"{base}/{folder}" for folder in folders))
             # Spark reads the partition of an empty text back as null.
             month = {_MONTH: f"coalesce({_MONTH}, '') AS {_MONTH}"} if table.by_month else {}
@@ -157,7 +207,32 @@ class Transaction:
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Put ``rows`` in place of the whole table. They may be derived from it."""
-        return self._write(table, rows, _Contents(table.columns))
+        fields = self.pending().contents(table).fields
+        return self._write(table, rows, _Contents(table.columns, fields=fields))
+
+    def clear(self, table: Table) -> None:
+        """Empty a table without writing anything."""
+        self._tables[table.name] = _Contents(table.columns)
+
+    def update(
+        self, table: Table, keys: DataFrame, change: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Replace the hash buckets that hold these keys by what ``change`` makes of their rows.
+
+        The files of all other buckets are left alone. A table that has no buckets yet, or has
+        outgrown them, is rewritten whole with enough of them.
+        """
+        old, stored = self.pending().contents(table), self.pending().read(table)
+        needed = min(1 << (estimated_bytes(stored) // BUCKET_BYTES).bit_length(), MAX_BUCKETS)
+        if old.buckets == 1 or needed > 2 * old.buckets:
+            kept = _Contents(table.columns, fields=old.fields)
+            return self._write(table, change(stored), kept, needed)
+        found = keys.select(_bucket_of(table, old.buckets)).distinct().collect()
+        names = {f"{_BUCKET}={row[0]}" for row in found}
+        touched = [folder for folder in old.folders if folder.rpartition("/")[2] in names]
+        part = replace(self.pending(), tables={table.name: replace(old, folders=touched)})
+        kept = replace(old, folders=sorted({*old.folders} - {*touched}))
+        return self._write(table, change(part.read(table)), kept, old.buckets)
 
     def replace_months(self, table: Table, months: Collection[str], rows: DataFrame) -> DataFrame:
         """Put ``rows`` in place of some months and leave the files of all others alone."""
@@ -165,13 +240,13 @@ class Transaction:
         if old.linked:
             raise ValueError(f"{table.name} has linked data, which is not laid out by month")
         others = [folder for folder in old.folders if _month_of(folder) not in months]
-        return self._write(table, rows, _Contents(old.columns, others))
+        return self._write(table, rows, replace(old, folders=others))
 
     def link(self, table: Table, path: str) -> None:
         """Add existing Parquet data to a table without copying it. It is only ever read."""
         old = self.pending().contents(table)
         linked = [*old.linked, str(SharedPath(self.spark, path))]
-        self._tables[table.name] = _Contents(old.columns, old.folders, linked)
+        self._tables[table.name] = replace(old, linked=linked, buckets=1)
 
     def mark_progress(self, stream: str, delivery: int) -> None:
         """Record with this commit that a stream's delivery has been taken in."""
@@ -191,18 +266,31 @@ class Transaction:
         )
         return after
 
-    def _write(self, table: Table, rows: DataFrame, kept: _Contents) -> DataFrame:
+    def _write(self, table: Table, rows: DataFrame, kept: _Contents, buckets: int = 1) -> DataFrame:
         columns = _widened(table, kept.columns, dict(rows.dtypes))
         write = f"write={uuid4().hex}"
         path = self.base.store.root / f"{table.name}/{write}"
         if table.by_month:
             _arranged_by_month(rows, table.key).write.partitionBy(_MONTH).parquet(str(path))
             folders = [f"{write}/{name}" for name in path.names()]
+        elif buckets > 1:
+            bucketed = rows.withColumn(_BUCKET, _bucket_of(table, buckets))
+            bucketed.hint("rebalance", _BUCKET).write.partitionBy(_BUCKET).parquet(str(path))
+            folders = [f"{write}/{name}" for name in path.names()]
         else:
             rows.write.parquet(str(path))
             folders = [write]
-        self._tables[table.name] = _Contents(columns, kept.folders + folders, kept.linked)
-        return self.spark.read.schema(rows.schema).parquet(str(path))
+        written = self.spark.read.schema(rows.schema).parquet(str(path)).drop(_BUCKET)
+        fields = kept.fields
+        if table.open_schema and "extra" in rows.columns:
+            fields = merge_fields(fields, discover_extra_fields(written))
+        contents = _Contents(columns, kept.folders + folders, kept.linked, fields, buckets)
+        self._tables[table.name] = contents
+        return written
+
+
+def _bucket_of(table: Table, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(table.key), F.lit(buckets))
 
 
 def _arranged_by_month(rows: DataFrame, key: str) -> DataFrame:

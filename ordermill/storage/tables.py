@@ -12,12 +12,16 @@ ANALYST_KEY = "index"
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's name, declared columns and key. One with a key can be laid out by month."""
+    """A table's name, declared columns and key. One with a key can be laid out by month.
+
+    With ``open_schema``, the store keeps track of the undeclared fields in the column ``extra``.
+    """
 
     name: str
     columns: dict[str, str]
     key: str | None = None
     by_month: bool = False
+    open_schema: bool = False
 
 
 ORDERS = Table(
@@ -35,6 +39,7 @@ ORDERS = Table(
     },
     key="order_id",
     by_month=True,
+    open_schema=True,
 )
 
 LINE_ITEMS = Table(
@@ -49,6 +54,7 @@ LINE_ITEMS = Table(
         "extra": "string",
     },
     key="line_item_id",
+    open_schema=True,
 )
 
 USERS = Table(

@@ -9,9 +9,10 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from ordermill.functions.file_names import MONTHLY_TABLE_PREFIX
+from ordermill.operators.extra_columns import with_extra_columns
 from ordermill.schema import distinct_names
 from ordermill.storage.store import Snapshot
-from ordermill.storage.tables import ANALYST_KEY, ANALYST_TABLES, ORDERS, QUARANTINE
+from ordermill.storage.tables import ANALYST_KEY, ANALYST_TABLES, ORDERS, QUARANTINE, Table
 
 _MONTH_PATTERN = r"[0-9]{4}_[0-9]{2}"
 
@@ -20,11 +21,10 @@ def register_tables(snapshot: Snapshot) -> None:
     """Create the views ``orders``, ``order_line_item_mapping``, ``user_stats``, ``user_staging``.
 
     Each has its key column under the name ``index``. What the loads refused is in ``quarantine``.
-    All views show the same version of the store.
+    Every undeclared field that a load has seen is a column. All views show the same version.
     """
     for table in ANALYST_TABLES:
-        rows = snapshot.read(table).withColumnRenamed(table.key, ANALYST_KEY)
-        rows.createOrReplaceTempView(table.name)
+        analyst_rows(snapshot, table).createOrReplaceTempView(table.name)
     snapshot.read(QUARANTINE).createOrReplaceTempView(QUARANTINE.name)
 
 
@@ -33,7 +33,7 @@ def register_months(snapshot: Snapshot) -> dict[str, str]:
 
     A query on such a view opens only that month's files.
     """
-    orders = snapshot.read(ORDERS).withColumnRenamed(ORDERS.key, ANALYST_KEY)
+    orders = analyst_rows(snapshot, ORDERS)
     months = [month for month in snapshot.months(ORDERS) if re.fullmatch(_MONTH_PATTERN, month)]
     views = {month: MONTHLY_TABLE_PREFIX + month for month in months}
     for month, name in views.items():
@@ -41,6 +41,12 @@ def register_months(snapshot: Snapshot) -> dict[str, str]:
     return views
 
 
+def analyst_rows(snapshot: Snapshot, table: Table) -> DataFrame:
+    """A table as its view shows it. The last columns are its undeclared fields, in their order."""
+    rows = snapshot.read(table).withColumnRenamed(table.key, ANALYST_KEY)
+    return with_extra_columns(rows, snapshot.contents(table).fields)
+
+
 def query(snapshot: Snapshot, sql: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
     """Answer an analyst's SQL from the store. ``:name`` in the text stands for a parameter."""
     register_tables(snapshot)

@@ -31,17 +31,20 @@ DAILY_SALES = Table(
     key="order_date",
 )
 # What each order added to its day. It tells which orders, and which buyers of a day, are counted.
+# It is laid out by the month of that day, so a delivery looks up buyers only where it has sales.
 _COUNTED_SALES = Table(
     "counted_sales",
     {
         "order_id": "bigint",
         "order_date": "date",
+        "order_month": "string",
         "user_id": "bigint",
         "total_price": AMOUNT,
         "is_cancelled": "boolean",
         "units": "bigint",
     },
     key="order_id",
+    by_month=True,
 )
 
 
@@ -59,9 +62,14 @@ def stream_sales_by_day(store: Store, feed: DataFrame, every: str | None = None)
 def _add_sales(transaction: Transaction, copies: DataFrame) -> None:
     """Add a delivery's uncounted orders to their UTC days."""
     counted = transaction.base.read(_COUNTED_SALES)
-    sales = columns_of(_COUNTED_SALES, unseen_orders(copies, counted))
-    sales = transaction.append(_COUNTED_SALES, sales)
-    counted_buyers = _buyer_days(narrowed_to(counted, sales, "user_id"))
+    month = F.date_format("order_date", "yyyy_MM")
+    sales = unseen_orders(copies, counted).withColumn("order_month", month)
+    sales = transaction.append(_COUNTED_SALES, columns_of(_COUNTED_SALES, sales))
+    months = transaction.pending().added_since(transaction.base).months(_COUNTED_SALES)
+    if not months:
+        return
+    in_months = transaction.base.read(_COUNTED_SALES, months)
+    counted_buyers = _buyer_days(narrowed_to(in_months, sales, "user_id"))
 
     order_figures = sales.selectExpr(
         "order_date",

@@ -12,10 +12,11 @@ import pytest
 from pyspark.sql import SparkSession
 
 from ordermill.models import recommendations
-from ordermill.operators import cooccurrence, joins, ordered
+from ordermill.operators import components, cooccurrence, joins, ordered
 from ordermill.session import build_session
 from ordermill.sources import archives, dataset, files, splitting
 from ordermill.storage import database
+from ordermill.storage import store as stores
 from ordermill.storage.store import Store
 from tests.support.jobs import run_jobs
 from tests.support.made_up import write_awkward_dataset
@@ -30,6 +31,8 @@ _TINY_LIMITS = (
     (archives, "SHARE_BYTES", 1_500),
     (splitting, "PIECE_BYTES", 2_000),
     (recommendations, "MAX_BROADCAST_VARIANTS", 0),
+    (components, "EDGES_PER_TASK", 40),
+    (stores, "BUCKET_BYTES", 2_000),
     (database, "ROWS_PER_CONNECTION", 15),
 )
 

@@ -7,7 +7,7 @@ import json
 import re
 import zipfile
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
@@ -18,6 +18,7 @@ from ordermill.schema import (
     MONEY_FIELDS,
     PROFILE_FIELDS,
     RAW_ORDER_FIELDS,
+    REQUIRED_FIELDS,
     TIME_FIELDS,
 )
 from tests.support.compare import table_records
@@ -124,6 +125,34 @@ def typed(element: object) -> dict | None:
     return None if None in required else {**order, **derived, "element": element}
 
 
+def faults(element: object) -> list[tuple[str, str, str | None]]:
+    """The field, problem and raw value of everything that is wrong with a JSON order."""
+    order, found = element if isinstance(element, dict) else {}, []
+    for name, kind in RAW_ORDER_FIELDS.items():
+        value = order.get(name)
+        if value is None:
+            found += [(name, "missing", None)] * (name in REQUIRED_FIELDS)
+        elif name in MONEY_FIELDS + TIME_FIELDS:
+            is_plain = isinstance(value, (str, Decimal))
+            text = str(value) if is_plain else json.dumps(value, separators=(",", ":"))
+            if _fails(amount if name in MONEY_FIELDS else instant, text):
+                found.append((name, "malformed", text))
+        elif _fails(_expect, value, kind):
+            found.append((name, "wrong_type", None))
+
+    lines = order.get("line_items")
+    if lines is None:
+        return [*found, ("line_items", "missing", None)]
+    if not isinstance(lines, list):
+        return [*found, ("line_items", "wrong_type", None)]
+    lines = [line if isinstance(line, dict) else {} for line in lines]
+    if any(_fails(_expect, line.get(name), "bigint") for line in lines for name in LINE_FIELDS):
+        found.append(("line_items", "wrong_type", None))
+    if any(line.get("id") is None for line in lines):
+        found.append(("line_items.id", "missing", None))
+    return found
+
+
 def valid_copies(files: Iterable[File]) -> list[dict]:
     return [order for file in files for order in file.valid]
 
@@ -180,6 +209,14 @@ def users_of(orders: list[dict], stored: Iterable[dict] = ()) -> list[dict]:
     return users
 
 
+def _fails(check: Callable, *arguments: object) -> bool:
+    try:
+        check(*arguments)
+    except (ValueError, InvalidOperation):
+        return True
+    return False
+
+
 def _expect(value: object, kind: str) -> object:
     is_too_big = type(value) is int and not -(2**63) <= value < 2**63
     if is_too_big or type(value) not in (_PYTHON_TYPES[kind], type(None)):

@@ -89,3 +89,4 @@ USERS_AFTER_SECOND = [
 ORDERS_PER_MONTH = [("2017_10", 3), ("2017_11", 4), ("2017_12", 3)]
 LINE_ORDERS = [(101, 1), (102, 1), (103, 3), (104, 4), (105, 5), (106, 6), (107, 7), (108, 8)]
 STAGED_SPEND = [(None, Decimal("2.00")), (10, Decimal("30.00")), (20, Decimal("4.50"))]
+SECOND_FILES_BY_TABLE = {"orders__2017_10": 1, "orders__2017_12": 2}

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from ordermill.cli import main
+from ordermill import cli
 from tests.support import two_deliveries as story
 from tests.support.made_up import document, zipped
 
@@ -16,7 +16,7 @@ def ordermill(spark, capsys):
     """Runs a command in the tests' session, whose time zone is put back afterwards."""
 
     def run(*arguments) -> str:
-        main([str(argument) for argument in arguments])
+        cli.main([str(argument) for argument in arguments])
         return re.sub(" +", " ", capsys.readouterr().out)
 
     zone = spark.conf.get("spark.sql.session.timeZone")
@@ -51,7 +51,21 @@ def test_mistakes_end_with_a_short_message(ordermill, tmp_path):
 def test_load_into_a_database(ordermill, inbox, tmp_path):
     url = f"jdbc:derby:memory:{tmp_path.name};create=true"
     shown = ordermill("load", inbox, "--jdbc-url", url)
-    assert "user_stats 5" in shown and "refused orders and files 1" in shown
+    assert "rows_added user_stats 5" in shown and "rows_added quarantine 1" in shown
+    imported = ordermill("import", "--jdbc-url", url, "--store", tmp_path / "store")
+    assert "orders__2017_12| 3| 3| 44.00|" in imported
+
+
+def test_a_failed_download_ends_in_an_error_after_the_rest_is_loaded(
+    ordermill, inbox, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(cli, "_URL_SCHEMES", ("file://",))
+    store = ("--store", tmp_path / "store")
+    with pytest.raises(SystemExit, match="1 of the downloads failed"):
+        ordermill("load", (inbox / "gone").as_uri(), (inbox / "export [1].zip").as_uri(), *store)
+    counts = "SELECT (SELECT count(*) FROM orders) o, (SELECT count(*) FROM quarantine) q"
+    assert "| 6| 1|" in ordermill("sql", counts, *store)
+    assert ordermill("unreferenced", *store) == ""
 
 
 def test_run_a_job_by_name(ordermill, awkward_dir, tmp_path):

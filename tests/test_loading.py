@@ -11,7 +11,6 @@ import pytest
 from ordermill.loading import archives, steps
 from ordermill.loading.folder import REPEATED_IDS, ingest_folder
 from ordermill.loading.incremental import LoadReport, OrderLoad, load_history, load_orders
-from ordermill.operators.extra_columns import discover_extra_fields, with_extra_columns
 from ordermill.operators.normalize import kept_orders
 from ordermill.plans import loads
 from ordermill.sources.feed import check_feed
@@ -51,11 +50,15 @@ def test_two_deliveries_and_a_replay(store, tmp_path):
         users_inserted=1,
         users_updated=3,
         spend_after=Decimal("100.10"),
+        files_by_table=story.SECOND_FILES_BY_TABLE,
+        orders_by_table={"orders__2017_10": 1, "orders__2017_12": 3},
     )
     _assert_both_deliveries_loaded(store)
     assert tuples(store.read(USER_STAGING), "user_id", "total_spend") == story.STAGED_SPEND
 
+    files = sorted((tmp_path / "store").rglob("*.parquet"))
     archives.load_archives(store, str(tmp_path / "first.zip"))
+    assert sorted((tmp_path / "store").rglob("*.parquet")) == files
     _assert_both_deliveries_loaded(store)
     assert store.read(USER_STAGING).isEmpty()
     assert store.read(USER_STAGING).dtypes == list(USERS.columns.items())
@@ -100,6 +103,9 @@ def test_analysts_query_the_tables_by_their_known_names(spark, store, tmp_path):
     buyers = "SELECT count(DISTINCT user_id) AS buyers FROM orders__2017_12"
     assert tuples(views.query(store.snapshot(), buyers)) == [(2,)]
 
+    users = views.query(store.snapshot(), "SELECT * FROM user_stats")
+    assert users.columns == ["index", *list(USERS.columns)[1:]]
+
     joined = """
         SELECT o.index, l.index, u.index
         FROM orders o
@@ -121,11 +127,28 @@ def test_undeclared_fields_are_kept_and_can_become_columns(store, tmp_path):
     archives.load_archives(store, _archive(tmp_path / "a.zip", [("2024-01-05.json", orders)]))
     assert tuples(store.read(LINE_ITEMS), "extra") == [('{"gift_wrap":true}',)]
 
-    wide = with_extra_columns(store.read(ORDERS), discover_extra_fields(store.read(ORDERS)))
-    assert tuples(wide, "order_id", "risk_score", "device", "Note_2", "vip", "visits") == [
-        (1, 0.5, "7", "x", True, None),
-        (2, 1.0, "dev-8", None, None, 3),
+    late = [order(3, line_items=[{**line(3), "a.b": [1]}], visits="many", index="own", rare='"x"')]
+    archives.load_archives(store, _archive(tmp_path / "b.zip", [("2024-01-06.json", late)]))
+    fields = "`risk score`::string, device::string, Note_2, vip, visits::string, index_2, rare"
+    answer = views.query(store.snapshot(), f"SELECT index, {fields} FROM orders__2024_01")
+    assert tuples(answer) == [
+        (1, "0.5", "7", "x", True, None, None, None),
+        (2, "1", "dev-8", None, None, "3", None, None),
+        (3, None, None, None, None, "many", "own", '"x"'),
     ]
+    lines = "SELECT index, gift_wrap, to_json(`a.b`) AS nested FROM order_line_item_mapping"
+    assert tuples(views.query(store.snapshot(), lines)) == [(1, True, None), (3, None, "[1]")]
+
+
+def test_a_small_load_rewrites_only_the_user_buckets_that_it_touches(spark, store, tiny_limits):
+    def load(*orders: dict) -> set[str]:
+        load_orders(store, check_feed(feed_of(spark, ("2024-01-05.json", list(orders)))))
+        return set(store.snapshot().contents(USERS).folders)
+
+    load(*(order(n, n) for n in range(300)))
+    before, after = load(order(300, 1)), load(order(301, 2))
+    assert len(before) > 1 and len(before - after) == len(after - before) == 1
+    assert tuples(store.read(USERS).groupBy("total_orders").count()) == [(1, 298), (2, 2)]
 
 
 def test_discovered_columns_hold_the_values_in_extra(spark, shop_dir):

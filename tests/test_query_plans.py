@@ -64,6 +64,16 @@ def test_a_delivery_is_broadcast_only_while_it_is_small(spark, plan_of):
     assert "Broadcast" not in plan_of(narrowed_to(stored, large, "id"))
 
 
+def test_a_small_late_delivery_scans_little_of_a_long_history(spark, tmp_path, tiny_limits):
+    spark.range(40_000, numPartitions=40).write.parquet(str(tmp_path / "history"))
+    stored = spark.read.parquet(str(tmp_path / "history"))
+    touched = narrowed_to(stored, spark.sql("SELECT explode(array(5L, 39999L, 40007L)) id"), "id")
+    assert sorted(row.id for row in touched.collect()) == [5, 39_999]
+
+    leaves = touched._jdf.queryExecution().executedPlan().executedPlan().plan().collectLeaves()
+    assert leaves.head().metrics().apply("numOutputRows").value() <= 2_000
+
+
 @pytest.mark.parametrize(
     "job",
     [

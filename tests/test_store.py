@@ -86,6 +86,27 @@ def test_linked_data_is_read_and_never_changed(spark, store, tmp_path):
     assert {path: path.read_bytes() for path in outside.iterdir()} == files
 
 
+def test_unreferenced_folders_can_go_without_harm(spark, store, tmp_path):
+    _sales(spark, (0, "2023_12")).write.parquet(str(tmp_path / "outside"))
+    _commit(store, "link", NAMES, str(tmp_path / "outside"))
+    _commit(store, "append", SALES, _sales(spark, (1, "2024_01"), (2, "2024_02")))
+    _commit(store, "replace_months", SALES, ["2024_02"], _sales(spark, (3, "2024_02")))
+    store.begin().append(NAMES, spark.sql("SELECT 9 AS id"))
+    assert [Path(path).parent.name for path in store.unreferenced(keep_versions=2)] == ["names"]
+
+    abandoned, replaced = store.unreferenced()
+    assert replaced.endswith("order_month=2024_02")
+    in_use = store.read(SALES).inputFiles() + store.read(NAMES).inputFiles()
+    for folder in abandoned, replaced:
+        assert not any(folder.removeprefix("file:") in file for file in in_use)
+
+
+def test_the_latest_of_many_commits_is_found(store):
+    for version in range(1, 20):
+        _commit(store, "clear", NAMES)
+        assert store.snapshot().version == version
+
+
 def test_only_the_scratch_tables_of_a_scope_end_with_it(spark):
     lasting = materialize(spark.range(3))
     with scratch_scope():
