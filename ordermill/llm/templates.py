@@ -51,8 +51,7 @@ def with_template(rows: DataFrame) -> DataFrame:
     """
     rows = rows.withColumn("raw", F.regexp_extract_all(text_or_empty(), F.lit(_TOKEN), 0))
     rows = rows.withColumn("tokens", F.split(F.lower(F.array_join("raw", " ")), " "))
-    template = F.transform("raw", lambda raw, place: _canonical(raw, F.col("tokens")[place]))
-    return rows.withColumn("template", template).drop("text", "raw")
+    return rows.withColumn("template", F.zip_with("raw", "tokens", _canonical)).drop("text", "raw")
 
 
 def is_slot(canonical: Column) -> Column:
