@@ -22,7 +22,7 @@ UNKNOWN, MIXED = "void", "variant"
 def discover_extra_fields(rows: DataFrame) -> dict[str, str]:
     """Every undeclared field, however rare, with a type that holds all its values.
 
-    The most common come first.
+    The most common come first. Of rows whose fields have equal types, only one is taken apart.
     """
     raw = F.col("raw")
     is_short_fraction = raw.contains(".") & raw.rlike(r"^-?[0-9.]{1,16}$")
@@ -36,11 +36,13 @@ def discover_extra_fields(rows: DataFrame) -> dict[str, str]:
     )
     found = (
         rows.where("extra IS NOT NULL")
-        .select(json_members(F.col("extra")).alias("members"))
-        .select(F.explode_outer("members").alias("field", "raw"))
+        .groupBy(F.coalesce(F.schema_of_variant(F.try_parse_json("extra")), "extra"))
+        .agg(F.min("extra").alias("extra"), F.count("*").alias("rows"))
+        .select("rows", json_members(F.col("extra")).alias("members"))
+        .select("rows", F.explode_outer("members").alias("field", "raw"))
         .where("field IS NOT NULL")
         .groupBy("field")
-        .agg(F.collect_set(sql_type).alias("types"), F.count("*").alias("rows"))
+        .agg(F.collect_set(sql_type).alias("types"), F.sum("rows").alias("rows"))
         .orderBy(F.desc("rows"), "field")
     )
     return {row.field: _common_type(*row.types) for row in found.take(MAX_FIELDS + 1)}

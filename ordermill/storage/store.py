@@ -17,12 +17,13 @@ from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.operators.extra_columns import discover_extra_fields, merge_fields
 from ordermill.operators.joins import estimated_bytes
 from ordermill.schema import ddl, quote_name
+from ordermill.session import run_together
 from ordermill.storage.files import SharedPath
 from ordermill.storage.tables import Table
 
@@ -200,10 +201,13 @@ class Transaction:
         self._tables = dict(base.tables)
         self._progress = dict(base.progress)
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows, matching columns by name. New columns widen the table."""
-        old = self.pending().contents(table)
-        return self._write(table, rows, old)
+    def append(self, table: Table, rows: DataFrame, origin: DataFrame | None = None) -> DataFrame:
+        """Add rows, matching columns by name. New columns widen the table.
+
+        If the rows were chosen from an ``origin`` that is cheap to read, their undeclared fields
+        are looked up there while they are being written, rather than afterwards.
+        """
+        return self._write(table, rows, self.pending().contents(table), origin=origin)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Put ``rows`` in place of the whole table. They may be derived from it."""
@@ -266,29 +270,45 @@ class Transaction:
         )
         return after
 
-    def _write(self, table: Table, rows: DataFrame, kept: _Contents, buckets: int = 1) -> DataFrame:
+    def _write(
+        self,
+        table: Table,
+        rows: DataFrame,
+        kept: _Contents,
+        buckets: int = 1,
+        origin: DataFrame | None = None,
+    ) -> DataFrame:
         columns = _widened(table, kept.columns, dict(rows.dtypes))
         write = f"write={uuid4().hex}"
         path = self.base.store.root / f"{table.name}/{write}"
-        if table.by_month:
-            _arranged_by_month(rows, table.key).write.partitionBy(_MONTH).parquet(str(path))
-            folders = [f"{write}/{name}" for name in path.names()]
-        elif buckets > 1:
-            bucketed = rows.withColumn(_BUCKET, _bucket_of(table, buckets))
-            bucketed.hint("rebalance", _BUCKET).write.partitionBy(_BUCKET).parquet(str(path))
-            folders = [f"{write}/{name}" for name in path.names()]
+
+        def save() -> DataFrame:
+            _writer(table, rows, buckets).parquet(str(path))
+            return self.spark.read.schema(rows.schema).parquet(str(path)).drop(_BUCKET)
+
+        if not table.open_schema or "extra" not in rows.columns:
+            written, found = save(), {}
+        elif origin is None:
+            found = discover_extra_fields(written := save())
         else:
-            rows.write.parquet(str(path))
-            folders = [write]
-        written = self.spark.read.schema(rows.schema).parquet(str(path)).drop(_BUCKET)
-        fields = kept.fields
-        if table.open_schema and "extra" in rows.columns:
-            fields = merge_fields(fields, discover_extra_fields(written))
-        contents = _Contents(columns, kept.folders + folders, kept.linked, fields, buckets)
-        self._tables[table.name] = contents
+            written, found = run_together(self.spark, save, lambda: discover_extra_fields(origin))
+
+        has_parts = table.by_month or buckets > 1
+        folders = kept.folders + ([f"{write}/{n}" for n in path.names()] if has_parts else [write])
+        fields = merge_fields(kept.fields, found)
+        self._tables[table.name] = _Contents(columns, folders, kept.linked, fields, buckets)
         return written
 
 
+def _writer(table: Table, rows: DataFrame, buckets: int) -> DataFrameWriter:
+    if table.by_month:
+        return _arranged_by_month(rows, table.key).write.partitionBy(_MONTH)
+    if buckets > 1:
+        bucketed = rows.withColumn(_BUCKET, _bucket_of(table, buckets))
+        return bucketed.hint("rebalance", _BUCKET).write.partitionBy(_BUCKET)
+    return rows.write
+
+
 def _bucket_of(table: Table, buckets: int) -> Column:
     return F.pmod(F.xxhash64(table.key), F.lit(buckets))
 

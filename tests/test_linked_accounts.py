@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from ordermill.operators.components import connected_components
+from ordermill.operators import components
 from ordermill.session import default_settings
 from tests.support.by_hand import total
 from tests.support.compare import assert_same_rows, table_records, tuples
@@ -43,7 +43,9 @@ def test_account_groups(result, data_dir):
     assert_same_rows(result, expected)
 
 
-def test_long_chains_and_hubs(spark, many_partitions):
+@pytest.mark.parametrize("edges_per_task", [1_500, 1_000_000])
+def test_long_chains_and_hubs(spark, many_partitions, monkeypatch, edges_per_task):
+    monkeypatch.setattr(components, "EDGES_PER_TASK", edges_per_task)
     shuffled = random.Random(1).sample(range(3_000), 3_000)
     links = [
         *zip(shuffled, shuffled[1:]),
@@ -52,4 +54,5 @@ def test_long_chains_and_hubs(spark, many_partitions):
     ]
     edges = spark.createDataFrame([(max(e), min(e)) for e in links], "node long, parent long")
     nodes = sorted({node for link in links for node in link} - {0, 10_000, 20_000})
-    assert tuples(connected_components(edges)) == [(n, n // 10_000 * 10_000) for n in nodes]
+    found = components.connected_components(edges)
+    assert tuples(found) == [(n, n // 10_000 * 10_000) for n in nodes]

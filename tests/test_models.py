@@ -103,6 +103,16 @@ def test_scores_rank_as_well_as_recency_without_seeing_the_future(spark, shop_di
     assert [row[-1] for row in tuples(blind)] == pytest.approx(scores, abs=1e-9)
 
 
+def test_the_area_under_the_curve_is_exact_for_many_distinct_scores(spark):
+    scores = spark.range(9_000, numPartitions=1).selectExpr(
+        "id / 9000 AS score", "-id AS recency_days", "id % 9 > 4 AS ordered_again"
+    )
+    positives = [rank for rank in range(9_000) if rank % 9 > 4]
+    wins = sum(rank - place for place, rank in enumerate(positives))
+    area = repeat_buyers.evaluate_scores(scores)["area_under_roc"]
+    assert area == pytest.approx(wins / 4_000 / 5_000, abs=1e-9)
+
+
 def test_scores_without_enough_history_to_learn_from(spark, shop_dir):
     recent = Dataset(spark, shop_dir).orders().where("processed_at >= '2023-09-01'")
     scores = repeat_buyers.score_buyers(recent, models.HOLDOUT_START)
