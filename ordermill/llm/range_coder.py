@@ -28,8 +28,8 @@ _HEADER = "<4sIIII"
 _MAX_LANES, _MIN_LANE_IDS = 4_096, 512
 _WEIGHT_BITS = 8
 _ORDER_2_SLOTS = 1 << 18
-# A prediction's confidence takes three bits. These are its successors after a miss, then a hit.
-_NEXT_CONFIDENCE = np.array([0, 0, 1, 2, 3, 4, 5, 6, 1, 2, 3, 4, 5, 6, 7, 7])
+# A prediction's confidence takes three bits.
+_SUREST = 7
 # The range stays between 2**30 and 2**62, so that sums and carries fit signed 64-bit integers.
 _RANGE_FLOOR_BITS, _DIGIT_BITS = 30, 32
 _RANGE_FLOOR, _FULL_RANGE = 1 << _RANGE_FLOOR_BITS, (1 << 62) - 1
@@ -51,7 +51,7 @@ def encode_block(ids: np.ndarray) -> bytes:
     model, encoder = _Mixture(alphabet_size, lanes), _Encoder(lanes, steps)
     for step in np.ascontiguousarray(symbols.reshape(lanes, steps).T):
         model.predict()
-        encoder.narrow(*model.observe(step.astype(np.int64)), model.bits)
+        encoder.narrow(*model.observe(step), model.bits)
     lengths, digits = encoder.finish()
 
     alphabet = zlib.compress(np.packbits(used).tobytes())
@@ -85,7 +85,7 @@ def decode_block(block: bytes) -> np.ndarray:
 
 
 class _Mixture:
-    """The adaptive model. It works in integers, so every machine gets the same intervals.
+    """The adaptive model. Its arithmetic is exact or exactly rounded, and so alike everywhere.
 
     A symbol's interval is its order-0 interval times that order's weight, preceded by the whole
     mass of order 1 and then of order 2 if they predict it.
@@ -96,7 +96,7 @@ class _Mixture:
         self.bits = self._table_bits + _WEIGHT_BITS
         self._counts = np.ones(symbols, np.int64)
         # Per context, those of order 2 first: the predicted symbol and its confidence.
-        self._followers = np.zeros(_ORDER_2_SLOTS + symbols, np.int64)
+        self._followers = np.zeros(_ORDER_2_SLOTS + symbols, np.int32)
         self._contexts = np.zeros((2, lanes), np.int64)
         self._last = np.zeros(lanes, np.int64)
         # Per order and situation: the share of recent probability that the order supplied.
@@ -108,47 +108,54 @@ class _Mixture:
 
     def predict(self) -> None:
         """Look up each lane's two predictions, and the weights for their situation."""
-        entries = self._followers.take(self._contexts)
-        self._guess, self._confidence = entries >> 3, entries & 7
+        self._entries = self._followers.take(self._contexts)
+        self._guess, self._confidence = self._entries >> 3, self._entries & _SUREST
         agree = self._guess[0] == self._guess[1]
-        self._situation = (self._confidence[0] * 8 + self._confidence[1]) * 2 + agree
-        self._weight = self._weights.take(self._situation)
-        self._mass = self._masses.take(self._situation, axis=1)
+        situation = self._confidence[0] * 16 + self._confidence[1] * 2 + agree
+        self._situation = situation.astype(np.intp)
+        weights = self._weights.take(self._situation).view(np.int16).reshape(-1, 4)
+        weights = weights.T[:3].astype(np.int32, order="C")
+        self._weight, self._mass = weights[0], weights[1:] << self._table_bits
 
     def symbols_at(self, targets: np.ndarray) -> np.ndarray:
         """The symbols whose intervals hold these points."""
         if self._symbol_at is None:
-            self._symbol_at = np.repeat(np.arange(len(self._sizes)), self._sizes)
+            self._symbol_at = np.repeat(np.arange(len(self._sizes), dtype=np.int32), self._sizes)
         passed = targets - self._starts.take(self._guess) * self._weight
         second_is_lower = self._guess[1] < self._guess[0]
         passed[0] -= self._mass[1] * second_is_lower
         passed[1] -= self._mass[0] * ~second_is_lower
         passed = np.minimum(np.maximum(passed, 0, out=passed), self._mass, out=passed)
-        return self._symbol_at.take((targets - passed[0] - passed[1]) // self._weight)
+        points = (targets - passed[0] - passed[1]) / self._weight
+        return self._symbol_at.take(points.astype(np.intp))
 
     def observe(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and size of these symbols' intervals. The model then learns from them."""
-        hit = self._guess == symbols
-        gained, passed = self._mass * hit, self._mass * (self._guess < symbols)
-        plain = self._sizes.take(symbols) * self._weight
+        index, behind = symbols.astype(np.intp), self._guess - symbols
+        hit = behind == 0
+        gained, passed = self._mass * hit, self._mass & (behind >> 31)
+        plain = self._sizes.take(index) * self._weight
         size = plain + gained[0] + gained[1]
-        start = self._starts.take(symbols) * self._weight + passed[0] + passed[1]
-
-        follower = self._guess + (symbols - self._guess) * (self._confidence == 0)
-        confidence = _NEXT_CONFIDENCE.take(self._confidence + 8 * hit)
-        self._followers.put(self._contexts, follower * 8 + confidence)
-        self._contexts[0] = symbols + _ORDER_2_SLOTS
-        self._contexts[1] = (self._last * 40_503 + symbols) & (_ORDER_2_SLOTS - 1)
-        self._last = symbols
+        start = self._starts.take(index) * self._weight + passed[0] + passed[1]
+
+        # A hit raises the confidence and a miss lowers it. With none left, the symbol takes over.
+        # Of lanes that share a context, the last one's update stands.
+        unsure = self._confidence == 0
+        rises, falls = hit & (self._confidence < _SUREST), ~(hit | unsure)
+        change = rises.view(np.int8) - falls.view(np.int8)
+        self._followers[self._contexts] = self._entries - (behind << 3) * unsure + change
+        np.add(index, _ORDER_2_SLOTS, out=self._contexts[0])
+        np.bitwise_and(self._last * 40_503 + index, _ORDER_2_SLOTS - 1, out=self._contexts[1])
+        self._last = index
 
         self._steps += 1
-        self._uncounted.append(symbols)
+        self._uncounted.append(index)
         if self._steps.bit_count() == 1 or self._steps % 128 == 0:
             self._rebuild_order_0()
-        if self._steps < 16 or self._steps % 8 == 0:
+        if self._steps < 16 or self._steps % 16 == 0:
             self._credit -= self._credit >> 3
             for credit, supplied in zip(self._credit, (plain, *gained)):
-                np.add.at(credit, self._situation, (supplied << 10) // size)
+                np.add.at(credit, self._situation, (supplied / size * 1024).astype(np.int64))
             self._rebuild_weights()
         return start, size
 
@@ -158,14 +165,16 @@ class _Mixture:
             self._counts += 4 * np.bincount(fresh, minlength=len(self._counts))
         spare = (1 << self._table_bits) - len(self._counts)
         ends = self._counts.cumsum() * spare // self._counts.sum()
-        self._sizes = np.diff(ends, prepend=0) + 1
-        self._starts = self._sizes.cumsum() - self._sizes
+        self._sizes = np.diff(ends, prepend=0).astype(np.int32) + 1
+        self._starts = self._sizes.cumsum(dtype=np.int32) - self._sizes
         self._uncounted, self._symbol_at = [], None
 
     def _rebuild_weights(self) -> None:
         whole = 1 << _WEIGHT_BITS
         shares = self._credit[1:] * (whole - 1) // self._credit.sum(axis=0)
-        self._weights, self._masses = whole - shares.sum(axis=0), shares << self._table_bits
+        weights = [whole - shares.sum(axis=0), *shares, np.zeros(shares.shape[1])]
+        # A situation's weights are packed into one word, to be fetched with one lookup.
+        self._weights = np.column_stack(weights).astype(np.int16).view(np.int64).ravel()
 
 
 class _Encoder:
@@ -182,7 +191,7 @@ class _Encoder:
         self._range = unit * size
         narrow = (self._range < _RANGE_FLOOR).nonzero()[0]
         low, places = self._low.take(narrow), self._next.take(narrow)
-        self._digits.put(places, low >> _RANGE_FLOOR_BITS)
+        self._digits.ravel()[places] = low >> _RANGE_FLOOR_BITS
         self._next[narrow] = places + len(self._next)
         self._low[narrow] = (low & (_RANGE_FLOOR - 1)) << _DIGIT_BITS
         self._range[narrow] <<= _DIGIT_BITS
@@ -211,7 +220,7 @@ class _Decoder:
 
     def targets(self, bits: int) -> np.ndarray:
         self._unit = self._range >> bits
-        return self._code // self._unit
+        return (self._code // self._unit).astype(np.int32)
 
     def narrow(self, start: np.ndarray, size: np.ndarray) -> None:
         self._code -= self._unit * start

@@ -8,19 +8,18 @@ written last. Spark's writer commits both, so a lost task leaves no half or doub
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import AddedToken, Tokenizer
 
-from ordermill.llm.batches import Words, chunks, offsets, task_text
+from ordermill.llm.batches import chunks, offsets, task_text
 from ordermill.llm.range_coder import DamagedBlock, decode_block, encode_block
 from ordermill.llm.tables import broadcast_if_few, frugal_settings
-from ordermill.llm.word_tokens import WordEncoder
+from ordermill.llm.tokenising import text_encoder
 from ordermill.operators.ordered import OrderedGroups, running_sum
 
 BLOCK_TOKENS = 2_000_000
@@ -60,7 +59,7 @@ def write_token_files(
     parts = max(-(-text_bytes // part_bytes), spark.sparkContext.defaultParallelism)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenise = _tokeniser(Tokenizer.from_buffer(definition.value))
+        tokenise = text_encoder(definition.value)
         pieces = (batch[chunk] for batch in batches for chunk in chunks(batch["text"]))
         documents = (
             document
@@ -107,37 +106,6 @@ def _read_blocks(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_BLOCKS).parquet(f"{path}/blocks")
 
 
-def _tokeniser(tokenizer: Tokenizer) -> Callable[[pa.Array], list[np.ndarray]]:
-    """A tokenizer that drops white space is given each distinct word once; others whole texts."""
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(text: str) -> np.ndarray:
-        (found,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(found.ids, np.int32)
-
-    probe = " It's  of the\tend,\n\n12 34\r\n- -\x0bx\x0cy "
-    if not np.array_equal(encode(probe), np.concatenate([encode(word) for word in probe.split()])):
-        return lambda texts: [encode(text) for text in texts.to_pylist()]
-
-    # One call for many words costs half as much. No word holds a line break, so that parts them.
-    tokenizer.add_tokens([AddedToken("\n", normalized=False)])
-
-    def encode_each(words: list[str]) -> pa.ListArray:
-        ids = encode("\n".join(["", *words, ""]))
-        breaks = np.flatnonzero(ids == tokenizer.token_to_id("\n"))
-        return pa.ListArray.from_arrays(breaks - np.arange(len(breaks)), np.delete(ids, breaks))
-
-    remembered = WordEncoder(encode_each)
-
-    def by_word(texts: pa.Array) -> list[np.ndarray]:
-        words = Words.of(texts)
-        tokens = remembered(words.vocabulary).take(words.ids)
-        return np.split(tokens.values.to_numpy(), tokens.offsets.to_numpy()[words.bounds[1:-1]])
-
-    return by_word
-
-
 def _blocks(
     documents: Iterator[tuple[int | None, np.ndarray]], end: np.ndarray, block_tokens: int
 ) -> Iterator[pa.RecordBatch]:
