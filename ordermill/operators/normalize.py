@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ordermill.operators.dedup import last_copy_in_first_file
 from ordermill.operators.joins import MAX_BROADCAST_KEYS, drop_stored, narrowed_to
 from ordermill.operators.validation import valid_orders
-from ordermill.storage.scratch import cached
+from ordermill.storage.scratch import Keeper, cached
 from ordermill.storage.tables import Table
 
 
@@ -27,8 +27,10 @@ def unseen_orders(copies: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached_unseen_orders(copies: DataFrame, stored: DataFrame) -> Iterator[DataFrame | None]:
-    """:func:`unseen_orders` for wide rows, cached for a block; None if there is none.
+def unseen_orders_at_hand(
+    copies: DataFrame, stored: DataFrame, keep: Keeper
+) -> Iterator[DataFrame | None]:
+    """:func:`unseen_orders` for wide rows, kept for a block; None if there is none.
 
     The new ids are found on the key column alone. If they are few, the copies of stored orders are
     then dropped where they lie, without being sorted or shuffled.
@@ -42,7 +44,7 @@ def cached_unseen_orders(copies: DataFrame, stored: DataFrame) -> Iterator[DataF
             orders = last_copy_in_first_file(new_copies, "order_id")
         else:
             orders = last_copy_in_first_file(copies, "order_id").join(new_ids, "order_id")
-        with cached(orders) if count else nullcontext() as unseen:
+        with keep(orders) if count else nullcontext() as unseen:
             yield unseen
 
 

@@ -33,8 +33,8 @@ GROUP BY ALL
 
 def analyst_monthly_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the stored orders out by month, and count each monthly table's buyers in SQL."""
-    transaction, orders = empty_store(spark).begin(), Dataset(spark, data_dir).stored(ORDERS)
-    transaction.append(ORDERS, orders, origin=orders)
+    transaction = empty_store(spark).begin()
+    transaction.append(ORDERS, Dataset(spark, data_dir).stored(ORDERS).drop("extra"))
     return analyst_sql.buyers_by_month(transaction.commit())
 
 

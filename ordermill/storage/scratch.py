@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermill.session import default_settings, is_single_process
 from ordermill.storage.files import TemporaryFolder
 
+# Keeps rows at hand for the length of a block.
+Keeper = Callable[[DataFrame], AbstractContextManager[DataFrame]]
+
 # Cached rows are read only a few times, which doesn't repay compressing them. Their partitions are
 # sized to the data, so that a small delivery is not written as hundreds of tiny files.
 _CACHE_SETTINGS = {
@@ -54,6 +57,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def stashed(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`cached` for rows too many to keep on the executors: a table, for one block."""
+    with scratch_scope():
+        yield materialize(rows)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block. Lost parts are computed again."""

@@ -11,8 +11,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
+from ordermill.loading import incremental
 from ordermill.models import recommendations
-from ordermill.operators import components, cooccurrence, joins, ordered
+from ordermill.operators import components, cooccurrence, joins, normalize, ordered
 from ordermill.session import build_session
 from ordermill.sources import archives, dataset, files, splitting
 from ordermill.storage import database
@@ -33,6 +34,8 @@ _TINY_LIMITS = (
     (recommendations, "MAX_BROADCAST_VARIANTS", 0),
     (components, "EDGES_PER_TASK", 40),
     (stores, "BUCKET_BYTES", 2_000),
+    (incremental, "MAX_CACHED_ORDERS", 250),
+    (normalize, "MAX_BROADCAST_KEYS", 60),
     (database, "ROWS_PER_CONNECTION", 15),
 )
 
