@@ -16,6 +16,8 @@ Every link is verified on the shingles themselves. Pairs already in one class ar
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ from ordermill.operators.components import connected_components
 from ordermill.operators.joins import salted_join
 
 CLASS_COLUMNS = ("n_shingles", "component_id")
+SCREEN_WAVES = 2
 TILE_ROWS = 512
 TILE_BYTES = 4 << 20
 FIRST_SWEEP_PAIRS = 8
@@ -86,32 +89,40 @@ def _sizes(rows: DataFrame, sketcher: Sketcher) -> DataFrame:
 
 
 def _screen(rows: DataFrame, sizes: DataFrame, sketcher: Sketcher) -> DataFrame:
-    """The bands in which a text may have a partner, and how ``odd`` it is among the texts there."""
-    visit = F.xxhash64("node", "band").alias("visit")
-    own = (
-        _by_band(rows, sketcher.signatures())
-        .select(visit, F.explode("signatures").alias("signature"))
-        .groupBy("signature")
-        .agg(F.min("visit").alias("visit"), F.max("visit").alias("last_visit"))
-        .where("visit = last_visit")
-        .groupBy("visit")
-        .agg(F.count("*").alias("own"))
-    )
-    visits = sizes.select("node", F.inline("bands")).select("*", visit)
-    visits = visits.join(own, "visit", "left").fillna(0, "own")
-    return visits.where("own <= slack").selectExpr("node", "band", "own / (slack + 1) AS odd")
+    """Each ``visit`` of a text to a band where it may have a partner, and how ``odd`` it is there.
+
+    Bands share no signature. They are screened in waves, to bound the shuffle files alive at once.
+    """
+
+    def own_signatures(wave: int) -> DataFrame:
+        return written(
+            _by_band(rows, sketcher.signatures())
+            .where(F.col("band") % SCREEN_WAVES == wave)
+            .select(_visit(), F.explode("signatures").alias("signature"))
+            .groupBy("signature")
+            .agg(F.min("visit").alias("visit"), F.max("visit").alias("last_visit"))
+            .where("visit = last_visit")
+            .groupBy("visit")
+            .agg(F.count("*").alias("own"))
+        )
+
+    own = reduce(DataFrame.union, map(own_signatures, range(SCREEN_WAVES)))
+    visits = sizes.select("node", F.inline("bands")).select("*", _visit())
+    visits = visits.join(own, "visit", "left").fillna(0, "own").where("own <= slack")
+    return visits.selectExpr("visit", "node", "band", "slack", "own / (slack + 1) AS odd")
 
 
 def _bucket_entries(texts: DataFrame, visits: DataFrame, sketcher: Sketcher) -> DataFrame:
     """Signatures with the same holders make one ``bucket``, named by the holders' parity."""
-    signed = written(_by_band(texts, sketcher.signatures()).join(visits, ["node", "band"]))
-    held = signed.withColumn("signature", F.explode("signatures")).drop("signatures")
+    signed = _by_band(texts, sketcher.signatures()).select(_visit(), "signatures")
+    signed = written(signed.join(broadcast_if_few(visits.select("visit")), "visit", "left_semi"))
+    held = signed.select("visit", F.explode("signatures").alias("signature"))
     buckets = held.groupBy("signature").agg(
-        F.count("*").alias("holders"), F.bit_xor(F.xxhash64("node", "band")).alias("bucket")
+        F.count("*").alias("holders"), F.bit_xor("visit").alias("bucket")
     )
-    entries = salted_join(held, buckets, ["signature"], spread_by="node")
-    entries = entries.groupBy("node", "band", "slack", "odd", "holders", "bucket").count()
-    rarest_first = Window.partitionBy("node", "band").orderBy("holders", "bucket")
+    entries = salted_join(held, buckets, ["signature"], spread_by="visit")
+    entries = entries.groupBy("visit", "holders", "bucket").count().join(visits, "visit")
+    rarest_first = Window.partitionBy("visit").orderBy("holders", "bucket")
     entries = entries.withColumn("rarer", F.sum("count").over(rarest_first) - F.col("count"))
     return entries.where("rarer <= slack AND holders > 1").select("node", "band", "odd", "bucket")
 
@@ -212,5 +223,9 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return rows.withColumn("component", F.coalesce("parent", "node")).drop("parent")
 
 
+def _visit() -> Column:
+    return F.xxhash64("node", "band").alias("visit")
+
+
 def _digest() -> Column:
     return F.unhex(F.md5(text_or_empty())).alias("digest")

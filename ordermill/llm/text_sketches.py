@@ -33,10 +33,10 @@ class Sketcher:
         """The set's signatures in each of its bands."""
         return self._per_set(
             lambda tokens: [
-                (band, slack, self.scheme.signatures(tokens, band, slack))
+                (band, self.scheme.signatures(tokens, band, slack))
                 for band, slack in self.scheme.bands(len(tokens))
             ],
-            "array<struct<band:int,slack:long,signatures:array<long>>>",
+            "array<struct<band:int,signatures:array<long>>>",
         )
 
     def bit_sketches(self) -> Column:
