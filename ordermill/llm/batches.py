@@ -48,6 +48,8 @@ def per_text(
         for texts in batches:
             for chunk in chunks(texts, max_bytes):
                 yield pa.array(compute(texts[chunk]), arrow_type)
+        # The worker outlives the task, and would hold on to this memory through later stages.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(over_texts, spark_type)(task_text())
 

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.batches import per_text, task_text, value_counts
-from ordermill.llm.columns import Carried, text_or_empty, uniform
+from ordermill.llm.columns import Carried, document_key, text_or_empty, uniform
 from ordermill.llm.ftrl import Ftrl, fit_temperature, softmax
-from ordermill.llm.tables import written
+from ordermill.llm.tables import broadcast_if_few, written
 from ordermill.storage.scratch import scratch_scope
 
 UNDETERMINED = "und"
@@ -109,9 +109,11 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     """
     if not model.languages:
         return docs.where(text_or_empty().rlike(r"\p{L}"))
-    carried = Carried(docs)
-    judged = identify_languages(docs.select(*carried.hidden(), "text"), model)
-    return judged.where(F.col("score") >= max(min_score, 1e-9)).select(carried.restored())
+    key, carried = document_key().alias("document"), Carried(docs)
+    judged = identify_languages(docs.select(key, "text"), model)
+    rejected = written(judged.where(F.col("score") < max(min_score, 1e-9)).select("document"))
+    rows = docs.select(*carried.hidden(), key)
+    return rows.join(broadcast_if_few(rejected), "document", "left_anti").select(carried.restored())
 
 
 def _ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
