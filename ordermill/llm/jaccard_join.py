@@ -74,6 +74,7 @@ def _text_classes(docs: DataFrame, width: int, percent: int) -> DataFrame:
         texts = written(texts.drop("doc_id").dropDuplicates(["node"]))
 
         entries = written(_bucket_entries(texts, visits, sketcher))
+        entries = written(_merged_by_pivot(entries))
         components = connected_components(_links(written(_stars(entries)), texts, sketcher))
         components = _sweep(entries, texts, components, sketcher)
         return _with_leader(sizes, _with_component(texts.select("digest", "node"), components))
@@ -127,11 +128,21 @@ def _bucket_entries(texts: DataFrame, visits: DataFrame, sketcher: Sketcher) ->
     return entries.where("rarer <= slack AND holders > 1").select("node", "band", "odd", "bucket")
 
 
+def _merged_by_pivot(entries: DataFrame) -> DataFrame:
+    """Merge the buckets that have the same least odd text, their ``pivot``.
+
+    A family of near copies fills many buckets with almost the same members. Merging them loses no
+    pair, and saves comparing each pair many times.
+    """
+    pivots = entries.groupBy("bucket").agg(F.min(F.struct("odd", "node")).alias("pivot"))
+    entries = salted_join(entries, pivots, ["bucket"], spread_by="node")
+    merged = F.xxhash64("pivot.node", "band").alias("bucket")
+    return entries.select("node", "band", "pivot", merged).distinct()
+
+
 def _stars(entries: DataFrame) -> DataFrame:
     """Pair each text with the least odd text that shares a bucket with it."""
-    pivots = entries.groupBy("bucket").agg(F.min(F.struct("odd", "node")).alias("pivot"))
-    offered = salted_join(entries, pivots, ["bucket"], spread_by="node")
-    return offered.groupBy("node").agg(F.min("pivot")["node"].alias("other")).where("node != other")
+    return entries.groupBy("node").agg(F.min("pivot")["node"].alias("other")).where("node != other")
 
 
 def _sweep(
