@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.columns import Carried, document_key
+from ordermill.llm.screened_join import screened_join
 from ordermill.llm.tables import broadcast_if_few, written, written_result
 from ordermill.llm.templates import NAME, is_slot, with_template
 
@@ -51,13 +52,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
 
         # Of most documents only the windows' hashes are ever made.
         hashes = _windows(with_template(rows).drop("tokens"), widths).select("document", "hash")
-        hits = hashes.join(broadcast_if_few(items.select("hash")), "hash", "left_semi")
+        hits = screened_join(hashes, written(items.select("hash").distinct()), "hash", "document")
         hits = broadcast_if_few(written(hits.select("document").distinct()))
         suspects = written(rows.join(hits, "document", "left_semi").dropDuplicates(["document"]))
 
         windows = _described(_windows(with_template(suspects), widths), rules)
         windows = windows.select("document", "key", "start", "values")
-        return _leaks(windows.join(broadcast_if_few(items), "key"), rules)
+        return _leaks(screened_join(windows, items, "key", "document"), rules)
 
     return written_result(docs.sparkSession, search)
 

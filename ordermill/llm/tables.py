@@ -46,13 +46,17 @@ def written_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> Dat
 
 
 def broadcast_if_few(table: DataFrame) -> DataFrame:
-    """Count a written table of narrow rows, and mark it for broadcast only if they are few.
+    """Mark a written table of narrow rows for broadcast only if they are few."""
+    return F.broadcast(table) if is_few(table) else table
+
+
+def is_few(table: DataFrame) -> bool:
+    """Count a written table of narrow rows, to tell whether it may be broadcast.
 
     A lone 64-bit key takes a fraction of a row's memory, so more of those are allowed.
     """
     is_lone_key = [sql_type for _, sql_type in table.dtypes] == ["bigint"]
-    limit = MAX_BROADCAST_ROWS * (_KEYS_PER_ROW if is_lone_key else 1)
-    return F.broadcast(table) if table.count() <= limit else table
+    return table.count() <= MAX_BROADCAST_ROWS * (_KEYS_PER_ROW if is_lone_key else 1)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

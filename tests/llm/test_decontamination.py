@@ -48,7 +48,9 @@ def benchmark(spark):
     return spark.createDataFrame(ITEMS, "item_id long, text string")
 
 
-def test_each_case_and_the_odd_rows(spark, benchmark):
+@pytest.mark.parametrize("max_broadcast_rows", [tables.MAX_BROADCAST_ROWS, -1])
+def test_each_case_and_the_odd_rows(spark, benchmark, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr(tables, "MAX_BROADCAST_ROWS", max_broadcast_rows)
     rows = [*enumerate(CASES), *odd_rows()]
     docs = documents(spark, rows).withColumn("item_id", F.lit("replaced"))
     flagged = checked_rows(flag_contaminated(docs, benchmark))
