@@ -97,8 +97,7 @@ def _screen(rows: DataFrame, sizes: DataFrame, sketcher: Sketcher) -> DataFrame:
 
     def own_signatures(wave: int) -> DataFrame:
         return written(
-            _by_band(rows, sketcher.signatures())
-            .where(F.col("band") % SCREEN_WAVES == wave)
+            _by_band(rows, sketcher.signatures(wave, SCREEN_WAVES))
             .select(_visit(), F.explode("signatures").alias("signature"))
             .groupBy("signature")
             .agg(F.min("visit").alias("visit"), F.max("visit").alias("last_visit"))

@@ -14,6 +14,9 @@ from ordermill.llm.batches import per_text
 from ordermill.llm.parity import ParityScheme
 from ordermill.llm.shingles import shingle_hashes, shingle_set
 
+# A chunk's words, hashes and sketches take about ten times the memory of its texts.
+_CHUNK_BYTES = 2 << 20
+
 
 @dataclass(frozen=True)
 class Sketcher:
@@ -29,12 +32,13 @@ class Sketcher:
             "n_shingles long, bands array<struct<band:int,slack:long>>",
         )
 
-    def signatures(self) -> Column:
-        """The set's signatures in each of its bands."""
+    def signatures(self, wave: int = 0, waves: int = 1) -> Column:
+        """The set's signatures in those of its bands that fall to one ``wave`` of ``waves``."""
         return self._per_set(
             lambda tokens: [
                 (band, self.scheme.signatures(tokens, band, slack))
                 for band, slack in self.scheme.bands(len(tokens))
+                if band % waves == wave
             ],
             "array<struct<band:int,signatures:array<long>>>",
         )
@@ -83,7 +87,7 @@ class Sketcher:
         def describe_all(texts: pa.Array) -> list:
             return [describe(tokens) for tokens in shingle_hashes(texts, self.width)]
 
-        return per_text(lambda: describe_all, returns)
+        return per_text(lambda: describe_all, returns, _CHUNK_BYTES)
 
     def _in_tile(self, strays: pa.Array, members: pa.Array, limit: int) -> Iterator[tuple]:
         if not len(strays) or not len(members):
