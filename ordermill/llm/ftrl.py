@@ -7,13 +7,17 @@ McDonald et al., "Distributed Training Strategies for the Structured Perceptron"
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.llm.tables import frugal_settings
+
 _TEMPERATURES = np.geomspace(0.02, 20, 300)
 
 
@@ -42,18 +46,23 @@ class Ftrl:
     def _epoch(self, shares: DataFrame, state: np.ndarray) -> np.ndarray:
         start = shares.sparkSession.sparkContext.broadcast(state)
 
-        def learn(share: pa.Table) -> pa.Table:
-            local = start.value.copy()
-            share = share.sort_by([("turn", "ascending"), ("label", "ascending")])
-            for label, features, values in zip(share["label"], share["features"], share["values"]):
-                rows, inputs = features.values.to_numpy(), values.values.to_numpy()
-                local[:, rows] = self._step(*local[:, rows], inputs, label.as_py())
-            change = (local - start.value).ravel()
-            at = np.flatnonzero(change)
-            return pa.table({"worker": share["worker"][:1], "at": [at], "by": [change[at]]})
-
+        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            examples = (example for batch in batches for example in zip(*batch.columns))
+            for worker, share in groupby(examples, key=lambda example: example[0].as_py()):
+                local = start.value.copy()
+                for _, label, features, values in share:
+                    rows, inputs = features.values.to_numpy(), values.values.to_numpy()
+                    local[:, rows] = self._step(*local[:, rows], inputs, label.as_py())
+                change = (local - start.value).ravel()
+                at = np.flatnonzero(change)
+                yield pa.record_batch({"worker": [worker], "at": [at], "by": [change[at]]})
+
+        # Spark sorts and can spill, so a worker holds one batch of its examples at a time.
+        in_turn = shares.repartition("worker").sortWithinPartitions("worker", "turn", "label")
+        in_turn = in_turn.select("worker", "label", "features", "values")
         schema = "worker long, at array<long>, by array<float>"
-        changes = shares.groupBy("worker").applyInArrow(learn, schema).toArrow().sort_by("worker")
+        with frugal_settings(shares.sparkSession):
+            changes = in_turn.mapInArrow(learn, schema).toArrow().sort_by("worker")
         start.destroy()
         averaged = state.flatten()
         for at, by in zip(changes["at"], changes["by"]):
