@@ -8,9 +8,10 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
+from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # These settings only affect speed and display. Results are the same in any session.
 RECOMMENDED_SETTINGS = {
@@ -19,6 +20,9 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 
 
 def build_session(
@@ -44,6 +48,32 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def read_in_splits(
+    spark: SparkSession, read: Callable[[SparkSession], DataFrame], max_bytes: int, max_files: int
+) -> DataFrame:
+    """A file scan or file stream that gives no task more than so many bytes and files.
+
+    A scan is split by the settings of the session that opened it, whenever it runs. ``read``
+    therefore gets a session of its own, and the caller's other scans stay as they are.
+    """
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        own.conf.set(key, value)
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    split_bytes = min(max_bytes, as_bytes(spark.conf.get(_SPLIT_SETTING)))
+    own.conf.set(_SPLIT_SETTING, split_bytes)
+    own.conf.set("spark.sql.files.openCostInBytes", max(split_bytes // max_files, 1))
+    if own.conf.get(LISTING_TASKS_SETTING, None) is None:
+        own.conf.set(LISTING_TASKS_SETTING, spark.sparkContext.defaultParallelism)
+
+    view = f"scan_{uuid4().hex}"
+    read(own).createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def is_single_process(spark: SparkSession) -> bool:
     """Whether Spark runs all its tasks in one local process."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

@@ -17,19 +17,22 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.file_names import base_name
+from ordermill.session import default_settings, read_in_splits
 from ordermill.sources.task_io import Record, TaskFiles, expand_rows
 from ordermill.storage.files import SharedPath
 from ordermill.storage.scratch import scratch_folder
 
 # A larger file is never held in one row. Tasks read it from storage piece by piece.
 LARGE_FILE_BYTES = 4 << 20
+# A task holds its smaller files all at once while it unpacks and parses them.
+BYTES_PER_TASK = 4 << 20
 
 # By default a stream overlooks files that were last modified a week before the newest one.
 WATCH_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
 _FILES_PER_TASK = 500
 _NAMES_PER_TASK = 500_000
-_BYTES_PER_TASK = 16 << 20
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SCAN_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _NUMBER_PREFIX = r"^(-?\d+)~"
 
@@ -48,10 +51,14 @@ def in_folder(spark: SparkSession, location: str) -> DeliveredFiles:
     Spark's scan leaves out files of zero bytes, although an export that came empty is a fault that
     has to be reported. They are taken from the listing that Spark made for the scan.
     """
-    reader = spark.read.format("binaryFile").schema(_SCAN_SCHEMA)
-    scan = reader.option("recursiveFileLookup", True).load(_literal(location))
+
+    def read(session: SparkSession) -> DataFrame:
+        reader = session.read.format("binaryFile").schema(_SCAN_SCHEMA)
+        return reader.option("recursiveFileLookup", True).load(_literal(location))
+
+    scan = read_in_splits(spark, read, BYTES_PER_TASK, _FILES_PER_TASK)
     sizes = _sizes(scan)
-    files, listed = _sort_by_size(_file_rows(scan), sizes), scan._jdf.inputFiles()
+    files, listed = _sort_by_size(_named(scan), sizes), scan._jdf.inputFiles()
     if len(listed) == sizes.files:
         return files
     in_one_call = spark._jvm.org.apache.hadoop.util.StringUtils.join("\n", listed)
@@ -126,7 +133,8 @@ def land(rows: DataFrame, folder: str) -> None:
     name = F.regexp_replace(base_name("name"), "[^A-Za-z0-9.-]", "+")
     portable_name = F.when(F.length(name) <= 200, name).otherwise(F.md5(name))
     named = rows.select("file_id", portable_name.alias("name"), "content")
-    expand_rows(named, write, "file_id bigint").write.format("noop").mode("append").save()
+    with default_settings(rows.sparkSession, {_ARROW_BATCH_SETTING: str(BYTES_PER_TASK // 2)}):
+        expand_rows(named, write, "file_id bigint").write.format("noop").mode("append").save()
 
 
 def numbered_name(file_id: int, name: str) -> str:
@@ -140,17 +148,12 @@ def _literal(location: str) -> str:
 
 
 def _sizes(files: DataFrame, size: str = "length") -> Row:
-    return files.selectExpr(
-        "count(*) AS files", f"ifnull(sum({size}), 0) AS total", f"ifnull(max({size}), 0) AS most"
-    ).first()
+    return files.selectExpr("count(*) AS files", f"ifnull(max({size}), 0) AS most").first()
 
 
 def _sort_by_size(rows: DataFrame, sizes: Row) -> DeliveredFiles:
-    # By itself Spark gives a task 32 files at most, however tiny they are.
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, sizes.files // _FILES_PER_TASK, sizes.total // _BYTES_PER_TASK)
     is_large = F.col("size_bytes") > LARGE_FILE_BYTES
-    small = rows.where(~is_large).coalesce(tasks)
+    small = rows.where(~is_large)
     if sizes.most <= LARGE_FILE_BYTES:
         return DeliveredFiles(small)
     large = rows.where(is_large).drop("content").withColumn("path", F.col("origin"))
