@@ -71,8 +71,12 @@ def in_folder(spark: SparkSession, location: str) -> DeliveredFiles:
 
 def watch_folder(spark: SparkSession, location: str) -> DataFrame:
     """A stream of the files that appear below a folder. Pass its batches to ``in_delivery``."""
-    reader = spark.readStream.format("binaryFile").schema(_SCAN_SCHEMA)
-    return _file_rows(reader.options(**WATCH_OPTIONS).load(_literal(location)))
+
+    def read(session: SparkSession) -> DataFrame:
+        reader = session.readStream.format("binaryFile").schema(_SCAN_SCHEMA)
+        return reader.options(**WATCH_OPTIONS).load(_literal(location))
+
+    return _file_rows(read_in_splits(spark, read, BYTES_PER_TASK, _FILES_PER_TASK))
 
 
 def in_delivery(scanned: DataFrame, location: str) -> tuple[DeliveredFiles, DataFrame]:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.sources import files
+from ordermill.streaming import deliveries
 
 TASK_BYTES = 50_000
 # A few files hold most of the bytes, as in real deliveries.
@@ -50,3 +51,14 @@ def test_files_are_landed_in_small_batches(spark, tmp_path, monkeypatch):
     )
     files.land(rows, str(tmp_path))
     assert sum(sizes) > 30_000_000 and max(sizes) < 8_000_000
+
+
+def test_the_largest_files_of_a_stream_do_not_meet_in_one_task(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "BYTES_PER_TASK", TASK_BYTES)
+    inbox, held = _drop_files(tmp_path / "inbox", UNEVEN_SIZES), []
+
+    def measure(_, scanned):
+        held.extend(_per_task(files.in_delivery(scanned, inbox)[0].small, "length(content)"))
+
+    deliveries.stream_into(store, "sizes", files.watch_folder(spark, inbox), measure)
+    assert sum(held) == sum(UNEVEN_SIZES) and max(held) <= TASK_BYTES
