@@ -94,17 +94,23 @@ def in_rows(rows: DataFrame) -> DeliveredFiles:
     """Files that are held in a table.
 
     Compression can hide a lot of JSON in few Parquet row groups, so the rows are spread out when
-    they would leave most cores idle. Large files are moved to shared storage to be read in pieces.
+    they would overload a task or leave most cores idle. Large files are moved to shared storage to
+    be read in pieces.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    by_split = rows.groupBy(F.spark_partition_id()).agg(F.max("size_bytes").alias("largest"))
-    splits, largest = by_split.agg(F.count("*"), F.max("largest")).first()
-
     is_large = F.col("size_bytes") > LARGE_FILE_BYTES
+    weight = F.when(is_large, 0).otherwise(F.col("size_bytes") + BYTES_PER_TASK // _FILES_PER_TASK)
+    by_split = rows.groupBy(F.spark_partition_id()).agg(
+        F.max("size_bytes").alias("largest"), F.sum(weight).alias("weight")
+    )
+    splits, largest, heaviest, total = by_split.selectExpr(
+        "count(*)", "max(largest)", "ifnull(max(weight), 0)", "ifnull(sum(weight), 0)"
+    ).first()
+
     small = rows.where(~is_large)
-    if 2 * splits <= cores:
-        small = small.repartition(cores, "file_id")
+    if 2 * splits <= cores or heaviest > BYTES_PER_TASK:
+        small = small.repartition(max(cores, 1 + total // BYTES_PER_TASK), "file_id")
     if largest is None or largest <= LARGE_FILE_BYTES:
         return DeliveredFiles(small)
     folder = scratch_folder(spark, "large-files")

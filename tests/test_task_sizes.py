@@ -62,3 +62,12 @@ def test_the_largest_files_of_a_stream_do_not_meet_in_one_task(spark, store, tmp
 
     deliveries.stream_into(store, "sizes", files.watch_folder(spark, inbox), measure)
     assert sum(held) == sum(UNEVEN_SIZES) and max(held) <= TASK_BYTES
+
+
+def test_files_in_a_table_are_shared_out_by_their_bytes(spark):
+    cores = spark.sparkContext.defaultParallelism
+    table = spark.range(500 * cores, numPartitions=cores).selectExpr(
+        "id AS file_id", "'2024-01-05.json' AS file_path", "repeat(' ', 50000) AS body"
+    )
+    held = _per_task(files.in_rows(files.loose_file_rows(table)).small, "size_bytes")
+    assert sum(held) == 25_000_000 * cores and max(held) < 12_000_000
