@@ -31,7 +31,6 @@ BYTES_PER_TASK = 4 << 20
 WATCH_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
 _FILES_PER_TASK = 500
-_NAMES_PER_TASK = 500_000
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SCAN_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _NUMBER_PREFIX = r"^(-?\d+)~"
@@ -66,7 +65,7 @@ def in_folder(spark: SparkSession, location: str) -> DeliveredFiles:
     path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
     path = F.regexp_replace(path, r"^(\w+):///", "$1:/").alias("path")
     empty = spark.createDataFrame(uris).select(path).join(scan, "path", "left_anti")
-    return with_more(files, _empty_rows(empty).coalesce(1 + len(listed) // _NAMES_PER_TASK))
+    return with_more(files, _empty_rows(empty))
 
 
 def watch_folder(spark: SparkSession, location: str) -> DataFrame:

@@ -71,3 +71,12 @@ def test_files_in_a_table_are_shared_out_by_their_bytes(spark):
     )
     held = _per_task(files.in_rows(files.loose_file_rows(table)).small, "size_bytes")
     assert sum(held) == 25_000_000 * cores and max(held) < 12_000_000
+
+
+def test_the_search_for_empty_files_is_not_left_to_one_task(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    found = files.in_folder(session, _drop_files(tmp_path / "inbox", [0, 10] * 50))
+    empty = [count for count in _per_task(found.small, "int(size_bytes = 0)") if count]
+    assert sum(empty) == 50 and len(empty) > 1
