@@ -35,6 +35,7 @@ _JSON_OPTIONS = {
     "maxStringLen": str(2**31 - 1),
     "columnNameOfCorruptRecord": "broken",
 }
+_TEXTS_AT_ONCE = 32
 
 
 def parse_orders(text: Column) -> Column:
@@ -140,12 +141,21 @@ def _in_python(function: Callable[[str], object], text: Column, returns: pa.Data
 
     @F.arrow_udf(from_arrow_type(returns))
     def apply(texts: pa.Array) -> pa.Array:
-        if texts.null_count == len(texts):
-            return pa.nulls(len(texts), returns)
-        return pa.array([function(text) if text else None for text in texts.to_pylist()], returns)
+        return _map_texts(function, texts, returns)
 
     return apply(text)
 
 
+def _map_texts(
+    function: Callable[[str], object], texts: pa.Array, returns: pa.DataType
+) -> pa.Array:
+    """Work through a few texts at a time, since as Python objects they take several times more."""
+    if texts.null_count == len(texts):
+        return pa.nulls(len(texts), returns)
+    parts = (texts.slice(start, _TEXTS_AT_ONCE) for start in range(0, len(texts), _TEXTS_AT_ONCE))
+    results = ([function(text) if text else None for text in part.to_pylist()] for part in parts)
+    return pa.concat_arrays([pa.array(result, returns) for result in results])
+
+
 def _is_other_type(value: Column, *allowed: str) -> Column:
     return ~F.schema_of_variant(value).isin(*allowed, "VOID")

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions import json_orders
 from ordermill.sources import files
 from ordermill.streaming import deliveries
 
@@ -80,3 +84,15 @@ def test_the_search_for_empty_files_is_not_left_to_one_task(spark, tmp_path):
     found = files.in_folder(session, _drop_files(tmp_path / "inbox", [0, 10] * 50))
     empty = [count for count in _per_task(found.small, "int(size_bytes = 0)") if count]
     assert sum(empty) == 50 and len(empty) > 1
+
+
+def test_a_batch_of_hard_texts_is_never_held_whole_as_python_objects():
+    texts = pa.array([f"{n:x<10000}" if n % 3 else None for n in range(3_000)])
+    tracemalloc.start()
+    try:
+        mapped = json_orders._map_texts(str.upper, texts, pa.string())
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert mapped.to_pylist() == [text and text.upper() for text in texts.to_pylist()]
+    assert peak < texts.nbytes / 4
