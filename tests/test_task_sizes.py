@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from ordermill.functions import json_orders
 from ordermill.sources import files
+from ordermill.sources.documents import check_documents, json_documents
 from ordermill.streaming import deliveries
+from tests.support.made_up import document, order
 
 TASK_BYTES = 50_000
 # A few files hold most of the bytes, as in real deliveries.
@@ -96,3 +98,13 @@ def test_a_batch_of_hard_texts_is_never_held_whole_as_python_objects():
         tracemalloc.stop()
     assert mapped.to_pylist() == [text and text.upper() for text in texts.to_pylist()]
     assert peak < texts.nbytes / 4
+
+
+def test_a_folder_is_parsed_in_tasks_of_few_orders(spark, tmp_path, monkeypatch):
+    busy_day, quiet_day = document(*map(order, range(50))), document()
+    monkeypatch.setattr(files, "BYTES_PER_TASK", 2 * len(busy_day))
+    for number, body in enumerate([busy_day] * 40 + [quiet_day] * 200):
+        (tmp_path / f"{number}~2024-01-05.json").write_text(body)
+    checked = check_documents(json_documents(files.in_folder(spark, str(tmp_path))))
+    orders = _per_task(checked, "int(is_valid)")
+    assert sum(orders) == 2_000 and max(orders) <= 100
