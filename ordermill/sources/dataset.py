@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from ordermill.operators.dedup import first_stored
 from ordermill.operators.normalize import kept_orders
 from ordermill.operators.validation import valid_orders
 from ordermill.schema import ddl
-from ordermill.sources.feed import FEED_COLUMNS, check_feed
+from ordermill.sources.feed import FEED_COLUMNS, check_feed, in_small_splits
 from ordermill.sources.task_io import TaskFiles
 from ordermill.storage.files import SharedPath
 from ordermill.storage.tables import LINE_ITEMS, ORDERS, USERS, Table
@@ -44,12 +44,13 @@ class Dataset:
         return self._delivery("order_feed")
 
     def spread_feed(self) -> DataFrame:
-        """The feed for jobs that do much work on each row.
+        """The feed for jobs that do much work on each row, in small splits.
 
         A Parquet row group is read by a single task. If the feed is one file with too few of them
         to occupy the cores, its rows are shared out first. A large feed is never shuffled for this.
         """
-        feed, path = self.feed(), SharedPath(self.spark, self.path("order_feed"))
+        feed = in_small_splits(self.spark, lambda session: replace(self, spark=session).feed())
+        path = SharedPath(self.spark, self.path("order_feed"))
         if not path.is_file():
             return feed
         with TaskFiles().open(str(path)) as file:

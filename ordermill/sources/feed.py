@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.operators.validation import FileStatus, check_orders
 from ordermill.schema import LINE_FIELDS, RAW_ORDER_FIELDS, ddl
+from ordermill.session import read_in_splits
 
 FEED_FIELDS = {
     **RAW_ORDER_FIELDS,
@@ -20,6 +23,15 @@ FEED_COLUMNS = {
     "source_file": "string",
     **FEED_FIELDS,
 }
+# Once checked and cached, orders take about ten times the room that they take in Parquet.
+SPLIT_BYTES = 8 << 20
+
+_FILES_PER_SPLIT = 8
+
+
+def in_small_splits(spark: SparkSession, read: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """A scan or stream of orders in Parquet whose tasks grow in number rather than in size."""
+    return read_in_splits(spark, read, SPLIT_BYTES, _FILES_PER_SPLIT)
 
 
 def check_feed(feed: DataFrame) -> DataFrame:

@@ -5,11 +5,14 @@ from __future__ import annotations
 import tracemalloc
 
 import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions import json_orders
-from ordermill.sources import files
+from ordermill.sources import feed, files
+from ordermill.sources.dataset import Dataset
 from ordermill.sources.documents import check_documents, json_documents
 from ordermill.streaming import deliveries
 from tests.support.made_up import document, order
@@ -31,6 +34,27 @@ def _drop_files(folder, sizes: list[int]) -> str:
     return str(folder)
 
 
+def _write_feed(folder, file_count: int, rows: int) -> int:
+    """Write files of one row group each, eight to a batch, and return the size of the largest."""
+    folder.mkdir()
+    for number in range(file_count):
+        columns = {
+            "file_id": pa.array([number] * rows, pa.int64()),
+            "order_pos": pa.array(range(rows), pa.int32()),
+            "batch_no": pa.array([number // 8] * rows, pa.int32()),
+            "note": ["x" * 20 * number] * rows,
+        }
+        pq.write_table(pa.table(columns), folder / f"{number:03d}.parquet")
+    return max(file.stat().st_size for file in folder.iterdir())
+
+
+@pytest.fixture
+def long_feed(spark, tmp_path, monkeypatch) -> Dataset:
+    """A feed of 64 files with 2,000 rows, each of which fills a split."""
+    monkeypatch.setattr(feed, "SPLIT_BYTES", _write_feed(tmp_path / "order_feed.parquet", 64, 2000))
+    return Dataset(spark, str(tmp_path))
+
+
 def test_the_largest_files_of_a_folder_do_not_meet_in_one_task(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(files, "BYTES_PER_TASK", TASK_BYTES)
     settings = spark.conf.getAll
@@ -108,3 +132,7 @@ def test_a_folder_is_parsed_in_tasks_of_few_orders(spark, tmp_path, monkeypatch)
     checked = check_documents(json_documents(files.in_folder(spark, str(tmp_path))))
     orders = _per_task(checked, "int(is_valid)")
     assert sum(orders) == 2_000 and max(orders) <= 100
+
+
+def test_a_long_feed_is_read_by_more_tasks_rather_than_larger_ones(long_feed):
+    assert _per_task(long_feed.spread_feed()) == [2_000] * 64
