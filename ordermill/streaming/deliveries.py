@@ -13,15 +13,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from ordermill.schema import ddl
-from ordermill.session import default_settings, run_together
-from ordermill.sources.feed import FEED_COLUMNS
+from ordermill.session import LISTING_TASKS_SETTING, default_settings, run_together
+from ordermill.sources.feed import FEED_COLUMNS, in_small_splits
 from ordermill.sources.files import WATCH_OPTIONS
 from ordermill.storage.files import SharedPath
 from ordermill.storage.scratch import scratch_scope
 from ordermill.storage.store import Store, Transaction
 
-_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 # Does one delivery's writes, and may return a report for the store's history.
 DeliveryHandler = Callable[[Transaction, DataFrame], Mapping[str, Any] | None]
 
@@ -33,7 +31,11 @@ def watch_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 def watch_parquet(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """A stream of the rows of the Parquet files that appear below a folder."""
-    return spark.readStream.schema(schema).options(**WATCH_OPTIONS).parquet(str(folder))
+
+    def read(session: SparkSession) -> DataFrame:
+        return session.readStream.schema(schema).options(**WATCH_OPTIONS).parquet(str(folder))
+
+    return in_small_splits(spark, read)
 
 
 def stream_into(
@@ -54,7 +56,7 @@ def start(writer: DataStreamWriter, store: Store, name: str, every: str | None)
     checkpoint = f"{store.root}/streams/{name}"
     # Spark would otherwise start a task for every single new file, just to look up its size.
     listing_tasks = str(store.spark.sparkContext.defaultParallelism)
-    with default_settings(store.spark, {_LISTING_TASKS_SETTING: listing_tasks}):
+    with default_settings(store.spark, {LISTING_TASKS_SETTING: listing_tasks}):
         query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
         if not every:
             query.awaitTermination()

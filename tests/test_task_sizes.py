@@ -136,3 +136,9 @@ def test_a_folder_is_parsed_in_tasks_of_few_orders(spark, tmp_path, monkeypatch)
 
 def test_a_long_feed_is_read_by_more_tasks_rather_than_larger_ones(long_feed):
     assert _per_task(long_feed.spread_feed()) == [2_000] * 64
+
+
+def test_a_long_delivery_is_streamed_by_more_tasks_rather_than_larger_ones(spark, store, long_feed):
+    stream, held = deliveries.watch_feed(spark, long_feed.path("order_feed")), []
+    deliveries.stream_into(store, "sizes", stream, lambda _, rows: held.extend(_per_task(rows)))
+    assert held == [2_000] * 64
