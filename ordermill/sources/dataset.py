@@ -6,6 +6,7 @@ from dataclasses import dataclass, replace
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermill.operators.dedup import first_stored
 from ordermill.operators.normalize import kept_orders
@@ -24,6 +25,7 @@ _DELIVERY_SCHEMAS = {
     ),
 }
 MIN_ROWS_TO_SPREAD = 50_000
+MAX_TASK_ROWS = 400_000
 
 STORED_NAMES = {ORDERS: "stored_orders", LINE_ITEMS: "stored_line_items", USERS: "stored_users"}
 
@@ -46,16 +48,21 @@ class Dataset:
     def spread_feed(self) -> DataFrame:
         """The feed for jobs that do much work on each row, in small splits.
 
-        A Parquet row group is read by a single task. If the feed is one file with too few of them
-        to occupy the cores, its rows are shared out first. A large feed is never shuffled for this.
+        A Parquet row group is read by a single task. If they are too large for that, or the feed is
+        one file with too few of them to occupy the cores, its rows are shared out first.
         """
         feed = in_small_splits(self.spark, lambda session: replace(self, spark=session).feed())
+        cores = self.spark.sparkContext.defaultParallelism
+        splits = feed.select(F.spark_partition_id().alias("split")).groupBy("split").count()
+        most, total = splits.agg(F.max("count"), F.sum("count")).first()
+        if most and most > MAX_TASK_ROWS:
+            return feed.repartition(max(cores, 3 * total // MAX_TASK_ROWS), "file_id", "order_pos")
+
         path = SharedPath(self.spark, self.path("order_feed"))
         if not path.is_file():
             return feed
         with TaskFiles().open(str(path)) as file:
             footer = pq.read_metadata(file)
-        cores = self.spark.sparkContext.defaultParallelism
         if 2 * footer.num_row_groups > cores or footer.num_rows < MIN_ROWS_TO_SPREAD:
             return feed
         return feed.repartition(cores, "file_id", "order_pos")

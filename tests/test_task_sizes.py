@@ -142,3 +142,11 @@ def test_a_long_delivery_is_streamed_by_more_tasks_rather_than_larger_ones(spark
     stream, held = deliveries.watch_feed(spark, long_feed.path("order_feed")), []
     deliveries.stream_into(store, "sizes", stream, lambda _, rows: held.extend(_per_task(rows)))
     assert held == [2_000] * 64
+
+
+def test_a_huge_row_group_is_shared_out_also_in_the_backlog(spark, tmp_path):
+    _write_feed(tmp_path / "order_feed.parquet", 9, 450_000)
+    backlog, latest = feed.split_off_last_batch(Dataset(spark, str(tmp_path)).spread_feed())
+    held = _per_task(backlog)
+    assert sum(held) == 8 * 450_000 and max(held) < 200_000
+    assert latest.count() == 450_000
