@@ -66,10 +66,14 @@ def stashed(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors for the length of a block. Lost parts are computed again."""
+    """Keep rows on the executors for the length of a block. Lost parts are computed again.
+
+    The cache is filled first: a job that starts while another is filling it can take it for empty.
+    """
     with default_settings(rows.sparkSession, _CACHE_SETTINGS):
         rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -14,6 +14,7 @@ from ordermill.functions import json_orders
 from ordermill.sources import feed, files
 from ordermill.sources.dataset import Dataset
 from ordermill.sources.documents import check_documents, json_documents
+from ordermill.storage.scratch import cached
 from ordermill.streaming import deliveries
 from tests.support.made_up import document, order
 
@@ -150,3 +151,19 @@ def test_a_huge_row_group_is_shared_out_also_in_the_backlog(spark, tmp_path):
     held = _per_task(backlog)
     assert sum(held) == 8 * 450_000 and max(held) < 200_000
     assert latest.count() == 450_000
+
+
+def test_a_single_batch_of_a_long_feed_occupies_many_tasks(long_feed):
+    batch = feed.check_feed(long_feed.spread_feed()).where("batch_no = 3")
+    assert _per_task(batch) == [2_000] * 8
+
+
+def test_a_cache_is_full_before_several_jobs_read_it(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def note(number):
+        computed.add(1)
+        return (number,)
+
+    with cached(spark.sparkContext.parallelize(range(5), 1).map(note).toDF("id bigint")):
+        assert computed.value == 5
