@@ -10,13 +10,17 @@ from ordermill.operators.repeats import repeated_ids
 from ordermill.operators.users import summarize_user_items
 from ordermill.operators.validation import quarantined, valid_orders
 from ordermill.schema import PROFILE_FIELDS
-from ordermill.session import run_together
+from ordermill.session import run_together, small_shuffles
 from ordermill.sources.documents import check_documents, json_documents
 from ordermill.sources.files import in_folder
 from ordermill.storage.scratch import cached
 from ordermill.storage.store import Snapshot, Store
 from ordermill.storage.tables import LINE_ITEMS, ORDERS, QUARANTINE, Table
 
+# A task sorts all that it gets from a shuffle, in many times the room of the compressed rows.
+ORDERS_PER_PARTITION = 25_000
+SHUFFLE_BYTES_PER_TASK = 8 << 20
+
 USER_ITEMS = Table(
     "user_items",
     {
@@ -52,8 +56,11 @@ def ingest_folder(store: Store, location: str) -> Snapshot:
     What is unreadable or invalid goes to the quarantine, and every skipped repeat of an order id
     or line id is listed in ``REPEATED_IDS``.
     """
-    transaction = store.begin()
-    with cached(check_documents(json_documents(in_folder(store.spark, location)))) as checked:
+    spark, transaction = store.spark, store.begin()
+    with (
+        cached(check_documents(json_documents(in_folder(spark, location)))) as checked,
+        small_shuffles(spark, checked.count() // ORDERS_PER_PARTITION, SHUFFLE_BYTES_PER_TASK),
+    ):
         copies = valid_orders(checked)
         orders = first_arrival(copies, ORDERS.key)
         lines = first_arrival(unnest_lines(orders), LINE_ITEMS.key)
@@ -64,7 +71,7 @@ def ingest_folder(store: Store, location: str) -> Snapshot:
             USER_ITEMS: summarize_user_items(orders),
         }
         run_together(
-            store.spark,
+            spark,
             lambda: transaction.replace(REPEATED_IDS, repeated_ids(copies)),
             *(partial(transaction.replace, table, rows) for table, rows in tables.items()),
         )

@@ -81,7 +81,7 @@ def parse_whole_files(pieces: DataFrame) -> DataFrame:
 def parse_split_files(pieces: DataFrame) -> DataFrame:
     """Parse the pieces of large files all over the cluster. One bad piece spoils its file."""
     spread_out = spread(pieces, "file_id", "origin", "member_pos", "first_pos")
-    parsed = materialize(parse_whole_files(spread_out))
+    parsed = materialize(parse_whole_files(spread_out), for_sorting=True)
     documents = spoil_together(parsed, F.col("file_key"), FileStatus.UNREADABLE)
     restarted = parsed.where("is_last AND array_no > 0").selectExpr("file_key", "array_no AS last")
     if restarted.isEmpty():

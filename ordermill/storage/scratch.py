@@ -8,13 +8,18 @@ from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from ordermill.session import default_settings, is_single_process
+from ordermill.session import default_settings, is_single_process, read_in_splits
 from ordermill.storage.files import TemporaryFolder
 
 # Keeps rows at hand for the length of a block.
 Keeper = Callable[[DataFrame], AbstractContextManager[DataFrame]]
 
+# A task that sorts orders needs many times the room that they take in Parquet.
+SORTED_SPLIT_BYTES = 4 << 20
+
+_FILES_PER_SPLIT = 16
 # Cached rows are read only a few times, which doesn't repay compressing them. Their partitions are
 # sized to the data, so that a small delivery is not written as hundreds of tiny files.
 _CACHE_SETTINGS = {
@@ -49,14 +54,25 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, for_sorting: bool = False) -> DataFrame:
     """Compute rows once, for plans that read them several times. Counting them is then cheap."""
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'table')}/rows"
     rows.write.parquet(path)
+    if for_sorting:
+        return read_for_sorting(spark, path, rows.schema)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def read_for_sorting(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Parquet data in splits small enough for each task to sort all the rows that it reads."""
+
+    def read(session: SparkSession) -> DataFrame:
+        return session.read.schema(schema).parquet(path)
+
+    return read_in_splits(spark, read, SORTED_SPLIT_BYTES, _FILES_PER_SPLIT)
+
+
 @contextmanager
 def stashed(rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`cached` for rows too many to keep on the executors: a table, for one block."""

@@ -25,6 +25,7 @@ from ordermill.operators.joins import estimated_bytes
 from ordermill.schema import ddl, quote_name
 from ordermill.session import run_together
 from ordermill.storage.files import SharedPath
+from ordermill.storage.scratch import read_for_sorting
 from ordermill.storage.tables import Table
 
 BUCKET_BYTES = 32 << 20
@@ -289,7 +290,8 @@ class Transaction:
         if not table.open_schema or "extra" not in rows.columns:
             written, found = save(), {}
         elif origin is None:
-            found = discover_extra_fields(written := save())
+            written = save()
+            found = discover_extra_fields(read_for_sorting(self.spark, str(path), rows.schema))
         else:
             written, found = run_together(self.spark, save, lambda: discover_extra_fields(origin))
 

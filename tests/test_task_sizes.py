@@ -11,10 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions import json_orders
-from ordermill.sources import feed, files
+from ordermill.loading import folder as folder_load
+from ordermill.sources import feed, files, splitting
 from ordermill.sources.dataset import Dataset
 from ordermill.sources.documents import check_documents, json_documents
+from ordermill.storage import scratch
+from ordermill.storage import store as stores
 from ordermill.storage.scratch import cached
+from ordermill.storage.tables import LINE_ITEMS
 from ordermill.streaming import deliveries
 from tests.support.made_up import document, order
 
@@ -135,6 +139,56 @@ def test_a_folder_is_parsed_in_tasks_of_few_orders(spark, tmp_path, monkeypatch)
     assert sum(orders) == 2_000 and max(orders) <= 100
 
 
+@pytest.mark.parametrize("count", [1_000, 4_000])
+def test_a_long_folder_is_sorted_by_more_tasks_rather_than_larger_ones(
+    spark, tmp_path, monkeypatch, count
+):
+    monkeypatch.setattr(folder_load, "ORDERS_PER_PARTITION", 100)
+    monkeypatch.setattr(folder_load, "SHUFFLE_BYTES_PER_TASK", 4_000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 2)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", 1)
+    settings, inbox = session.conf.getAll, tmp_path / "inbox"
+    inbox.mkdir()
+    for start in range(0, count, 500):
+        orders = (order(n, line_items=[{"id": n}]) for n in range(start, start + 500))
+        (inbox / f"{start}~2024-01-05.json").write_text(document(*orders))
+    loaded = folder_load.ingest_folder(stores.Store(session, str(tmp_path / "store")), str(inbox))
+    by_writer = loaded.read(LINE_ITEMS).groupBy(F.input_file_name()).count()
+    written = [lines for _, lines in by_writer.collect()]
+    assert sum(written) == count and max(written) < 400
+    assert session.conf.getAll == settings
+
+
+def test_the_parsed_pieces_of_a_large_file_stay_in_small_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "LARGE_FILE_BYTES", 10_000)
+    monkeypatch.setattr(splitting, "PIECE_BYTES", 10_000)
+    monkeypatch.setattr(scratch, "SORTED_SPLIT_BYTES", 10_000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", 1)
+    (tmp_path / "2024-01-05.json").write_text(document(*map(order, range(3_000))))
+    held = _per_task(json_documents(files.in_folder(session, str(tmp_path))), "size(orders)")
+    assert sum(held) == 3_000 and max(held) < 1_000
+
+
+def test_undeclared_fields_are_sought_in_small_splits(spark, store, monkeypatch):
+    def measure(rows):
+        held.extend(_per_task(rows))
+        return discover(rows)
+
+    held, discover = [], stores.discover_extra_fields
+    monkeypatch.setattr(stores, "discover_extra_fields", measure)
+    monkeypatch.setattr(scratch, "SORTED_SPLIT_BYTES", 12_000)
+    lines = spark.range(128_000, numPartitions=64).select(
+        F.col("id").alias("line_item_id"), F.lit('{"gift":true}').alias("extra")
+    )
+    transaction = store.begin()
+    transaction.replace(LINE_ITEMS, lines)
+    assert held == [2_000] * 64
+    assert transaction.commit().contents(LINE_ITEMS).fields == {"gift": "boolean"}
+
+
 def test_a_long_feed_is_read_by_more_tasks_rather_than_larger_ones(long_feed):
     assert _per_task(long_feed.spread_feed()) == [2_000] * 64
 
