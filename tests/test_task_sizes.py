@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tracemalloc
+from contextlib import ExitStack
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -221,3 +222,26 @@ def test_a_cache_is_full_before_several_jobs_read_it(spark):
 
     with cached(spark.sparkContext.parallelize(range(5), 1).map(note).toDF("id bigint")):
         assert computed.value == 5
+
+
+def test_a_cache_is_full_although_another_job_released_its_input_meanwhile(spark, monkeypatch):
+    computed = spark.sparkContext.accumulator(0)
+
+    def note(number):
+        computed.add(1)
+        return (number,)
+
+    def count_while_the_other_job_ends(rows):
+        planned = rows.groupBy().count()
+        planned.explain()
+        other_job.close()
+        return planned.collect()[0][0]
+
+    numbers = spark.sparkContext.parallelize(range(5), 1).map(note).toDF("id bigint")
+    with ExitStack() as other_job:
+        other_job.enter_context(cached(numbers))
+        monkeypatch.setattr(type(numbers), "count", count_while_the_other_job_ends)
+        with cached(numbers.selectExpr("2 * id AS id")) as doubled:
+            when_filled = computed.value
+            assert [row.id for row in doubled.collect()] == [0, 2, 4, 6, 8]
+            assert computed.value == when_filled
